@@ -5,7 +5,7 @@ they cost no second pass.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,6 +210,16 @@ def run_ingestion(
     return run_ids
 
 
+def stage_metrics(store: RunStore, run_ids: Mapping[str, int]) -> DataFrame:
+    """The stored metrics of the execution for which `run_ingestion` returned `run_ids`."""
+    metrics = store.records(run_ids.values()).where(F.col("kind") == "metric")
+    return metrics.select(
+        F.col("run_name").alias("stage"),
+        F.col("entry_name").alias("metric"),
+        F.col("num_value").alias("metric_value"),
+    )
+
+
 def layer_sizes(spark: SparkSession, folders: Folders) -> DataFrame:
     """The rows, distinct reviews and characters of text that each stored layer holds."""
     stored = {

@@ -1,7 +1,6 @@
 """Queries that build or update the stored bronze, silver and gold layers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.jobs import ingestion
 from starsift.jobs.feed import refresh_gold, upsert_silver
@@ -81,12 +80,7 @@ def ingestion_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a full ingestion, and return the metrics that each stage left in the run table."""
     site = _site_with_raw_files(spark, data_dir)
     run_ids = ingestion.run_ingestion(spark, site.folders, site.store)
-    metrics = site.store.records(run_ids.values()).where(F.col("kind") == "metric")
-    return metrics.select(
-        F.col("run_name").alias("stage"),
-        F.col("entry_name").alias("metric"),
-        F.col("num_value").alias("metric_value"),
-    )
+    return ingestion.stage_metrics(site.store, run_ids)
 
 
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
