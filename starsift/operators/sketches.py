@@ -92,6 +92,8 @@ def frequent_terms(reviews: DataFrame, text_col: str, one_in: int = 1_000) -> Da
             F.count("*").alias("occurrences"),
             F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
         )
+        # Combining no sketches is an error. With a constant key, no input gives no group.
+        .groupBy(F.lit("all"))
         .agg(F.sum("occurrences").alias("total_occurrences"), F.expr(top_terms).alias("top"))
         .select(F.inline("top").alias("term", "approx_count"), "total_occurrences")
         .where(F.col("approx_count") >= 0.75 * F.col("total_occurrences") / one_in)
