@@ -1,7 +1,5 @@
 """A train/test split made ready for any number of classifiers."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import label_index
 from starsift.ml.features import MAX_TERMS, Vectorizer
 from starsift.operators.keys import collect_at_most
-from starsift.sources.workspace import cached
 
 _MAX_LABELS = 100
 
@@ -21,9 +18,11 @@ class Dataset:
     """Both sides of a split as TF-IDF vectors, with a vocabulary fitted on the training side only.
 
     `train` has `label`, the position of the row's label in `labels`, and `features`. `test` has
-    `sentiment_label` and `features`. `label_rows` counts the training rows of each label.
+    `sentiment_label` and `features`. Both are computed from `texts` when they are read.
+    `label_rows` counts the training rows of each label.
     """
 
+    texts: DataFrame
     vectorizer: Vectorizer
     label_rows: dict[str, int]
     n_test: int
@@ -46,6 +45,7 @@ class Dataset:
         vectors = vectorizer.transform(reviews, text_col)
         indexed = vectors.withColumn("label", label_index(label, list(label_rows)))
         return cls(
+            reviews.select(text_col, label, "split"),
             vectorizer,
             label_rows,
             n_test=sum(n_test for _, _, n_test in counts),
@@ -68,18 +68,6 @@ class Dataset:
 
     @cached_property
     def fingerprint(self) -> str:
-        """A digest of every vector and label on both sides, whatever their order."""
-
-        def digests(side: DataFrame) -> DataFrame:
-            label, features = side.columns
-            return side.select(F.xxhash64(label, F.unwrap_udt(features)).alias("digest"))
-
-        total = F.sum(F.col("digest").cast("decimal(38, 0)")).cast("string")
-        digest = F.md5(F.concat_ws(":", total, F.lit(self.labels)))
-        return digests(self.train).union(digests(self.test)).agg(digest).first()[0]
-
-    @contextmanager
-    def cached(self) -> Iterator["Dataset"]:
-        """Keep the vectors for the length of the block. Lost ones are rebuilt from the text."""
-        with cached(self.train), cached(self.test):
-            yield self
+        """A digest of all that a model depends on: texts, labels, split and vocabulary size."""
+        total = F.sum(F.xxhash64(*self.texts.columns).cast("decimal(38, 0)"))
+        return f"{self.texts.agg(total).first()[0]}:{len(self.vectorizer)}"

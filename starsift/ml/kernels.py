@@ -78,18 +78,36 @@ def pack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
         )
 
 
-def unpack_block(packed: Sequence[bytes]) -> Block:
-    """The arrays of a row that `pack_blocks` made."""
-    return tuple(map(np.frombuffer, packed, BLOCK_TYPES.values()))
+def summarize_blocks(
+    batches: Iterator[pa.RecordBatch], summarize: Callable[[Iterable[Block]], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """One row with the sums that `summarize` takes over a task's packed blocks."""
+    packed = (row for batch in batches for row in zip(*batch.columns))
+    blocks = (tuple(map(_as_array, row, BLOCK_TYPES.values())) for row in packed)
+    yield pa.record_batch({"sums": [summarize(blocks).tobytes()]})
 
 
-def column_moments(blocks: Iterable[Block], size: int) -> Iterator[np.ndarray]:
+def add_sums(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    """The total of rows that each hold `size` sums."""
+    return sum((_as_array(row, float) for batch in batches for row in batch["sums"]), np.zeros(size))
+
+
+def merge_sums(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """`add_sums` as one row of the same kind."""
+    yield pa.record_batch({"sums": [add_sums(batches, size).tobytes()]})
+
+
+def _as_array(cell: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(cell.as_buffer(), kind)
+
+
+def column_moments(blocks: Iterable[Block], size: int) -> np.ndarray:
     """The sum and the sum of squares of each of `size` columns."""
     moments = np.zeros((2, size))
     for _, _, columns, values in blocks:
         moments[0] += np.bincount(columns, values, size)
         moments[1] += np.bincount(columns, values * values, size)
-    yield moments
+    return moments
 
 
 def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +124,7 @@ def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def losses_and_gradients(
     blocks: Iterable[Block], problems: Sequence[tuple[Loss, int, float]], points: np.ndarray
-) -> Iterator[np.ndarray]:
+) -> np.ndarray:
     """One line per problem: its summed loss at its point, followed by the gradient there.
 
     A problem is (loss, label, weight): that label's rows, so weighted, against all other rows.
@@ -122,4 +140,4 @@ def losses_and_gradients(
             pulls = np.where(is_own, weight * slopes, -slopes)
             total[0] += np.where(is_own, weight * losses, losses).sum()
             total[1:] += np.bincount(columns, pulls.repeat(lengths) * values, size)
-    yield totals
+    return totals

@@ -13,12 +13,13 @@ import numpy as np
 _MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 _MAX_BACKTRACKS = 30
+_MIN_SETTLING_STEPS = 10
 
 Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
 class Solution(NamedTuple):
-    """Where a search ended. If it `converged`, the objective is proven to be near its minimum."""
+    """Where a search ended. If it `converged`, the objective is near its minimum."""
 
     point: np.ndarray
     objective: float
@@ -40,12 +41,17 @@ def minimize(
     """Minimise |w|²/2 + loss(w) from w = 0. Yields points; send the loss and its gradient back.
 
     The search ends when the objective is within the share `tolerance` of a lower bound on the
-    minimum. The loss must be convex for that bound to hold.
+    minimum, which holds for any convex loss. The bound rests on the penalty alone, so it lags far
+    behind when millions of rows outweigh that. The search therefore also ends once it has settled.
     """
     point = np.zeros(size)
     value, gradient = yield point
     floor, centre = _parabola_below(point, value, gradient)
     history: deque = deque(maxlen=_MEMORY)
+    values = [value]
+
+    def converged() -> bool:
+        return bool(value <= floor * (1 + tolerance) or _has_settled(values, tolerance))
 
     for iteration in range(1, max_iterations + 1):
         direction = _direction(gradient, history, precondition)
@@ -69,9 +75,16 @@ def minimize(
         history.append((move, change, dot(move, change)))
         point, value, gradient = trial, trial_value, trial_gradient
         floor, centre = _best_blend(floor, centre, *_parabola_below(point, value, gradient))
-        if value <= floor * (1 + tolerance):
+        values.append(value)
+        if converged():
             break
-    return Solution(point, float(value), iteration, bool(value <= floor * (1 + tolerance)))
+    return Solution(point, float(value), iteration, converged())
+
+
+def _has_settled(values: list[float], tolerance: float) -> bool:
+    """Whether the last quarter of all steps has gained less than a tenth of the tolerance."""
+    steps = max(_MIN_SETTLING_STEPS, len(values) // 4)
+    return len(values) > steps and values[-1 - steps] <= values[-1] * (1 + tolerance / 10)
 
 
 def _direction(gradient: np.ndarray, history: deque, precondition: Preconditioner) -> np.ndarray:

@@ -13,17 +13,12 @@ from functools import partial
 from typing import ClassVar
 
 import numpy as np
-from pyspark import RDD, StorageLevel
 
 from starsift.ml import kernels, lbfgs
+from starsift.ml.blocks import Blocks, training_blocks
 from starsift.ml.dataset import Dataset
 from starsift.ml.kernels import losses_and_gradients
 from starsift.ml.models import LinearModel
-from starsift.session import parallelism
-
-# Every task returns dense gradients, so it should have enough rows to be worth that.
-_MIN_ROWS_PER_TASK = 3_000
-_REDUCE_FAN_IN = 32
 
 
 @dataclass(frozen=True)
@@ -31,7 +26,7 @@ class LinearClassifier:
     """Settings that both losses share.
 
     With `balanced`, a label's own n rows weigh N / (K x n) in its problem and all others 1. A fit
-    stops once its objective is proven to be within the share `tolerance` of the minimum.
+    stops once its objective is within the share `tolerance` of the minimum.
     """
 
     C: float = 1.0
@@ -99,10 +94,9 @@ def fit_together(
     """Fit all `classifiers` on shared passes, and yield each named model as soon as it is done."""
     if not classifiers:
         return
-    blocks = _training_blocks(data).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with training_blocks(data) as blocks:
         size = len(data.vectorizer) + 1
-        moments = _total(blocks.mapPartitions(partial(kernels.column_moments, size=size)))
+        moments = blocks.total(partial(kernels.column_moments, size=size), (2, size))
         pending = {
             name: [_LabelFit(classifier, data, label, moments) for label in data.labels]
             for name, classifier in classifiers.items()
@@ -114,34 +108,23 @@ def fit_together(
             for name, fits in list(pending.items()):
                 if all(fit.solution for fit in fits):
                     yield name, _to_model([fit.solution for fit in pending.pop(name)], data, passes)
-    finally:
-        blocks.unpersist()
-
 
-def _training_blocks(data: Dataset) -> RDD:
-    """The training vectors as NumPy blocks. An RDD spares each of many passes a query plan."""
-    layout = ", ".join(f"`{name}` binary" for name in kernels.BLOCK_TYPES)
-    packed = data.train.mapInArrow(partial(kernels.pack_blocks, width=len(data.vectorizer)), layout)
-    tasks = max(1, min(parallelism(data.spark), data.n_train // _MIN_ROWS_PER_TASK))
-    return packed.rdd.map(kernels.unpack_block).coalesce(tasks)
 
-
-def _total(partial_sums: RDD) -> np.ndarray:
-    levels = math.ceil(math.log(max(2, partial_sums.getNumPartitions()), _REDUCE_FAN_IN))
-    return partial_sums.treeAggregate(0.0, np.add, np.add, levels)
-
-
-def _take_pass(blocks: RDD, fits: list[_LabelFit]) -> None:
+def _take_pass(blocks: Blocks, fits: list[_LabelFit]) -> None:
     if not fits:
         return
     problems = [fit.problem for fit in fits]
-    points = blocks.context.broadcast(np.array([fit.point for fit in fits]))
+    context = blocks.rows.sparkSession.sparkContext
+    points = context.broadcast(np.array([fit.point for fit in fits]))
     try:
-        sums = blocks.mapPartitions(lambda part: losses_and_gradients(part, problems, points.value))
-        for fit, loss_and_gradient in zip(fits, _total(sums)):
-            fit.advance(loss_and_gradient)
+        totals = blocks.total(
+            lambda part: losses_and_gradients(part, problems, points.value),
+            (len(fits), 1 + len(fits[0].point)),
+        )
     finally:
         points.destroy()
+    for fit, loss_and_gradient in zip(fits, totals):
+        fit.advance(loss_and_gradient)
 
 
 def _preconditioner(moments: np.ndarray, curvature: float) -> lbfgs.Preconditioner:

@@ -15,6 +15,7 @@ from starsift.ml.dataset import Dataset
 from starsift.ml.features import Vectorizer, read_vocabulary
 from starsift.ml.kernels import best_labels
 from starsift.sources import files
+from starsift.sources.workspace import cached
 
 _PREDICTION_TYPE = "struct<predicted_label: string, decision_score: double>"
 _DESCRIPTION_FILE = "model.json"
@@ -102,7 +103,8 @@ class MllibModel(SentimentModel):
     @classmethod
     def fit(cls, estimator: Estimator, data: Dataset) -> "MllibModel":
         """Fit `estimator` on the training side of `data`."""
-        return cls(data.vectorizer, data.labels, Pipeline(stages=[estimator]).fit(data.train))
+        with cached(data.train) as train:
+            return cls(data.vectorizer, data.labels, Pipeline(stages=[estimator]).fit(train))
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         predicted = self.classifier.transform(vectors)

@@ -1,8 +1,9 @@
+from contextlib import nullcontext
+
 import numpy as np
 import pytest
-from pyspark import RDD
 
-from starsift.ml import lbfgs, linear
+from starsift.ml import blocks, lbfgs
 from starsift.ml.linear import LinearSvm, LogisticRegression, fit_together
 from tests import dense
 from tests.support import rows_of
@@ -46,6 +47,21 @@ def test_convergence_is_never_claimed_too_early(seed, tolerance):
     assert solution.objective <= (squares(best)[0] + best @ best / 2) * (1 + tolerance)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_search_ends_in_time_when_countless_rows_outweigh_the_penalty(seed):
+    rng = np.random.default_rng(seed)
+    rows, targets = rng.normal(size=(200, 30)) * np.logspace(0, 1, 30), rng.normal(size=200)
+    copies = 1e15
+
+    def squares(point):
+        errors = rows @ point - targets
+        return copies * errors @ errors / 2, copies * rows.T @ errors
+
+    solution = search(squares, 30, tolerance=1e-3)
+    assert solution.converged and solution.iterations < 60
+    assert solution.objective <= squares(np.linalg.lstsq(rows, targets)[0])[0] * (1 + 1e-3)
+
+
 def test_a_search_that_starts_at_the_minimum_stays_there():
     solution = search(lambda point: (1.0, np.zeros(2)), 2)
     assert (solution.objective, solution.iterations, solution.converged) == (1, 1, True)
@@ -79,9 +95,9 @@ def test_a_fit_is_the_same_alone_on_many_tasks_and_with_its_cache_lost(
     dataset, models, monkeypatch, configure
 ):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
-    monkeypatch.setattr(linear, "_MIN_ROWS_PER_TASK", 10)
-    monkeypatch.setattr(linear, "_REDUCE_FAN_IN", 2)
-    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    monkeypatch.setattr(blocks, "_MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(blocks, "_MAX_FETCHED_BYTES", 1)
+    monkeypatch.setattr(blocks, "cached", nullcontext)
     alone = CLASSIFIERS["balanced logistic"].fit(dataset)
     together = models["balanced logistic"]
     np.testing.assert_allclose(alone.coefficients, together.coefficients, atol=1e-6)
