@@ -17,7 +17,6 @@ from starsift.schemas import FEED_SCHEMA, PREDICTION_LOG_SCHEMA
 from starsift.session import build_session
 from starsift.sources import files, layers
 from starsift.sources.raw_files import stream_raw
-from starsift.sources.tables import spread
 from starsift.streaming import curation, monitors
 from starsift.streaming.runtime import Target, read_inbox
 from starsift.tracking.registry import ModelRegistry
@@ -77,7 +76,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         seed=args.seed,
         max_terms=args.max_terms,
     )
-    data = setup.prepare(spread(layers.read_layer(spark, Folders.under(args.root).gold)))
+    data = setup.prepare(layers.read_layer(spark, Folders.under(args.root).gold))
     variants = [VARIANTS_BY_NAME[name] for name in args.variants]
     models_path = files.join(args.root, "models")
     results = training.run_sweep(data, _store(spark, args), models_path, variants)

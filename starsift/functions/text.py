@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 # Typographic double quotes, which all become the straight one.
 DOUBLE_QUOTES = "“”«»„‟"
-# A token is a run of two or more letters, numbers or underscores, in any script.
-TOKEN = r"[\p{L}\p{N}_]{2,}"
+# A token is a run of two or more letters, numbers or underscores, in any script. Naming the
+# ASCII ones first spares most characters the Unicode lookup.
+TOKEN = r"[\w\p{L}\p{N}]{2,}"
+# A run of white space other than a lone space, which needs no replacing.
+_UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"
 # A tag, or else all that follows a '<' which never closes. Taking that rest in one step keeps
 # the search linear on texts with many stray '<'.
 _TAG_OR_UNCLOSED_REST = r"<[^>]++>|(<[^>]++)"
@@ -17,11 +20,14 @@ def clean_text(text: Column) -> Column:
 
     Nothing is trimmed and entities stay, so a deleted tag can fuse words or leave two spaces.
     """
-    folded = F.lower(F.regexp_replace(text, r"\s+", " "))
-    untagged = F.when(
+    folded = F.lower(F.regexp_replace(text, _UNTIDY_SPACE, " "))
+    cleaned = F.when(
         text.contains("<"), F.regexp_replace(folded, _TAG_OR_UNCLOSED_REST, "$1")
     ).otherwise(folded)
-    return F.translate(untagged, DOUBLE_QUOTES, '"' * len(DOUBLE_QUOTES))
+    # Six searches for bytes are several times faster than one `translate`.
+    for quote in DOUBLE_QUOTES:
+        cleaned = F.replace(cleaned, F.lit(quote), F.lit('"'))
+    return cleaned
 
 
 def plain_text(text: Column) -> Column:

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.dates import utc_date, year_and_month
-from starsift.functions.labels import label_counts
+from starsift.functions.labels import LABELS
 from starsift.operators import profiling, quality
 from starsift.operators.columns import absent_columns, stack
 from starsift.operators.gold import to_gold
@@ -123,24 +124,22 @@ def build_gold(
     silver: DataFrame, gold_path: str, store: RunStore, *, by_month: bool = False
 ) -> Run:
     """Store the gold layer and its manifest. Nothing is written if a required column is absent."""
+    spark = silver.sparkSession
     with store.track("gold") as run:
         gold = to_gold(silver)
-        counts = label_counts()
-        figures = layers.write_layer(
+        totals = layers.write_layer(
             with_review_month(gold) if by_month else gold,
             gold_path,
             partition_by=REVIEW_MONTH if by_month else None,
-            measures={**counts, **quality.health_measures(gold.columns)},
+            measures=quality.health_totals(gold.columns),
         )
-        label_rows = {label: figures.pop(label) for label in counts}
-        write_manifest(silver.sparkSession, manifest_path(gold_path), label_rows, run.started_at)
+        label_rows = {label: totals[label] for label in LABELS}
+        write_manifest(spark, manifest_path(gold_path), label_rows, run.started_at)
 
-        absent = {quality.LABEL_RATIO + label for label, rows in label_rows.items() if not rows}
-        run.metrics.update({name: value for name, value in figures.items() if name not in absent})
+        observed = spark.createDataFrame(pa.Table.from_pylist([totals]))
+        run.metrics.update(quality.metric_rows(observed, gold.columns).collect())
         run.params.update(
-            total_rows=sum(label_rows.values()),
-            n_columns=len(gold.columns),
-            columns=", ".join(gold.columns),
+            total_rows=totals["rows"], n_columns=len(gold.columns), columns=", ".join(gold.columns)
         )
     return run
 

@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructType
 
 from starsift.ml import kernels
 from starsift.ml.dataset import Dataset
@@ -15,11 +16,10 @@ from starsift.session import parallelism
 from starsift.sources.workspace import cached
 
 # Every task returns dense sums, so it should have enough rows to be worth that.
-_MIN_ROWS_PER_TASK = 3_000
+_MIN_ROWS_PER_TASK = 6_000
 # Partial sums are merged in as many steps as it takes for no step to fetch more than this.
 _MAX_FETCHED_BYTES = 256 * 2**20
-_BLOCK_SCHEMA = ", ".join(f"`{name}` binary" for name in kernels.BLOCK_TYPES)
-_SUMS_SCHEMA = "sums binary"
+_BYTES = StructType().add("bytes", BinaryType())
 
 
 @dataclass(frozen=True)
@@ -36,18 +36,17 @@ class Blocks:
         size = math.prod(shape)
         fan_in = max(2, _MAX_FETCHED_BYTES // (size * np.dtype(float).itemsize))
         per_task = partial(kernels.summarize_blocks, summarize=summarize)
-        sums, parts = self.rows.mapInArrow(per_task, _SUMS_SCHEMA), self.tasks
+        sums, parts = self.rows.mapInArrow(per_task, _BYTES), self.tasks
         while parts > fan_in:
             parts = math.ceil(parts / fan_in)
             merge = partial(kernels.merge_sums, size=size)
-            sums = sums.repartition(parts).mapInArrow(merge, _SUMS_SCHEMA)
+            sums = sums.repartition(parts).mapInArrow(merge, _BYTES)
         return kernels.add_sums(sums.toArrow().to_batches(), size).reshape(shape)
 
 
 @contextmanager
 def training_blocks(data: Dataset) -> Iterator[Blocks]:
     """The training side of `data` for the length of the block. Lost parts are built again."""
-    pack = partial(kernels.pack_blocks, width=len(data.vectorizer))
     tasks = max(1, min(parallelism(data.spark), data.n_train // _MIN_ROWS_PER_TASK))
-    with cached(data.train.mapInArrow(pack, _BLOCK_SCHEMA).coalesce(tasks)) as rows:
+    with cached(data.train.mapInArrow(kernels.pack_blocks, _BYTES).coalesce(tasks)) as rows:
         yield Blocks(rows, tasks)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.functions.labels import label_index
 from starsift.ml.features import MAX_TERMS, Vectorizer
 from starsift.operators.keys import collect_at_most
+from starsift.sources.tables import spread
 
 _MAX_LABELS = 100
 
@@ -31,7 +32,10 @@ class Dataset:
 
     @classmethod
     def prepare(cls, reviews: DataFrame, text_col: str, max_terms: int = MAX_TERMS) -> "Dataset":
-        """Fit the vocabulary on reviews that have a text, a `sentiment_label` and a `split`."""
+        """Fit the vocabulary on reviews that have a text, a `sentiment_label` and a `split`.
+
+        `reviews` is scanned several times, so it should come straight from a stored table.
+        """
         label = F.col("sentiment_label")
         is_training = F.col("split") == "train"
         sizes = reviews.groupBy(label).agg(F.count_if(is_training), F.count_if(~is_training))
@@ -40,12 +44,14 @@ class Dataset:
             raise ValueError("Every review needs a sentiment_label")
         label_rows = {name: n_train for name, n_train, _ in sorted(counts) if n_train}
 
-        training = reviews.where(is_training)
+        texts = reviews.select(text_col, label, "split")
+        shared_out = spread(texts)
+        training = shared_out.where(is_training)
         vectorizer = Vectorizer.fit(training, text_col, max_terms, sum(label_rows.values()))
-        vectors = vectorizer.transform(reviews, text_col)
+        vectors = vectorizer.transform(shared_out, text_col)
         indexed = vectors.withColumn("label", label_index(label, list(label_rows)))
         return cls(
-            reviews.select(text_col, label, "split"),
+            texts,
             vectorizer,
             label_rows,
             n_test=sum(n_test for _, _, n_test in counts),

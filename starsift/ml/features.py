@@ -110,10 +110,10 @@ class Vectorizer:
         )
 
         @F.arrow_udf(VectorUDT())
-        def tfidf(terms: pa.Array) -> pa.Array:
-            return tfidf_vectors(terms, *fitted.value)
+        def tfidf(tokens: pa.Array) -> pa.Array:
+            return tfidf_vectors(tokens, *fitted.value)
 
-        return reviews.withColumn(out_col, tfidf(text.terms(F.col(text_col))))
+        return reviews.withColumn(out_col, tfidf(text.tokens(F.col(text_col))))
 
     def term_weights(self, reviews: DataFrame, text_col: str) -> DataFrame:
         """The vectors as rows: the other columns of `reviews`, with each `term` and `weight`."""

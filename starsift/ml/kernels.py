@@ -3,6 +3,7 @@
 The module travels inside the tasks, so executors need NumPy and Arrow but not this package.
 """
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -13,12 +14,17 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows in compressed sparse form, with the type in which each of the four arrays is kept.
-BLOCK_TYPES = {"labels": np.int32, "offsets": np.int32, "columns": np.int32, "values": np.float32}
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Some rows of a sparse matrix: their numbers, and their columns and values padded to one length.
+Band = tuple[np.ndarray, np.ndarray, np.ndarray]
+# Training reviews: their labels, and their vectors laid out once by review and once by term.
+Block = tuple[np.ndarray, list[Band], list[Band]]
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# A loss, the label that is told from all others, and the weight of that label's rows.
+Problem = tuple[Loss, int, float]
 
 _TIE = 1e-12
+# A band of this many entries is multiplied without leaving the processor's cache.
+_BAND_ENTRIES = 8_192
 
 
 def _sparse_rows(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -28,12 +34,21 @@ def _sparse_rows(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.nd
     return tuple(array.to_numpy() for array in arrays)
 
 
-def tfidf_vectors(terms: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> pa.StructArray:
-    """Lists of terms as unit-length sparse MLlib vectors. Unknown terms are ignored."""
-    count, width = len(terms), len(vocabulary)
-    columns = pc.index_in(terms.flatten(), vocabulary).fill_null(-1).to_numpy()
-    cells = pc.list_parent_indices(terms).to_numpy() * width + columns
-    cells, occurrences = np.unique(cells[columns >= 0], return_counts=True)
+def _known_terms(tokens: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and vocabulary index of each occurrence of a known token or pair of tokens."""
+    words, rows = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
+    pairs = pc.binary_join_element_wise(words[:-1], words[1:], pa.scalar(" ", words.type))
+    found = pc.index_in(pa.chunked_array([words, pairs]), vocabulary).fill_null(-1).to_numpy()
+    is_known = found >= 0
+    is_known[len(words) :] &= rows[:-1] == rows[1:]
+    return np.concatenate([rows, rows[1:]])[is_known], found[is_known]
+
+
+def tfidf_vectors(tokens: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> pa.StructArray:
+    """Lists of tokens as unit-length sparse MLlib vectors. Unknown terms are ignored."""
+    count, width = len(tokens), len(vocabulary)
+    rows, columns = _known_terms(tokens, vocabulary)
+    cells, occurrences = np.unique(rows * width + columns, return_counts=True)
     rows, columns = np.divmod(cells, width)
     weights = occurrences * idf[columns]
     weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
@@ -59,61 +74,87 @@ def best_labels(
     return np.argmax(scores >= highest - _TIE, axis=0), highest
 
 
-def pack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Each batch of (label, features) as one row that holds a `Block`'s arrays as bytes.
+def _narrowed(indices: np.ndarray) -> np.ndarray:
+    return indices.astype(np.min_scalar_type(indices.max(initial=0)))
 
-    Every vector gains a constant 1 in the extra column `width`, whose weight is the intercept.
-    """
+
+def _bands(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[Band]:
+    """Entries in row order as bands. Rows of like length go together, so there is little padding."""
+    lengths = np.bincount(rows)
+    starts = np.cumsum(lengths) - lengths
+    waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    while len(waiting):
+        places = np.arange(lengths[waiting[0]])
+        members, waiting = np.split(waiting, [max(1, _BAND_ENTRIES // len(places))])
+        is_filled = places < lengths[members, None]
+        entries = (starts[members, None] + places) * is_filled
+        yield _narrowed(members), columns[entries], values[entries] * is_filled
+
+
+def _multiply(bands: list[Band], dense: np.ndarray, height: int) -> np.ndarray:
+    """A sparse matrix times a dense one. Each entry is looked up once for all dense columns."""
+    product = np.zeros((height, dense.shape[1]), dense.dtype)
+    for rows, columns, values in bands:
+        product[rows] = (values[:, None] @ dense.take(columns, axis=0))[:, 0]
+    return product
+
+
+def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of (label, features) as one row that holds a `Block` as bytes."""
     for batch in batches:
         rows, columns, values = _sparse_rows(batch["features"])
-        ends = np.searchsorted(rows, np.arange(len(batch) + 1))
-        block = {
-            "labels": batch["label"].to_numpy(),
-            "offsets": ends + np.arange(len(batch) + 1),
-            "columns": np.insert(columns, ends[1:], width),
-            "values": np.insert(values, ends[1:], 1.0),
-        }
-        yield pa.record_batch(
-            {name: [block[name].astype(kind).tobytes()] for name, kind in BLOCK_TYPES.items()}
+        rows, columns, values = _narrowed(rows), _narrowed(columns), values.astype(np.float32)
+        by_term = np.argsort(columns, kind="stable")
+        block = (
+            batch["label"].to_numpy(),
+            list(_bands(rows, columns, values)),
+            list(_bands(columns[by_term], rows[by_term], values[by_term])),
         )
+        yield pa.record_batch({"bytes": [pickle.dumps(block)]})
+
+
+def _as_row(sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"bytes": [sums.astype(np.float32).tobytes()]})
+
+
+def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+    return (cell.as_buffer() for batch in batches for cell in batch["bytes"])
 
 
 def summarize_blocks(
     batches: Iterator[pa.RecordBatch], summarize: Callable[[Iterable[Block]], np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     """One row with the sums that `summarize` takes over a task's packed blocks."""
-    packed = (row for batch in batches for row in zip(*batch.columns))
-    blocks = (tuple(map(_as_array, row, BLOCK_TYPES.values())) for row in packed)
-    yield pa.record_batch({"sums": [summarize(blocks).tobytes()]})
+    yield _as_row(summarize(map(pickle.loads, _cells(batches))))
 
 
 def add_sums(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     """The total of rows that each hold `size` sums."""
-    return sum((_as_array(row, float) for batch in batches for row in batch["sums"]), np.zeros(size))
+    total = np.zeros(size)
+    for cell in _cells(batches):
+        total += np.frombuffer(cell, np.float32)
+    return total
 
 
 def merge_sums(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """`add_sums` as one row of the same kind."""
-    yield pa.record_batch({"sums": [add_sums(batches, size).tobytes()]})
-
-
-def _as_array(cell: pa.BinaryScalar, kind: type) -> np.ndarray:
-    return np.frombuffer(cell.as_buffer(), kind)
+    yield _as_row(add_sums(batches, size))
 
 
 def column_moments(blocks: Iterable[Block], size: int) -> np.ndarray:
-    """The sum and the sum of squares of each of `size` columns."""
+    """The sum and the sum of squares of each of `size` columns, of which the last is all ones."""
     moments = np.zeros((2, size))
-    for _, _, columns, values in blocks:
-        moments[0] += np.bincount(columns, values, size)
-        moments[1] += np.bincount(columns, values * values, size)
+    for labels, _, by_term in blocks:
+        moments[:, -1] += len(labels)
+        for terms, _, values in by_term:
+            moments[:, terms] += np.sum([values, values * values], axis=2, dtype=float)
     return moments
 
 
 def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """ln(1 + exp(-margin)) and its derivative."""
-    losses = np.logaddexp(0, -margins)
-    return losses, np.expm1(-losses)
+    losses = np.log(1 + np.exp(-np.abs(margins))) - np.minimum(margins, 0)
+    return losses, np.exp(-losses) - 1
 
 
 def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,22 +163,23 @@ def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shortfall * shortfall, -2 * shortfall
 
 
-def losses_and_gradients(
-    blocks: Iterable[Block], problems: Sequence[tuple[Loss, int, float]], points: np.ndarray
+def gradients_and_losses(
+    blocks: Iterable[Block], problems: Sequence[Problem], points: np.ndarray
 ) -> np.ndarray:
-    """One line per problem: its summed loss at its point, followed by the gradient there.
+    """One column per problem: the gradient of its summed loss at its point, then that loss.
 
-    A problem is (loss, label, weight): that label's rows, so weighted, against all other rows.
+    `points` has one column per problem too, with a coefficient per term and then the intercept.
     """
-    size = points.shape[1]
-    totals = np.zeros((len(problems), 1 + size))
-    for labels, offsets, columns, values in blocks:
-        columns, values, lengths = columns.astype(np.intp), values.astype(float), np.diff(offsets)
-        for total, point, (loss, label, weight) in zip(totals, points, problems):
+    gradients, losses = np.zeros(points.shape), np.zeros(len(problems))
+    for labels, by_review, by_term in blocks:
+        scores = _multiply(by_review, points, len(labels))
+        pulls = np.empty_like(scores)
+        for at, (loss, label, weight) in enumerate(problems):
             is_own = labels == label
-            scores = np.add.reduceat(point.take(columns) * values, offsets[:-1])
-            losses, slopes = loss(np.where(is_own, scores, -scores))
-            pulls = np.where(is_own, weight * slopes, -slopes)
-            total[0] += np.where(is_own, weight * losses, losses).sum()
-            total[1:] += np.bincount(columns, pulls.repeat(lengths) * values, size)
-    return totals
+            signs, weights = 2.0 * is_own - 1, 1 + (weight - 1) * is_own
+            row_losses, slopes = loss(signs * (scores[:, at] + points[-1, at]))
+            pulls[:, at] = pull = weights * signs * slopes
+            losses[at] += (weights * row_losses).sum()
+            gradients[-1, at] += pull.sum()
+        gradients += _multiply(by_term, pulls, len(points))
+    return np.vstack([gradients, losses])

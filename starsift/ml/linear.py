@@ -7,6 +7,7 @@ the gradients of all labels of all classifiers that are still being fitted.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -17,7 +18,7 @@ import numpy as np
 from starsift.ml import kernels, lbfgs
 from starsift.ml.blocks import Blocks, training_blocks
 from starsift.ml.dataset import Dataset
-from starsift.ml.kernels import losses_and_gradients
+from starsift.ml.kernels import gradients_and_losses
 from starsift.ml.models import LinearModel
 
 
@@ -79,11 +80,11 @@ class _LabelFit:
         )
         self.point = next(self._search)
 
-    def advance(self, loss_and_gradient: np.ndarray) -> None:
+    def advance(self, gradient_and_loss: np.ndarray) -> None:
         """Take the sums at `point`, and move on to the next point or to the solution."""
-        scaled = self._strength * loss_and_gradient
+        scaled = self._strength * gradient_and_loss
         try:
-            self.point = self._search.send((scaled[0], scaled[1:]))
+            self.point = self._search.send((scaled[-1], scaled[:-1]))
         except StopIteration as stop:
             self.solution = stop.value
 
@@ -111,20 +112,25 @@ def fit_together(
 
 
 def _take_pass(blocks: Blocks, fits: list[_LabelFit]) -> None:
+    """Advance every fit by one pass. Fits that ask the same question share the answer."""
     if not fits:
         return
-    problems = [fit.problem for fit in fits]
-    context = blocks.rows.sparkSession.sparkContext
-    points = context.broadcast(np.array([fit.point for fit in fits]))
+    askers = defaultdict(list)
+    for fit in fits:
+        askers[fit.problem, fit.point.tobytes()].append(fit)
+    problems = [problem for problem, _ in askers]
+    points = np.stack([alike[0].point for alike in askers.values()], axis=1, dtype=np.float32)
+    shared = blocks.rows.sparkSession.sparkContext.broadcast(points)
     try:
         totals = blocks.total(
-            lambda part: losses_and_gradients(part, problems, points.value),
-            (len(fits), 1 + len(fits[0].point)),
+            lambda part: gradients_and_losses(part, problems, shared.value),
+            (len(points) + 1, len(problems)),
         )
     finally:
-        points.destroy()
-    for fit, loss_and_gradient in zip(fits, totals):
-        fit.advance(loss_and_gradient)
+        shared.destroy()
+    for alike, gradient_and_loss in zip(askers.values(), totals.T):
+        for fit in alike:
+            fit.advance(gradient_and_loss)
 
 
 def _preconditioner(moments: np.ndarray, curvature: float) -> lbfgs.Preconditioner:

@@ -54,8 +54,9 @@ def curate(bronze: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFram
 
 def with_plain_text(gold: DataFrame) -> DataFrame:
     """Add `plain_text`, the letters and numbers of the clean text; drop rows that have none."""
-    has_content = F.col("clean_text").rlike(r"[\p{L}\p{N}]")
-    return gold.where(has_content).withColumn("plain_text", text.plain_text(F.col("clean_text")))
+    # A filter would be pushed below the cleaning and repeat it; an empty list drops the row as well.
+    unless_empty = F.array_remove(F.array(text.plain_text(F.col("clean_text"))), "")
+    return gold.withColumn("plain_text", F.explode(unless_empty))
 
 
 def preview(rows: DataFrame, count: int = 10, key: str = "review_id") -> DataFrame:

@@ -65,7 +65,7 @@ def split_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset(spark: SparkSession, data_dir: str) -> Dataset:
     """The stable split of the labelled reviews, ready for fitting."""
-    return Dataset.prepare(split_texts(spark, data_dir), TEXT)
+    return Dataset.prepare(stable_split(labelled(spark, data_dir)), TEXT)
 
 
 def saved_model(spark: SparkSession, data_dir: str, variant: str) -> str:

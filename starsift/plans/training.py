@@ -15,16 +15,12 @@ from starsift.operators.gold import with_plain_text
 from starsift.plans import inputs
 from starsift.plans.inputs import TEXT, Site
 from starsift.sources import layers
-from starsift.sources.tables import spread
+from starsift.sources.workspace import materialize
 from starsift.tracking.registry import ModelRegistry
 
 _LOGISTIC = VARIANTS_BY_NAME["LR_C1"].classifier
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(inputs.labelled(spark, data_dir))
-
-
 def _held_out_predictions(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:
     model = VARIANTS_BY_NAME[variant].classifier.fit(inputs.dataset(spark, data_dir))
     held_out = inputs.split_texts(spark, data_dir).where(F.col("split") == "test")
@@ -34,7 +30,7 @@ def _held_out_predictions(spark: SparkSession, data_dir: str, variant: str) -> D
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, score, record and save the eleven standard variants on a 40% sample of the reviews."""
     site = Site.new(spark, "training")
-    data = TrainingSetup(TEXT).prepare(_texts(spark, data_dir))
+    data = TrainingSetup(TEXT).prepare(inputs.labelled(spark, data_dir))
     return training.run_sweep(data, site.store, site.path("models")).select(
         "model_name",
         F.map_keys("params")[0].alias("param_name"),
@@ -63,7 +59,8 @@ def reviews_to_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site.new(spark, "training")
     gold = refine(inputs.bronze(spark, data_dir), site.folders, site.store)
     setup = TrainingSetup("plain_text", sample_fraction=1, stratified=True)
-    data = setup.prepare(with_plain_text(spread(gold)))
+    texts = with_plain_text(gold).select("review_id", "plain_text", "sentiment_label")
+    data = setup.prepare(materialize(texts))
     results = training.run_sweep(data, site.store, site.path("models"))
     ranked = training.register_best(results, ModelRegistry(spark, site.path("registry")), setup)
     return ranked.select("model_name", "n_train", "n_test", *SCORES, "model_rank", "registered")
@@ -126,26 +123,27 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show label by label what balanced class weights do for logistic regression."""
-    return studies.compare_weighting(_texts(spark, data_dir), TEXT, _LOGISTIC)
+    return studies.compare_weighting(inputs.labelled(spark, data_dir), TEXT, _LOGISTIC)
 
 
 def split_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on four splits how much each model family's F1 depends on the luck of the split."""
     families = [VARIANTS_BY_NAME[name] for name in ("LR_C1", "SVM_OVR_C1", "NB_alpha02")]
     return studies.scores_across_splits(
-        _texts(spark, data_dir), TEXT, families, studies.STABILITY_SEEDS
+        inputs.labelled(spark, data_dir), TEXT, families, studies.STABILITY_SEEDS
     ).select("model_name", "split_seed", "n_train", "n_test", "f1_score", "f1_range")
 
 
 def sample_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what training on a 40% sample costs against training on everything."""
-    return studies.compare_sample_sizes(_texts(spark, data_dir), TEXT, _LOGISTIC, [40, 100])
+    reviews = inputs.labelled(spark, data_dir)
+    return studies.compare_sample_sizes(reviews, TEXT, _LOGISTIC, [40, 100])
 
 
 def iteration_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many iterations logistic regression needs, by fitting it under three limits."""
-    limits = [10, 100, 5_000]
-    return studies.compare_iteration_limits(_texts(spark, data_dir), TEXT, _LOGISTIC, limits)
+    reviews = inputs.labelled(spark, data_dir)
+    return studies.compare_iteration_limits(reviews, TEXT, _LOGISTIC, [10, 100, 5_000])
 
 
 def final_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +152,6 @@ def final_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     All eleven standard variants are refitted on four splits. The chosen one is `selected`.
     """
     scores = studies.scores_across_splits(
-        _texts(spark, data_dir), TEXT, STANDARD_VARIANTS, studies.STABILITY_SEEDS
+        inputs.labelled(spark, data_dir), TEXT, STANDARD_VARIANTS, studies.STABILITY_SEEDS
     )
     return studies.select_model(scores)

@@ -21,4 +21,4 @@ def spread(scan: DataFrame) -> DataFrame:
     A table that is large enough to occupy the cluster by itself is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -3,7 +3,7 @@
 None uses a watermark: reviews arrive years late and some are dated far ahead, and all must count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,6 +12,7 @@ from starsift.functions import rules
 from starsift.functions.dates import utc_date, utc_hour, week_start
 from starsift.functions.labels import sentiment_label, sentiment_score
 from starsift.ml.evaluation import macro_scores, served_confusion
+from starsift.operators.columns import stack
 from starsift.operators.gold import with_sentiment_label
 from starsift.operators.keys import top_per_key
 from starsift.operators.silver import keep_valid
@@ -33,7 +34,7 @@ _WEEK_SCHEMA = (
 )
 _CELL_SCHEMA = (
     "model_name string, week_start date, sentiment_label string, predicted_label string,"
-    " pairs bigint"
+    " pairs bigint, batch bigint"
 )
 
 
@@ -115,11 +116,17 @@ def start_model_metrics(served: DataFrame, target: Target, truth: DataFrame) ->
     cells = ChangeLog.create(spark, cells_path, StructType.fromDDL(_CELL_SCHEMA), _CELL)
 
     def publish(batch: DataFrame, number: int) -> None:
-        with cached(served_confusion(batch, truth, _WEEK)) as added:
-            known = cells.read(before=number, matching=added.select(*_WEEK))
-            totals = known.unionByName(added).groupBy(*_CELL).agg(F.sum("pairs").alias("pairs"))
-            cells.upsert(totals, number)
-            weeks.upsert(macro_scores(totals, _WEEK), number)
+        # The batch enters one plan only, as every further use would run its stateful step again.
+        added = served_confusion(batch, truth, _WEEK).withColumn("batch", F.lit(number))
+        totals = (
+            stack(cells.read(before=number), added)
+            .groupBy(*_CELL)
+            .agg(F.sum("pairs").alias("pairs"), F.max("batch").alias("batch"))
+            .withColumn("batch", F.max("batch").over(Window.partitionBy(*_WEEK)))
+        )
+        is_touched = F.col("batch") == number
+        cells.upsert(totals.where(is_touched), number)
+        weeks.upsert(macro_scores(cells.read().where(is_touched), _WEEK), number)
 
     week = week_start(utc_date(F.col("scored_at"))).alias("week_start")
     answers = served.dropna(subset=["review_id", "served_label"]).select(
