@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from functools import cache
 from typing import Any, Protocol
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, classification
 
 from starsift.ml.dataset import Dataset
 from starsift.ml.linear import LinearClassifier, LinearSvm, LogisticRegression, fit_together
@@ -44,6 +44,17 @@ STANDARD_VARIANTS = LOGISTIC_VARIANTS + SVM_VARIANTS + BAYES_VARIANTS
 VARIANTS_BY_NAME = {variant.name: variant for variant in STANDARD_VARIANTS}
 
 
+def softmax_variant(data: Dataset, strength: float = 1.0) -> Variant:
+    """MLlib's multinomial logistic regression, penalised as a linear variant with C = `strength`.
+
+    MLlib averages the loss where the standard variants sum it, so its penalty depends on the rows.
+    """
+    estimator = classification.LogisticRegression(
+        family="multinomial", regParam=1 / (strength * data.n_train), standardization=False
+    )
+    return Variant(f"SOFTMAX_C{strength:g}", estimator, {"C": strength})
+
+
 def fit_variants(
     variants: Iterable[Variant],
     data: Dataset,

@@ -113,8 +113,13 @@ def sentiment_shift(gold: DataFrame, recent: int = ROLLING_REVIEWS) -> DataFrame
     )
 
 
-def monthly_sentiment(gold: DataFrame, by: str) -> DataFrame:
-    """The label mix and mean score for each value of `by` and each month with reviews."""
-    return gold.groupBy(by, F.trunc("review_date", "month").alias("review_month")).agg(
+def label_mix(gold: DataFrame, *by: Column | str) -> DataFrame:
+    """The reviews, label counts and mean score of each group."""
+    return gold.groupBy(*by).agg(
         F.count("*").alias("reviews"), *_label_columns(), F.avg(_score()).alias("avg_sentiment")
     )
+
+
+def monthly_sentiment(gold: DataFrame, by: str) -> DataFrame:
+    """The `label_mix` for each value of `by` and each month with reviews."""
+    return label_mix(gold, by, F.trunc("review_date", "month").alias("review_month"))

@@ -59,6 +59,12 @@ def variant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.compare_variants(_scored_runs(spark, data_dir))
 
 
+def hyperparameter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each model family's F1 follows its recorded C or alpha, to aim the next sweep."""
+    runs, records = _runs_and_records(spark, data_dir)
+    return history.compare_parameters(history.scored_runs(runs, records), records)
+
+
 def stage_metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch data quality over time: each ingestion run's metrics against the run before it."""
     return history.metric_changes(*_runs_and_records(spark, data_dir), STAGES)

@@ -85,6 +85,20 @@ SELECT run_name, count(*) AS runs, count(DISTINCT experiment) AS experiments,
 FROM scored GROUP BY run_name
 """
 
+HYPERPARAMETER_COMPARISON = f"""
+WITH {_RUN_VALUES}, settings AS (
+    SELECT run_id, entry_name AS param_name, try_cast(str_value AS DOUBLE) AS param_value
+    FROM run_records WHERE kind = 'param'
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, entry_name ORDER BY logged_at DESC, record_id DESC) = 1
+)
+SELECT string_split(run_name, '_')[1] AS model_family, param_name, param_value, count(*) AS runs,
+    avg(f1_score) AS mean_f1, stddev_samp(f1_score) / sqrt(runs) AS standard_error,
+    max(f1_score) AS max_f1
+FROM scored JOIN settings USING (run_id) WHERE param_value IS NOT NULL
+GROUP BY model_family, param_name, param_value
+"""
+
 STAGE_METRIC_CHANGES = f"""
 WITH {_RUN_VALUES}
 SELECT run_id, metric, experiment, run_name, started_at, metric_value,

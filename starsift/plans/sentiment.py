@@ -94,3 +94,9 @@ def category_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the label mix of each product category month by month."""
     reviews = inputs.gold(spark, data_dir, ["product_category", "review_date", "sentiment_label"])
     return trends.monthly_sentiment(reviews, "product_category")
+
+
+def purchase_flag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether invited reviews and those of unconfirmed buyers tilt the label mix."""
+    flags = ["vine", "verified_purchase"]
+    return trends.label_mix(inputs.gold(spark, data_dir, [*flags, "sentiment_label"]), *flags)

@@ -107,3 +107,11 @@ SELECT product_category, date_trunc('month', review_date)::DATE AS review_month,
     count(*) AS reviews, {_LABEL_COUNTS}, (n_positive - n_negative) / reviews AS avg_sentiment
 FROM categorised GROUP BY product_category, review_month
 """
+
+PURCHASE_FLAG_SENTIMENT = f"""
+WITH {LAYERS}
+SELECT vine, verified_purchase, count(*) AS reviews, {_LABEL_COUNTS},
+    (n_positive - n_negative) / reviews AS avg_sentiment
+FROM gold JOIN (SELECT review_id, vine FROM silver) USING (review_id)
+GROUP BY vine, verified_purchase
+"""

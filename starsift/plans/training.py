@@ -7,10 +7,17 @@ from starsift.jobs import training
 from starsift.jobs.ingestion import refine
 from starsift.jobs.training import TrainingSetup
 from starsift.ml import studies
-from starsift.ml.evaluation import SCORES
-from starsift.ml.models import read_coefficients
+from starsift.ml.dataset import Dataset
+from starsift.ml.evaluation import SCORES, confusion, macro_scores
+from starsift.ml.models import load_model, read_coefficients
 from starsift.ml.naive_bayes import telling_terms
-from starsift.ml.variants import BAYES_VARIANTS, STANDARD_VARIANTS, VARIANTS_BY_NAME
+from starsift.ml.variants import (
+    BAYES_VARIANTS,
+    STANDARD_VARIANTS,
+    VARIANTS_BY_NAME,
+    Variant,
+    softmax_variant,
+)
 from starsift.operators.gold import with_plain_text
 from starsift.plans import inputs
 from starsift.plans.inputs import TEXT, Site
@@ -27,6 +34,16 @@ def _held_out_predictions(spark: SparkSession, data_dir: str, variant: str) -> D
     return model.score(held_out, TEXT).drop(TEXT, "split")
 
 
+def _experiment_records(variant: Variant, data: Dataset) -> DataFrame:
+    site = Site.new(data.spark, "training")
+    outcome = training.run_experiment(
+        variant.name, variant.classifier, variant.params, data, site.store, site.path("models")
+    )
+    records = site.store.records([outcome.run.run_id]).where(F.col("kind").isin("param", "metric"))
+    value = F.coalesce("num_value", F.col("str_value").try_cast("double"))
+    return records.select("run_name", "kind", "entry_name", value.alias("entry_value"))
+
+
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, score, record and save the eleven standard variants on a 40% sample of the reviews."""
     site = Site.new(spark, "training")
@@ -43,15 +60,13 @@ def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run logistic regression with C = 5 as one experiment, and return what the run recorded."""
-    site = Site.new(spark, "training")
-    variant = VARIANTS_BY_NAME["LR_C5"]
+    return _experiment_records(VARIANTS_BY_NAME["LR_C5"], inputs.dataset(spark, data_dir))
+
+
+def multinomial_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run MLlib's softmax regression as one experiment, to hold one-versus-rest against it."""
     data = inputs.dataset(spark, data_dir)
-    outcome = training.run_experiment(
-        variant.name, variant.classifier, variant.params, data, site.store, site.path("models")
-    )
-    records = site.store.records([outcome.run.run_id]).where(F.col("kind").isin("param", "metric"))
-    value = F.coalesce("num_value", F.col("str_value").try_cast("double"))
-    return records.select("run_name", "kind", "entry_name", value.alias("entry_value"))
+    return _experiment_records(softmax_variant(data), data)
 
 
 def reviews_to_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +136,14 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_layer(spark, path).drop("decision_score")
 
 
+def category_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score a saved logistic regression on gold by category, to find where it serves worst."""
+    model = load_model(spark, inputs.saved_model(spark, data_dir, "LR_C1"))
+    by = ["product_category"]
+    gold = inputs.gold(spark, data_dir, [*by, "sentiment_label", "clean_text"])
+    return macro_scores(confusion(model.score(gold, "clean_text"), by), by)
+
+
 def class_weight_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show label by label what balanced class weights do for logistic regression."""
     return studies.compare_weighting(inputs.labelled(spark, data_dir), TEXT, _LOGISTIC)

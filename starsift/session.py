@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Small Arrow batches let a Python task work on one while the next is still on its way.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Noting the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -80,6 +80,32 @@ def compare_variants(scored: DataFrame) -> DataFrame:
     )
 
 
+def compare_parameters(scored: DataFrame, records: DataFrame) -> DataFrame:
+    """The F1 score by model family and value of each numeric parameter, with its standard error.
+
+    A family is a run's name up to the first underscore. Values compare as numbers, so '1' and
+    '1.0' are one setting, and a run counts with the value that it logged last.
+    """
+    last_value = F.max_by("str_value", _logging_order()).try_cast("double")
+    settings = (
+        records.where(F.col("kind") == "param")
+        .groupBy("run_id", F.col("entry_name").alias("param_name"))
+        .agg(last_value.alias("param_value"))
+        .dropna()
+    )
+    family = F.substring_index("run_name", "_", 1).alias("model_family")
+    return (
+        scored.join(settings, "run_id")
+        .groupBy(family, "param_name", "param_value")
+        .agg(
+            F.count("*").alias("runs"),
+            F.avg("f1_score").alias("mean_f1"),
+            (F.stddev("f1_score") / F.sqrt(F.count("*"))).alias("standard_error"),
+            F.max("f1_score").alias("max_f1"),
+        )
+    )
+
+
 def metric_changes(runs: DataFrame, records: DataFrame, run_names: Sequence[str]) -> DataFrame:
     """Each metric of the finished runs with the given names, against the run before it."""
     values = (

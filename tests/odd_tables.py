@@ -174,7 +174,7 @@ def _run_records(rng: random.Random) -> pa.Table:
         "kind": ["param", "metric", "metric", "metric"],
         "entry_name": ["precision", "recall", "f1_score", "f1_score", "F1_score", "invalid_rows"],
         "num_value": [*odd_values, *[n / 10 for n in range(10)]],
-        "str_value": [None, "1"],
+        "str_value": [None, "1", "1.0", "0.5", "balanced"],
         "logged_at": [utc(2024, 2, 1), utc(2024, 2, 2)],
     }
     rows = [{"record_id": number, **_pick(rng, choices)} for number in range(1_200)]

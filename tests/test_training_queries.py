@@ -9,7 +9,7 @@ from starsift.ml import studies
 from starsift.ml.variants import VARIANTS_BY_NAME
 from starsift.plans import training
 from starsift.plans.features_sql import TFIDF_FEATURES
-from starsift.plans.ingestion_sql import GOLD_INGESTION
+from starsift.plans.ingestion_sql import GOLD_INGESTION, LAYERS
 from starsift.plans.sentiment_sql import STRIP_SPECIAL_CHARACTERS
 from starsift.plans.training_sql import NAIVE_BAYES_SWEEP
 from tests import dense
@@ -65,6 +65,13 @@ def test_a_single_experiment(result):
     assert entries["metric", "f1_score"] >= 0.6
 
 
+def test_the_multinomial_baseline_is_close_to_unweighted_one_versus_rest(result):
+    entries = result(training.multinomial_baseline).set_index("entry_name").entry_value
+    one_versus_rest = result(training.class_weight_comparison).query("weighting == 'none'")
+    assert entries["C"] == 1
+    assert entries["f1_score"] == pytest.approx(one_versus_rest.f1_score.mean(), abs=0.05)
+
+
 def test_from_landed_reviews_to_the_best_model(result):
     ranked = result(training.reviews_to_best_model).sort_values("model_rank")
     sizes = sql(STRIP_SPECIAL_CHARACTERS).sentiment_label.value_counts()
@@ -83,6 +90,14 @@ def test_a_saved_model_scores_every_gold_review(result):
     assert macro_f1(predictions) >= 0.6
 
 
+def test_category_scores_follow_from_the_stored_predictions(result):
+    categories = sql(f"WITH {LAYERS} SELECT review_id, product_category FROM categorised")
+    predictions = result(training.saved_model_scoring).merge(categories).fillna("none")
+    expected = {name: macro_f1(rows) for name, rows in predictions.groupby("product_category")}
+    scores = result(training.category_model_scores).fillna("none").set_index("product_category")
+    assert scores.f1_score.to_dict() == pytest.approx(expected)
+
+
 def test_balanced_weights_help_the_rarest_label(result):
     scores = result(training.class_weight_comparison).set_index(["weighting", "sentiment_label"])
     assert scores.recall["balanced", "neutral"] >= scores.recall["none", "neutral"]
