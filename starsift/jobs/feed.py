@@ -10,7 +10,7 @@ from starsift.jobs.ingestion import LOAD_MONTH, REVIEW_MONTH, with_load_month, w
 from starsift.operators.gold import to_gold
 from starsift.operators.silver import feed_to_silver
 from starsift.sources import layers
-from starsift.sources.manifest import manifest_path, write_manifest
+from starsift.sources.manifest import manifest_path, refresh_manifest
 from starsift.sources.workspace import materialize
 
 
@@ -33,10 +33,8 @@ def refresh_gold(feed: DataFrame, gold_path: str) -> list[str]:
     A correction whose text is too short removes its review, and one with a date in another month
     moves it there.
     """
-    spark = feed.sparkSession
     winners = _winners(feed)
     new_rows = with_review_month(to_gold(winners))
     months = layers.merge_layer(winners.select("review_id"), new_rows, gold_path, REVIEW_MONTH)
-    label_rows = layers.read_layer(spark, gold_path).groupBy("sentiment_label").count()
-    write_manifest(spark, manifest_path(gold_path), dict(sorted(label_rows.collect())))
+    refresh_manifest(layers.read_layer(feed.sparkSession, gold_path), manifest_path(gold_path))
     return months

@@ -17,6 +17,8 @@ from starsift.sources.workspace import cached
 
 # Every task returns dense sums, so it should have enough rows to be worth that.
 _MIN_ROWS_PER_TASK = 6_000
+# However few executors there are at the start, a task's share stays small enough to build again.
+_MAX_ROWS_PER_TASK = 2_000_000
 # Partial sums are merged in as many steps as it takes for no step to fetch more than this.
 _MAX_FETCHED_BYTES = 256 * 2**20
 _BYTES = StructType().add("bytes", BinaryType())
@@ -46,7 +48,8 @@ class Blocks:
 
 @contextmanager
 def training_blocks(data: Dataset) -> Iterator[Blocks]:
-    """The training side of `data` for the length of the block. Lost parts are built again."""
-    tasks = max(1, min(parallelism(data.spark), data.n_train // _MIN_ROWS_PER_TASK))
+    """Cache the training side of `data` inside a `with` statement. Lost parts are built again."""
+    worthwhile = min(parallelism(data.spark), data.n_train // _MIN_ROWS_PER_TASK)
+    tasks = max(worthwhile, data.n_train // _MAX_ROWS_PER_TASK + 1)
     with cached(data.train.mapInArrow(kernels.pack_blocks, _BYTES).coalesce(tasks)) as rows:
         yield Blocks(rows, tasks)

@@ -3,7 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schemas import BRONZE_COLUMNS, REQUIRED_COLUMNS
@@ -47,6 +49,13 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def _small_table(spark: SparkSession, rows: Sequence[tuple], layout: str) -> DataFrame:
+    # Through Arrow the rows become part of the plan; as a list they would start Python workers.
+    schema = StructType.fromDDL(layout)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)))
+
+
 def column_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and bronze column: is it there, is it required, and does the table pass."""
     report = []
@@ -61,7 +70,8 @@ def column_report(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
             (table, name, name not in absent, name in REQUIRED_COLUMNS, passed)
             for name in BRONZE_COLUMNS
         ]
-    return spark.createDataFrame(
+    return _small_table(
+        spark,
         report,
         "table_name string, column_name string, is_present boolean, is_required boolean,"
         " gate_passed boolean",
@@ -75,6 +85,6 @@ def describe_schemas(spark: SparkSession, schemas: Mapping[str, StructType]) ->
         for layer, schema in schemas.items()
         for ordinal, field in enumerate(schema, 1)
     ]
-    return spark.createDataFrame(
-        described, "layer string, ordinal int, column_name string, data_type string"
+    return _small_table(
+        spark, described, "layer string, ordinal int, column_name string, data_type string"
     )

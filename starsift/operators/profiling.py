@@ -87,13 +87,17 @@ def duplicated_ids(bronze: DataFrame) -> DataFrame:
     Versions are told apart by the SHA-256 of their raw columns, so that no text is shuffled.
     """
     version = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+    traits = F.posexplode(F.array(version, F.col("source_file").cast("binary")))
+    is_version = F.col("trait") == 0
     return (
-        bronze.select("review_id", "source_file", version.alias("version"))
+        bronze.select("review_id", traits.alias("trait", "value"))
+        .groupBy("review_id", "trait", "value")
+        .count()
         .groupBy("review_id")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("version").alias("versions"),
-            F.count_distinct("source_file").alias("loads"),
+            F.sum(F.when(is_version, F.col("count"))).alias("copies"),
+            F.count_if(is_version).alias("versions"),
+            F.count_if(~is_version & F.isnotnull("value")).alias("loads"),
         )
         .where(F.col("copies") > 1)
     )

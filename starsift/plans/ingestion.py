@@ -6,11 +6,12 @@ from starsift.jobs import ingestion
 from starsift.jobs.feed import refresh_gold, upsert_silver
 from starsift.operators import silver
 from starsift.operators.columns import describe_schemas, lowercase_columns, select_present
+from starsift.operators.gold import to_gold
 from starsift.plans import inputs
 from starsift.plans.inputs import Site
 from starsift.schemas import GOLD_COLUMNS, REQUIRED_COLUMNS
 from starsift.sources import files, layers
-from starsift.sources.manifest import manifest_path, read_manifest
+from starsift.sources.manifest import manifest_path, read_manifest, refresh_manifest
 from starsift.sources.raw_files import restore_files
 from starsift.sources.tables import read_table, table_path
 
@@ -93,23 +94,23 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_schema_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the columns of the three layers from their JSON schema files, as an audit would."""
-    site = Site.new(spark, "ingestion")
+    """Save each layer's schema as a JSON file, and list the columns that an audit finds there."""
+    audit = Site.new(spark, "ingestion").folders.audit
     bronze = inputs.bronze(spark, data_dir)
-    paths = {
-        "bronze": files.join(site.folders.audit, "bronze_schema.json"),
-        "silver": files.join(site.folders.silver, layers.SCHEMA_FILE),
-        "gold": files.join(site.folders.gold, layers.SCHEMA_FILE),
-    }
-    layers.save_schema(bronze, paths["bronze"])
-    ingestion.refine(bronze, site.folders, site.store)
-    saved = {layer: layers.load_schema(spark, path) for layer, path in paths.items()}
+    reviews = silver.to_silver(bronze)
+    saved = {}
+    for layer, rows in {"bronze": bronze, "silver": reviews, "gold": to_gold(reviews)}.items():
+        path = files.join(audit, f"{layer}_schema.json")
+        layers.save_schema(rows, path)
+        saved[layer] = layers.load_schema(spark, path)
     return describe_schemas(spark, saved)
 
 
 def gold_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold, and read back the manifest that tells consumers its size and label mix."""
-    return read_manifest(spark, manifest_path(_stored_gold(spark, inputs.bronze(spark, data_dir))))
+    """Publish the manifest that tells consumers gold's size and label mix, and read it back."""
+    path = manifest_path(Site.new(spark, "ingestion").folders.gold)
+    refresh_manifest(inputs.gold(spark, data_dir, ["sentiment_label"]), path)
+    return read_manifest(spark, path)
 
 
 def export_type_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def gold_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     featured = trends.with_analyst_features(materialize(inputs.gold(spark, data_dir)))
     path = inputs.Site.new(spark, "analysis").path("gold_with_features")
     by_year = featured.withColumn("review_year", F.year("review_date"))
-    layers.write_layer(by_year, path, partition_by="review_year")
+    layers.write_layer(by_year, path, partition_by="review_year", rebalance=False)
     return layers.read_layer(spark, path)
 
 

@@ -43,14 +43,16 @@ def write_layer(
     path: str,
     *,
     partition_by: str | None = None,
+    rebalance: bool = True,
     measures: Mapping[str, Column] | None = None,
 ) -> dict[str, Any]:
     """Replace the layer at `path`, and return the aggregates in `measures` over what was written.
 
     The measures ride along with the write and cost no pass of their own. Partitioned rows are
     rebalanced first, so a small partition becomes one file and a huge one is shared among tasks.
+    With only a handful of partitions that shuffle is not worth its cost; turn `rebalance` off.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", partition_by)
     observation = Observation()
     if measures:
