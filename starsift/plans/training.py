@@ -1,5 +1,6 @@
 """Queries that fit, apply and compare sentiment classifiers."""
 
+from pyspark.ml import classification
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +12,7 @@ from starsift.ml.dataset import Dataset
 from starsift.ml.evaluation import SCORES, confusion, macro_scores
 from starsift.ml.models import load_model, read_coefficients
 from starsift.ml.naive_bayes import telling_terms
-from starsift.ml.variants import (
-    BAYES_VARIANTS,
-    STANDARD_VARIANTS,
-    VARIANTS_BY_NAME,
-    Variant,
-    softmax_variant,
-)
+from starsift.ml.variants import BAYES_VARIANTS, STANDARD_VARIANTS, VARIANTS_BY_NAME, Variant
 from starsift.operators.gold import with_plain_text
 from starsift.plans import inputs
 from starsift.plans.inputs import TEXT, Site
@@ -63,10 +58,11 @@ def single_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _experiment_records(VARIANTS_BY_NAME["LR_C5"], inputs.dataset(spark, data_dir))
 
 
-def multinomial_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run MLlib's softmax regression as one experiment, to hold one-versus-rest against it."""
-    data = inputs.dataset(spark, data_dir)
-    return _experiment_records(softmax_variant(data), data)
+def complement_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run MLlib's complement naive Bayes, a one-pass model for uneven labels, as an experiment."""
+    estimator = classification.NaiveBayes(modelType="complement", smoothing=1.0)
+    variant = Variant("CNB_alpha1", estimator, {"alpha": estimator.getSmoothing()})
+    return _experiment_records(variant, inputs.dataset(spark, data_dir))
 
 
 def reviews_to_best_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session settings, and helpers that size or overlap work for the cluster at hand."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,7 @@ SETTINGS = {
     # Noting the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,15 +33,19 @@ def parallelism(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for the length of the block those `settings` that the session has not chosen."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    """Apply for the length of the block those `settings` that the session has not chosen.
+
+    Threads take turns, so that none mistakes another's passing settings for the session's own.
+    """
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class JobPool(ThreadPoolExecutor):

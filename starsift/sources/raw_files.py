@@ -11,6 +11,7 @@ from starsift.functions.text import is_blank
 from starsift.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 LINES_PER_PIECE = 50_000
+_PIECE_FOLDERS = ("shelf", "file_name", "piece")
 
 # Cells are bound to the declared columns as text and then converted to the declared types,
 # because the CSV reader's own conversion takes '2020' or '2020-05-01 or so' for a date.
@@ -78,10 +79,13 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     return listing.agg(F.concat_ws(":", F.count("*"), digest)).first()[0]
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, *, shelves: int = 1
+) -> None:
     """Lay archived lines (line_id, file_name, line_no, line_text) out as files in a new folder.
 
     A long file is written by several tasks, as pieces that each begin with the file's header.
+    The files are dealt out to `shelves` subfolders, which can then be moved one at a time.
     """
     lines = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     earlier_pieces = (
@@ -99,9 +103,10 @@ def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PE
         lines.select(repeated_headers.columns)
         .union(repeated_headers)
         .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no", "line_id")
-        .select("file_name", "piece", "line_text")
+        .withColumn("shelf", F.pmod(F.xxhash64("file_name"), F.lit(shelves)))
+        .sortWithinPartitions(*_PIECE_FOLDERS, "line_no", "line_id")
+        .select(*_PIECE_FOLDERS, "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "piece")
+        .partitionBy(*_PIECE_FOLDERS)
         .text(folder)
     )

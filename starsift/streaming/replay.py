@@ -16,6 +16,8 @@ from starsift.sources.workspace import scratch_folder
 from starsift.streaming.runtime import Target, read_inbox
 
 WAVES = 3
+# Files land a shelf at a time, so the number of moves does not grow with the number of files.
+_SHELVES = 64
 
 StreamJob = Callable[[DataFrame, Target], StreamingQuery]
 
@@ -36,7 +38,7 @@ def replay_files(lines: DataFrame, job: StreamJob, target: Target, waves: int =
     """Run `job` over the raw files that are archived in `lines`. Each file lands whole."""
     spark = lines.sparkSession
     waiting = files.join(scratch_folder(spark), "waiting")
-    raw_files.restore_files(lines, waiting)
+    raw_files.restore_files(lines, waiting, shelves=_SHELVES)
     inbox = scratch_folder(spark)
     _land(spark, waiting, inbox, waves, lambda: job(raw_files.stream_raw(spark, inbox), target))
 

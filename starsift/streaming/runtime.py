@@ -22,6 +22,13 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, Spark's usual checkpoint writer starts several shell commands for each file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
@@ -79,6 +86,8 @@ class Target:
         if spark.sparkContext.master.startswith("local"):
             # Streams cannot coalesce partitions, and Spark's default of 200 swamps one machine.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if files.is_local(spark, self.checkpoint) and files.is_local(spark, self.path):
+            settings.update(_LOCAL_DISK_SETTINGS)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with default_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()

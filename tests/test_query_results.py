@@ -1,6 +1,8 @@
 """Every ready-made query that SQL can state, against that SQL on three sets of tables."""
 
 import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +11,10 @@ from starsift.plans import ingestion, quality, streams
 from starsift.plans.catalogue import ready_made_queries
 from starsift.plans.streams_sql import USABLE_DELIVERIES
 from starsift.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, REQUIRED_COLUMNS
+from starsift.session import JobPool
 from tests.support import assert_matches_sql, rows_of, run_sql
 
+TIME_ZONE = "spark.sql.session.timeZone"
 QUERIES = ready_made_queries()
 SQL = {
     name: sql
@@ -26,20 +30,35 @@ RUN_COLUMNS = {
 }
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request, data_dirs, configure) -> str:
-    if request.param == "odd":
-        configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    return data_dirs[request.param]
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data_dir(request, spark, data_dirs) -> Iterator[str]:
+    """Each folder of tables in turn. The odd one is also read in an odd time zone."""
+    usual_zone = spark.conf.get(TIME_ZONE)
+    spark.conf.set(TIME_ZONE, "Asia/Kathmandu" if request.param == "odd" else usual_zone)
+    yield data_dirs[request.param]
+    spark.conf.set(TIME_ZONE, usual_zone)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The outcome for every selected query. Their jobs are tiny, so they run side by side."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        for column in RUN_COLUMNS.get(name, []):
+            assert result.where(F.isnull(column)).isEmpty()
+            result = result.drop(column)
+        assert_matches_sql(result, SQL[name], data_dir)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with JobPool(spark, 6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    for column in RUN_COLUMNS.get(name, []):
-        assert result.where(F.isnull(column)).isEmpty()
-        result = result.drop(column)
-    assert_matches_sql(result, SQL[name], data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_gold_stream_keeps_one_usable_delivery_of_every_review(spark, data_dir):

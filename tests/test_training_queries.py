@@ -65,11 +65,10 @@ def test_a_single_experiment(result):
     assert entries["metric", "f1_score"] >= 0.6
 
 
-def test_the_multinomial_baseline_is_close_to_unweighted_one_versus_rest(result):
-    entries = result(training.multinomial_baseline).set_index("entry_name").entry_value
-    one_versus_rest = result(training.class_weight_comparison).query("weighting == 'none'")
-    assert entries["C"] == 1
-    assert entries["f1_score"] == pytest.approx(one_versus_rest.f1_score.mean(), abs=0.05)
+def test_the_complement_baseline_beats_plain_naive_bayes_on_uneven_labels(result):
+    entries = result(training.complement_bayes_baseline).set_index("entry_name").entry_value
+    plain = sql(NAIVE_BAYES_SWEEP).set_index("alpha")
+    assert entries["f1_score"] > plain.f1_score[entries["alpha"]]
 
 
 def test_from_landed_reviews_to_the_best_model(result):
