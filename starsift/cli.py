@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.jobs import feed, ingestion, training
 from starsift.jobs.ingestion import Folders
 from starsift.ml.evaluation import SCORES
 from starsift.ml.variants import VARIANTS_BY_NAME
+from starsift.operators.silver import rejected_rows
 from starsift.plans.catalogue import ready_made_queries
 from starsift.schemas import FEED_SCHEMA, PREDICTION_LOG_SCHEMA
 from starsift.session import build_session
@@ -19,6 +21,7 @@ from starsift.sources import files, layers
 from starsift.sources.raw_files import stream_raw
 from starsift.streaming import curation, monitors
 from starsift.streaming.runtime import Target, read_inbox
+from starsift.tracking.history import leaderboard, metric_changes, scored_runs
 from starsift.tracking.registry import ModelRegistry
 from starsift.tracking.store import RunStore
 
@@ -59,6 +62,16 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(ingestion.stage_metrics(store, run_ids).orderBy("stage", "metric"))
 
 
+def refine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild silver and gold from the stored bronze layer, such as one that a stream fills."""
+    folders = Folders.under(args.root)
+    bronze = layers.read_layer(spark, folders.bronze)
+    gold = ingestion.refine(bronze, folders, _store(spark, args), by_month=args.by_month)
+    if args.quarantine:
+        layers.write_layer(rejected_rows(bronze), args.quarantine)
+    _show(gold.limit(5))
+
+
 def apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and corrected reviews into layers that were ingested with --by-month."""
     folders = Folders.under(args.root)
@@ -91,6 +104,18 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     training.score_reviews(gold, model_path, args.output)
 
 
+def history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the ingestion metrics have moved, the best runs and the registered versions."""
+    store = _store(spark, args)
+    ours = F.col("experiment") == args.experiment
+    runs, records = store.runs().where(ours), store.records()
+    changes = metric_changes(runs, records, ingestion.STAGES)
+    _show(changes.drop("experiment").orderBy(F.desc("started_at"), "metric"))
+    _show(leaderboard(scored_runs(runs, records)).drop("experiment").orderBy("model_rank"))
+    versions = _registry(spark, args).versions().where(ours)
+    _show(versions.drop("experiment", "description", "tags").orderBy(F.desc("model_version")))
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that land in an inbox folder."""
     target = Target(args.output, args.checkpoint, args.interval)
@@ -145,6 +170,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--per-file-lineage", action="store_true", help="note each row's file")
     command.add_argument("--by-month", action="store_true", help="store silver and gold by month")
 
+    command = add(refine, on_layers=True)
+    command.add_argument("--by-month", action="store_true", help="store silver and gold by month")
+    command.add_argument("--quarantine", help="folder to replace with the rows that miss silver")
+
     command = add(apply_feed, on_layers=True)
     command.add_argument("--feed", required=True, help="Parquet table of deliveries")
 
@@ -162,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--model", help="model folder (default: the current registered one)")
     command.add_argument("--output", required=True, help="folder to replace with the predictions")
 
+    add(history, on_layers=True)
+
     command = add(stream, on_layers=False)
     command.add_argument("job", choices=["bronze", *_FEED_STREAMS, "scoring", "model-metrics"])
     command.add_argument("--inbox", required=True)

@@ -50,17 +50,12 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
 
 
+def bigram(word: Column, following: Column) -> Column:
+    """Two tokens as one term, or null if either is."""
+    return F.concat(word, F.lit(" "), following)
+
+
 def bigrams(words: Column) -> Column:
     """Each element of the array `words` joined by a space to the next."""
     pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(words, 1, pairs),
-        F.slice(words, 2, pairs),
-        lambda word, following: F.concat(word, F.lit(" "), following),
-    )
-
-
-def terms(text: Column) -> Column:
-    """The tokens of `text` followed by its bigrams."""
-    # The one-element array binds the tokens to a name, so the text is tokenised only once.
-    return F.transform(F.array(tokens(text)), lambda words: F.concat(words, bigrams(words)))[0]
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), bigram)

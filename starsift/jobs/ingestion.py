@@ -144,11 +144,13 @@ def build_gold(
     return run
 
 
-def refine(bronze: DataFrame, folders: Folders, store: RunStore) -> DataFrame:
+def refine(
+    bronze: DataFrame, folders: Folders, store: RunStore, *, by_month: bool = False
+) -> DataFrame:
     """Store silver and then gold for reviews that have already landed; return the stored gold."""
     spark = bronze.sparkSession
-    build_silver(bronze, folders.silver, store)
-    build_gold(layers.read_layer(spark, folders.silver), folders.gold, store)
+    build_silver(bronze, folders.silver, store, by_month=by_month)
+    build_gold(layers.read_layer(spark, folders.silver), folders.gold, store, by_month=by_month)
     return layers.read_layer(spark, folders.gold)
 
 

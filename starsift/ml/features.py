@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions import text
 from starsift.ml.kernels import tfidf_vectors
+from starsift.operators.terms import count_terms, occurrences
 from starsift.sources import files
 from starsift.sources.workspace import cached
 
@@ -20,32 +21,6 @@ _BYTE_LIMIT = 256 * 2**20
 _VOCABULARY_FILE = "vocabulary.parquet"
 
 
-def with_tokens(reviews: DataFrame, text_col: str) -> DataFrame:
-    """Add the text's `tokens` and `bigrams`, in order and with repeats."""
-    tokenized = reviews.withColumn("tokens", text.tokens(F.col(text_col)))
-    return tokenized.withColumn("bigrams", text.bigrams(F.col("tokens")))
-
-
-def count_terms(reviews: DataFrame, text_col: str) -> DataFrame:
-    """Each term's occurrences (`term_count`) and the reviews that hold it (`doc_count`).
-
-    A review lists its distinct terms ahead of all its occurrences. That makes both figures plain
-    sums, which are combined before the one shuffle.
-    """
-    return (
-        reviews.select(text.terms(F.col(text_col)).alias("all"))
-        .select("all", F.array_distinct("all").alias("distinct"))
-        .select(F.size("distinct").alias("n_distinct"), F.concat("distinct", "all").alias("listed"))
-        .select("n_distinct", F.posexplode_outer("listed").alias("place", "term"))
-        .where(F.isnotnull("term"))
-        .groupBy("term")
-        .agg(
-            F.count_if(F.col("place") >= F.col("n_distinct")).alias("term_count"),
-            F.count_if(F.col("place") < F.col("n_distinct")).alias("doc_count"),
-        )
-    )
-
-
 def _most_frequent(counts: DataFrame, max_terms: int) -> pa.Table:
     """The top terms by count, ties by term.
 
@@ -125,15 +100,14 @@ class Vectorizer:
 
     def coverage(self, reviews: DataFrame, text_col: str, by: str, sizes: list[int]) -> DataFrame:
         """How much text the top terms cover, for each vocabulary size and each value of `by`."""
-        occurrences = reviews.select(
-            "review_id", by, F.explode_outer(text.terms(F.col(text_col))).alias("term")
-        ).join(self._ranked_terms(reviews.sparkSession), "term", "left")
+        terms = occurrences(reviews.select("review_id", by, text_col), text_col)
         known = [
             F.struct(F.lit(size).alias("size"), F.count_if(F.col("term_rank") <= size).alias("n"))
             for size in sizes
         ]
         return (
-            occurrences.groupBy("review_id", by)
+            terms.join(self._ranked_terms(reviews.sparkSession), "term", "left")
+            .groupBy("review_id", by)
             .agg(F.count("term").alias("terms"), F.array(*known).alias("per_size"))
             .select(by, "terms", F.inline("per_size").alias("max_terms", "known"))
             .groupBy("max_terms", by)

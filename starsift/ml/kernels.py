@@ -23,6 +23,7 @@ Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 Problem = tuple[Loss, int, float]
 
 _TIE = 1e-12
+_BLOCK_ROWS = 10_000
 # A band of this many entries is multiplied without leaving the processor's cache.
 _BAND_ENTRIES = 8_192
 
@@ -79,7 +80,7 @@ def _narrowed(indices: np.ndarray) -> np.ndarray:
 
 
 def _bands(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[Band]:
-    """Entries in row order as bands. Rows of like length go together, so there is little padding."""
+    """Entries in row order as bands. Rows of like length go together, to save padding."""
     lengths = np.bincount(rows)
     starts = np.cumsum(lengths) - lengths
     waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
@@ -100,8 +101,9 @@ def _multiply(bands: list[Band], dense: np.ndarray, height: int) -> np.ndarray:
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of (label, features) as one row that holds a `Block` as bytes."""
-    for batch in batches:
+    """Batches of (label, features) as rows that each hold a `Block` as bytes."""
+    tables = (pa.table(batch) for batch in batches)
+    for batch in (part for table in tables for part in table.to_batches(_BLOCK_ROWS)):
         rows, columns, values = _sparse_rows(batch["features"])
         rows, columns, values = _narrowed(rows), _narrowed(columns), values.astype(np.float32)
         by_term = np.argsort(columns, kind="stable")
@@ -141,14 +143,21 @@ def merge_sums(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     yield _as_row(add_sums(batches, size))
 
 
-def column_moments(blocks: Iterable[Block], size: int) -> np.ndarray:
-    """The sum and the sum of squares of each of `size` columns, of which the last is all ones."""
-    moments = np.zeros((2, size))
+def column_moments(blocks: Iterable[Block], size: int, leading: int) -> np.ndarray:
+    """The columns' sums, their sums of squares, and the products of the `leading` ones, in a row.
+
+    The last of the `size` columns is all ones.
+    """
+    moments, products = np.zeros((2, size)), np.zeros((leading, leading))
     for labels, _, by_term in blocks:
         moments[:, -1] += len(labels)
-        for terms, _, values in by_term:
+        dense = np.zeros((leading, len(labels)), np.float32)
+        for terms, reviews, values in by_term:
             moments[:, terms] += np.sum([values, values * values], axis=2, dtype=float)
-    return moments
+            kept = np.nonzero((terms[:, None] < leading) & (values != 0))
+            dense[terms[kept[0]], reviews[kept]] = values[kept]
+        products += dense @ dense.T
+    return np.concatenate([moments, products], axis=None)
 
 
 def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,13 +10,13 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
 
 from starsift.ml import kernels, lbfgs
 from starsift.ml.blocks import Blocks, training_blocks
+from starsift.ml.conditioning import Scatter
 from starsift.ml.dataset import Dataset
 from starsift.ml.kernels import gradients_and_losses
 from starsift.ml.models import LinearModel
@@ -65,7 +65,7 @@ class _LabelFit:
     """The search for one label's coefficients under one classifier."""
 
     def __init__(
-        self, classifier: LinearClassifier, data: Dataset, label: str, moments: np.ndarray
+        self, classifier: LinearClassifier, data: Dataset, label: str, steer: lbfgs.Preconditioner
     ):
         balanced_weight = data.n_train / (len(data.labels) * data.label_rows[label])
         weight = balanced_weight if classifier.balanced else 1.0
@@ -73,10 +73,7 @@ class _LabelFit:
         self.solution: lbfgs.Solution | None = None
         self._strength = classifier.C
         self._search = lbfgs.minimize(
-            moments.shape[1],
-            _preconditioner(moments, classifier.C * classifier.typical_curvature),
-            classifier.max_iterations,
-            classifier.tolerance,
+            len(data.vectorizer) + 1, steer, classifier.max_iterations, classifier.tolerance
         )
         self.point = next(self._search)
 
@@ -96,12 +93,11 @@ def fit_together(
     if not classifiers:
         return
     with training_blocks(data) as blocks:
-        size = len(data.vectorizer) + 1
-        moments = blocks.total(partial(kernels.column_moments, size=size), (2, size))
-        pending = {
-            name: [_LabelFit(classifier, data, label, moments) for label in data.labels]
-            for name, classifier in classifiers.items()
-        }
+        scatter = Scatter.measure(blocks, len(data.vectorizer))
+        pending = {}
+        for name, classifier in classifiers.items():
+            steer = scatter.preconditioner(classifier.C * classifier.typical_curvature)
+            pending[name] = [_LabelFit(classifier, data, label, steer) for label in data.labels]
         passes = 1
         while pending:
             _take_pass(blocks, [f for fits in pending.values() for f in fits if not f.solution])
@@ -133,26 +129,6 @@ def _take_pass(blocks: Blocks, fits: list[_LabelFit]) -> None:
             fit.advance(gradient_and_loss)
 
 
-def _preconditioner(moments: np.ndarray, curvature: float) -> lbfgs.Preconditioner:
-    """A cheap stand-in for the inverse Hessian, which cuts the number of passes about fivefold.
-
-    It steps as if the features were centred and scaled by their spread. That changes the path to
-    the minimum but not the minimum. The added 1 keeps rare terms from being told apart by noise.
-    """
-    sums, squares = moments
-    rows = sums[-1]
-    means = np.append(sums[:-1] / rows, 0.0)
-    spread = np.maximum(0, squares - rows * means * means)
-    scale = 1 / (1 + curvature * (1 + spread))
-
-    def precondition(gradient: np.ndarray) -> np.ndarray:
-        step = scale * (gradient - gradient[-1] * means)
-        step[-1] -= lbfgs.dot(means, step)
-        return step
-
-    return precondition
-
-
 def _to_model(solutions: list[lbfgs.Solution], data: Dataset, passes: int) -> LinearModel:
     points = np.reshape([solution.point for solution in solutions], (-1, len(data.vectorizer) + 1))
     return LinearModel(

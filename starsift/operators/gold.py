@@ -54,7 +54,7 @@ def curate(bronze: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFram
 
 def with_plain_text(gold: DataFrame) -> DataFrame:
     """Add `plain_text`, the letters and numbers of the clean text; drop rows that have none."""
-    # A filter would be pushed below the cleaning and repeat it; an empty list drops the row as well.
+    # A filter would be pushed below the cleaning and repeat it; an empty list drops the row too.
     unless_empty = F.array_remove(F.array(text.plain_text(F.col("clean_text"))), "")
     return gold.withColumn("plain_text", F.explode(unless_empty))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.text import terms
+from starsift.operators.terms import occurrences
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -57,8 +57,8 @@ def estimate_loads(summaries: DataFrame) -> DataFrame:
 
 
 def _occurrences(reviews: DataFrame, text_col: str) -> DataFrame:
-    occurrences = reviews.select(F.explode(terms(F.col(text_col))).alias("term"))
-    return occurrences.withColumn("merge_task", _merge_task())
+    terms = occurrences(reviews.select(text_col), text_col).dropna()
+    return terms.withColumn("merge_task", _merge_task())
 
 
 def term_cardinality(reviews: DataFrame, text_col: str) -> DataFrame:

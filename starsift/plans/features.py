@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.ml.features import Vectorizer, read_vocabulary, with_tokens
+from starsift.ml.features import Vectorizer, read_vocabulary
 from starsift.operators import sampling, sketches
 from starsift.operators.gold import with_clean_text
+from starsift.operators.terms import with_tokens
 from starsift.plans import inputs
 from starsift.plans.inputs import TEXT
 from starsift.sources.tables import spread

@@ -11,7 +11,6 @@ from starsift.functions.text import is_blank
 from starsift.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 LINES_PER_PIECE = 50_000
-_PIECE_FOLDERS = ("shelf", "file_name", "piece")
 
 # Cells are bound to the declared columns as text and then converted to the declared types,
 # because the CSV reader's own conversion takes '2020' or '2020-05-01 or so' for a date.
@@ -80,12 +79,12 @@ def folder_fingerprint(spark: SparkSession, folder: str) -> str:
 
 
 def restore_files(
-    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, *, shelves: int = 1
+    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, *, shelves: int = 0
 ) -> None:
     """Lay archived lines (line_id, file_name, line_no, line_text) out as files in a new folder.
 
     A long file is written by several tasks, as pieces that each begin with the file's header.
-    The files are dealt out to `shelves` subfolders, which can then be moved one at a time.
+    With `shelves`, the files are dealt out to that many subfolders, to be moved one at a time.
     """
     lines = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     earlier_pieces = (
@@ -99,14 +98,11 @@ def restore_files(
         .where(F.isnotnull("header"))
         .select("file_name", "piece", "header.*")
     )
-    (
-        lines.select(repeated_headers.columns)
-        .union(repeated_headers)
-        .repartition("file_name", "piece")
-        .withColumn("shelf", F.pmod(F.xxhash64("file_name"), F.lit(shelves)))
-        .sortWithinPartitions(*_PIECE_FOLDERS, "line_no", "line_id")
-        .select(*_PIECE_FOLDERS, "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*_PIECE_FOLDERS)
-        .text(folder)
-    )
+    pieces = lines.select(repeated_headers.columns).union(repeated_headers)
+    levels = ["file_name", "piece"]
+    if shelves:
+        pieces = pieces.withColumn("shelf", F.pmod(F.xxhash64("file_name"), F.lit(shelves)))
+        levels.insert(0, "shelf")
+    in_order = pieces.repartition(*levels).sortWithinPartitions(*levels, "line_no", "line_id")
+    writer = in_order.select(*levels, "line_text").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(levels).text(folder)

@@ -10,7 +10,7 @@ STARS = {"negative": 1, "neutral": 3, "positive": 5}
 
 def test_from_raw_files_to_predictions(spark, tmp_path, capsys):
     reviews = dense.made_up_reviews(200)[2:]
-    lines = [line(name, review_body=text, star_rating=STARS[label]) for name, text, label in reviews]
+    lines = [line(key, review_body=text, star_rating=STARS[label]) for key, text, label in reviews]
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "reviews.tsv").write_text("\n".join([HEADER, *lines]), "utf-8")
     root, feed, predictions = str(tmp_path), str(tmp_path / "feed"), str(tmp_path / "predictions")
@@ -26,6 +26,10 @@ def test_from_raw_files_to_predictions(spark, tmp_path, capsys):
     assert len(predicted) == len(reviews) + 1
     assert predicted["new"] == "negative"
 
+    main(["history", "--root", root])
+    shown = capsys.readouterr().out
+    assert all(word in shown for word in ("retention_ratio", "NB_alpha02", "LR_C1", "current"))
+
 
 def test_a_stream_takes_in_each_file_once(spark, tmp_path):
     folders = {name: tmp_path / name for name in ("inbox", "output", "checkpoint")}
@@ -37,6 +41,20 @@ def test_a_stream_takes_in_each_file_once(spark, tmp_path):
     assert rows_of(bronze, "review_id", "source_file") == [("a", "a.tsv"), ("b", "b.tsv")]
 
 
+def test_a_streamed_bronze_layer_is_refined_and_its_rejects_are_kept(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = [HEADER, line("A"), line("A"), line("B", star_rating=7)]
+    (tmp_path / "raw" / "reviews.tsv").write_text("\n".join(lines))
+    folders = {"inbox": "raw", "output": "bronze", "checkpoint": "progress"}
+
+    main(["stream", "bronze", *[f"--{key}={tmp_path / name}" for key, name in folders.items()]])
+    main(["refine", f"--root={tmp_path}", f"--quarantine={tmp_path / 'rejects'}"])
+
+    gold, rejects = (read_layer(spark, str(tmp_path / name)) for name in ("gold", "rejects"))
+    assert rows_of(gold, "review_id") == [("A",)]
+    assert rows_of(rejects, "review_id", "reason") == [("A", "duplicate"), ("B", "bad_rating")]
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dirs, capsys):
     main(["list"])
     assert "sentiment_summary " in capsys.readouterr().out

@@ -1,8 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from starsift.ml.dataset import Dataset
 from starsift.ml.features import Vectorizer
+from starsift.operators.terms import count_terms, occurrences
 from tests import dense
 from tests.support import frame, rows_of
 
@@ -19,6 +22,25 @@ def test_weights_of_a_worked_example(spark):
     )
 
 
+def test_terms_are_counted_as_a_brute_force_count_finds_them(spark):
+    odd = ["go go go", "go on, a go ON", "on", "", "?", "été go été", "go go go", "zz go"]
+    listed = [dense.terms_of(text) for text in odd]
+    in_all = Counter(term for terms in listed for term in terms)
+    held_by = Counter(term for terms in listed for term in set(terms))
+    reviews = texts(spark, *odd, None)
+
+    expected = sorted((term, count, held_by[term]) for term, count in in_all.items())
+    assert rows_of(count_terms(reviews, "text")) == expected
+    found = Counter(row.term for row in occurrences(reviews, "text").collect())
+    assert found == {**in_all, None: len(odd) + 1}
+
+
+def test_a_pair_never_reaches_across_reviews(spark):
+    vectorizer = Vectorizer.fit(texts(spark, "not good"), "text")
+    weights = vectorizer.term_weights(texts(spark, "not", "", "good").coalesce(1), "text")
+    assert rows_of(weights) == [(0, "not", 1.0), (2, "good", 1.0)]
+
+
 def test_ties_at_the_limit_go_by_code_point(spark):
     reviews = texts(spark, "top", "top", "zz", "éé", "𝐚𝐚", "ｗｗ", "aa", "", None).repartition(4)
     vocabulary = Vectorizer.fit(reviews, "text", max_terms=5).vocabulary
@@ -59,6 +81,7 @@ def test_a_vocabulary_too_large_to_share_is_refused(spark):
 
 
 def test_the_fingerprint_follows_the_content_and_not_its_order(labelled, dataset):
-    assert Dataset.prepare(labelled.repartition(3), "review_text").fingerprint == dataset.fingerprint
+    shuffled = labelled.repartition(3)
+    assert Dataset.prepare(shuffled, "review_text").fingerprint == dataset.fingerprint
     fewer = labelled.where("review_id != 'empty'")
     assert Dataset.prepare(fewer, "review_text").fingerprint != dataset.fingerprint

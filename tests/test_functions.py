@@ -22,6 +22,10 @@ def assert_maps(spark, function, cases, value_type="string"):
     assert dict(zip(cases, apply(spark, function, cases, value_type))) == cases
 
 
+def terms(value):
+    return F.concat(text.tokens(value), text.bigrams(text.tokens(value)))
+
+
 def test_required_columns_and_label_ratings():
     assert ", ".join(REQUIRED_COLUMNS) == (
         "review_id, product_id, customer_id, star_rating, review_date, review_body"
@@ -54,7 +58,7 @@ def test_text_functions_agree_with_plain_python(spark, texts):
         return re.sub("[“»]", '"', re.sub("<[^>]+>", "", folded))
 
     assert apply(spark, text.clean_text, texts) == [cleaned(value) for value in texts]
-    assert apply(spark, text.terms, texts) == [terms_of(value) for value in texts]
+    assert apply(spark, terms, texts) == [terms_of(value) for value in texts]
     assert apply(spark, text.word_count, texts) == [len(value.split(" ")) for value in texts]
 
 
@@ -72,7 +76,7 @@ def test_plain_text_keeps_only_letters_and_numbers(spark):
 
 def test_pairs_reach_across_dropped_words(spark):
     cases = {"Don't a été": ["don", "été", "don été"], "m²": ["m²"], "a !": [], None: []}
-    assert_maps(spark, text.terms, cases)
+    assert_maps(spark, terms, cases)
 
 
 def test_unlisted_ratings_are_neutral(spark):

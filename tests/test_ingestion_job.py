@@ -12,7 +12,14 @@ from starsift.sources import layers
 from starsift.sources.manifest import manifest_path
 from tests.support import HEADER, bronze_frame, line, review, rows_of
 
-LINES = [HEADER, line("A"), line("A"), line("B", star_rating=1), line("C", review_body="no"), HEADER]
+LINES = [
+    HEADER,
+    line("A"),
+    line("A"),
+    line("B", star_rating=1),
+    line("C", review_body="no"),
+    HEADER,
+]
 SIZES = [("bronze", 5, 4, 61), ("gold", 2, 2, 32), ("silver", 3, 3, 34)]
 
 

@@ -3,7 +3,7 @@ from contextlib import nullcontext
 import numpy as np
 import pytest
 
-from starsift.ml import blocks, lbfgs
+from starsift.ml import blocks, conditioning, lbfgs
 from starsift.ml.linear import LinearSvm, LogisticRegression, fit_together
 from tests import dense
 from tests.support import rows_of
@@ -87,6 +87,27 @@ def test_each_label_reaches_the_minimum_that_newton_steps_find(labelled, models,
     assert model.diagnostics["objective"] == pytest.approx(sum(reached), rel=1e-6)
 
 
+def test_the_scatter_matches_a_dense_computation(labelled, dataset, monkeypatch):
+    monkeypatch.setattr(conditioning, "_CORRELATED_TERMS", 20)
+    texts = [text for text, in rows_of(labelled.where("split = 'train'"), "review_text")]
+    vectors = dense.tfidf(texts, dataset.vectorizer.vocabulary["term"].to_pylist())
+    expected = len(vectors) * np.cov(vectors.T, bias=True)
+
+    with blocks.training_blocks(dataset) as packed:
+        scatter = conditioning.Scatter.measure(packed, len(dataset.vectorizer))
+
+    np.testing.assert_allclose(scatter.squares, [*expected.diagonal(), len(vectors)], atol=1e-5)
+    np.testing.assert_allclose(scatter.products, expected[:20, :20], atol=1e-5)
+
+
+def test_knowing_how_terms_overlap_saves_passes_but_moves_no_minimum(dataset, models, monkeypatch):
+    monkeypatch.setattr(conditioning, "_CORRELATED_TERMS", 0)
+    unaware = CLASSIFIERS["plain logistic"].fit(dataset).diagnostics
+    aware = models["plain logistic"].diagnostics
+    assert aware["passes"] < unaware["passes"]
+    assert aware["objective"] == pytest.approx(unaware["objective"], rel=1e-3)
+
+
 def test_easy_fits_are_handed_over_before_hard_ones(models):
     assert list(models)[-1] == "hard svm"
 

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from starsift.ml.features import count_terms
 from starsift.ml.naive_bayes import NaiveBayes
 from starsift.operators.gold import to_gold
 from starsift.operators.silver import conform
+from starsift.operators.terms import count_terms
 from starsift.plans import features, inputs, quality, sentiment
 
 

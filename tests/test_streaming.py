@@ -85,7 +85,9 @@ def test_late_days_count_even_after_a_date_far_ahead(rig):
 def test_the_quality_monitor_counts_each_row_under_its_first_fault(rig):
     monitor = rig(monitors.start_quality_monitor)
     monitor.land(delivery(1), delivery(2, None, star_rating=9, review_body="no"))
-    monitor.land(delivery(1), delivery(3, star_rating=9, review_body=""), delivery(4, review_body=""))
+    monitor.land(
+        delivery(1), delivery(3, star_rating=9, review_body=""), delivery(4, review_body="")
+    )
     monitor.repeat_last_batch()
     assert rows_of(monitor.table()) == [(utc(2025, 1, 6, 12), 5, 1, 1, 1, 2, 0.4)]
 

@@ -38,7 +38,8 @@ def test_versions_are_the_same_whether_runs_come_at_once_or_again(spark, tmp_pat
     for batch in (runs.where("run_id < 5"), runs, runs):
         registry.register_improvements(batch)
 
-    assert rows_of(registry.versions(), "experiment", "model_version", "run_id", "registry_tag") == [
+    versions = registry.versions()
+    assert rows_of(versions, "experiment", "model_version", "run_id", "registry_tag") == [
         ("a", 1, 0, "superseded"),
         ("a", 2, 3, "superseded"),
         ("a", 3, 6, "current"),

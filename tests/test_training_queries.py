@@ -26,7 +26,8 @@ def sql(statement):
 
 
 def macro_f1(predictions):
-    return dense.macro_scores(list(zip(predictions.sentiment_label, predictions.predicted_label)))[2]
+    pairs = list(zip(predictions.sentiment_label, predictions.predicted_label))
+    return dense.macro_scores(pairs)[2]
 
 
 @pytest.mark.parametrize(
@@ -152,4 +153,5 @@ def test_each_criterion_can_cost_a_model_first_place(spark):
     ]
     table = frame(spark, f"model_name string, {columns}, converged boolean", scores)
     ranking = [name for _, name in rows_of(studies.select_model(table), "model_rank", "model_name")]
-    assert ranking == ["sound", "costly", "erratic", "blind to a label", "inaccurate", "unconverged"]
+    expected = ["sound", "costly", "erratic", "blind to a label", "inaccurate", "unconverged"]
+    assert ranking == expected
