@@ -1,12 +1,13 @@
 """Training vectors kept on the executors in a form that suits many passes of arithmetic."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
@@ -30,15 +31,15 @@ class Blocks:
 
     rows: DataFrame
     tasks: int
+    idf: Broadcast
 
-    def total(
-        self, summarize: Callable[[Iterable[kernels.Block]], np.ndarray], shape: tuple[int, ...]
-    ) -> np.ndarray:
+    def total(self, summarize: kernels.Summary, shape: tuple[int, ...]) -> np.ndarray:
         """One pass: each task gives `summarize` its blocks, and the resulting arrays are added."""
-        size = math.prod(shape)
-        fan_in = max(2, _MAX_FETCHED_BYTES // (size * np.dtype(float).itemsize))
-        per_task = partial(kernels.summarize_blocks, summarize=summarize)
-        sums, parts = self.rows.mapInArrow(per_task, _BYTES), self.tasks
+        size, idf, parts = math.prod(shape), self.idf, self.tasks
+        sums = self.rows.mapInArrow(
+            lambda batches: kernels.summarize_blocks(batches, summarize, idf.value), _BYTES
+        )
+        fan_in = max(2, _MAX_FETCHED_BYTES // (size * np.dtype(np.float32).itemsize))
         while parts > fan_in:
             parts = math.ceil(parts / fan_in)
             merge = partial(kernels.merge_sums, size=size)
@@ -49,7 +50,11 @@ class Blocks:
 @contextmanager
 def training_blocks(data: Dataset) -> Iterator[Blocks]:
     """Cache the training side of `data` inside a `with` statement. Lost parts are built again."""
+    fitted = data.vectorizer.share(data.spark)
+    packed = data.train_tokens.mapInArrow(
+        lambda batches: kernels.pack_blocks(batches, *fitted.value), _BYTES
+    )
     worthwhile = min(parallelism(data.spark), data.n_train // _MIN_ROWS_PER_TASK)
     tasks = max(worthwhile, data.n_train // _MAX_ROWS_PER_TASK + 1)
-    with cached(data.train.mapInArrow(kernels.pack_blocks, _BYTES).coalesce(tasks)) as rows:
-        yield Blocks(rows, tasks)
+    with cached(packed.coalesce(tasks)) as rows:
+        yield Blocks(rows, tasks, data.spark.sparkContext.broadcast(data.vectorizer.idf))

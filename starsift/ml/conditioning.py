@@ -34,7 +34,7 @@ class Scatter:
     def measure(cls, blocks: Blocks, width: int) -> "Scatter":
         """One pass over blocks whose vectors have `width` terms, the most frequent ones first."""
         size, leading = width + 1, min(width, _CORRELATED_TERMS)
-        moments = partial(kernels.column_moments, size=size, leading=leading)
+        moments = partial(kernels.column_moments, leading=leading)
         totals = blocks.total(moments, (2 * size + leading * leading,))
         sums, squares, products = np.split(totals, [size, 2 * size])
         means = np.append(sums[:-1] / max(1, sums[-1]), 0.0)

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.labels import label_index
+from starsift.functions.text import tokens
 from starsift.ml.features import MAX_TERMS, Vectorizer
 from starsift.operators.keys import collect_at_most
 from starsift.sources.tables import spread
@@ -14,21 +15,22 @@ from starsift.sources.tables import spread
 _MAX_LABELS = 100
 
 
+def _side(texts: DataFrame, split: str) -> DataFrame:
+    return spread(texts.where(F.col("split") == split))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Both sides of a split as TF-IDF vectors, with a vocabulary fitted on the training side only.
 
-    `train` has `label`, the position of the row's label in `labels`, and `features`. `test` has
-    `sentiment_label` and `features`. Both are computed from `texts` when they are read.
-    `label_rows` counts the training rows of each label.
+    `texts` has each review's `text`, `sentiment_label` and `split`; the vectors are computed from
+    it when they are read. `label_rows` counts the training rows of each label.
     """
 
     texts: DataFrame
     vectorizer: Vectorizer
     label_rows: dict[str, int]
     n_test: int
-    train: DataFrame
-    test: DataFrame
 
     @classmethod
     def prepare(cls, reviews: DataFrame, text_col: str, max_terms: int = MAX_TERMS) -> "Dataset":
@@ -36,32 +38,41 @@ class Dataset:
 
         `reviews` is scanned several times, so it should come straight from a stored table.
         """
-        label = F.col("sentiment_label")
-        is_training = F.col("split") == "train"
-        sizes = reviews.groupBy(label).agg(F.count_if(is_training), F.count_if(~is_training))
-        counts = collect_at_most(sizes, _MAX_LABELS, "labels")
+        texts = reviews.select(F.col(text_col).alias("text"), "sentiment_label", "split")
+        sizes = [F.count_if(F.col("split") == side) for side in ("train", "test")]
+        per_label = texts.groupBy("sentiment_label").agg(*sizes)
+        counts = collect_at_most(per_label, _MAX_LABELS, "labels")
         if any(name is None for name, _, _ in counts):
             raise ValueError("Every review needs a sentiment_label")
         label_rows = {name: n_train for name, n_train, _ in sorted(counts) if n_train}
 
-        texts = reviews.select(text_col, label, "split")
-        shared_out = spread(texts)
-        training = shared_out.where(is_training)
-        vectorizer = Vectorizer.fit(training, text_col, max_terms, sum(label_rows.values()))
-        vectors = vectorizer.transform(shared_out, text_col)
-        indexed = vectors.withColumn("label", label_index(label, list(label_rows)))
-        return cls(
-            texts,
-            vectorizer,
-            label_rows,
-            n_test=sum(n_test for _, _, n_test in counts),
-            train=indexed.where(is_training).select("label", "features"),
-            test=vectors.where(~is_training).select(label, "features"),
-        )
+        fitted = Vectorizer.fit(_side(texts, "train"), "text", max_terms, sum(label_rows.values()))
+        return cls(texts, fitted, label_rows, n_test=sum(n_test for _, _, n_test in counts))
+
+    @cached_property
+    def train(self) -> DataFrame:
+        """The training side: `label`, the position of a row's label in `labels`, and `features`."""
+        vectors = self.vectorizer.transform(_side(self.texts, "train"), "text")
+        return vectors.select(self._label, "features")
+
+    @property
+    def train_tokens(self) -> DataFrame:
+        """The training side before it is weighed: `label` and `tokens`."""
+        return _side(self.texts, "train").select(self._label, tokens(F.col("text")).alias("tokens"))
+
+    @cached_property
+    def test(self) -> DataFrame:
+        """The test side: `sentiment_label` and `features`."""
+        vectors = self.vectorizer.transform(_side(self.texts, "test"), "text")
+        return vectors.select("sentiment_label", "features")
+
+    @property
+    def _label(self) -> Column:
+        return label_index(F.col("sentiment_label"), self.labels).alias("label")
 
     @property
     def spark(self) -> SparkSession:
-        return self.train.sparkSession
+        return self.texts.sparkSession
 
     @property
     def labels(self) -> list[str]:

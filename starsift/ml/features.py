@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +79,17 @@ class Vectorizer:
         idf = np.log((1 + review_count) / (1 + top["doc_count"].to_numpy())) + 1
         return cls(top.add_column(1, "term_rank", [ranks]).append_column("idf", [idf]))
 
+    @property
+    def idf(self) -> np.ndarray:
+        return self.vocabulary["idf"].to_numpy()
+
+    def share(self, spark: SparkSession) -> Broadcast:
+        """The terms and their idf, copied to the executors."""
+        return spark.sparkContext.broadcast((self.vocabulary["term"].combine_chunks(), self.idf))
+
     def transform(self, reviews: DataFrame, text_col: str, out_col: str = "features") -> DataFrame:
         """Add each text's unit-length TF-IDF vector. It needs no shuffle and works on streams."""
-        fitted = reviews.sparkSession.sparkContext.broadcast(
-            (self.vocabulary["term"].combine_chunks(), self.vocabulary["idf"].to_numpy())
-        )
+        fitted = self.share(reviews.sparkSession)
 
         @F.arrow_udf(VectorUDT())
         def tfidf(tokens: pa.Array) -> pa.Array:

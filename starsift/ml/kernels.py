@@ -14,10 +14,14 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Some rows of a sparse matrix: their numbers, and their columns and values padded to one length.
-Band = tuple[np.ndarray, np.ndarray, np.ndarray]
-# Training reviews: their labels, and their vectors laid out once by review and once by term.
-Block = tuple[np.ndarray, list[Band], list[Band]]
+# Some rows of a matrix of counts: their numbers, and below each number one column index per
+# occurrence, padded to a common depth with the index after the last column.
+Band = tuple[np.ndarray, np.ndarray]
+# Training reviews: their labels, the factors that bring their vectors to unit length, and their
+# term counts, laid out once by review and once by term. A weight is factor x count x idf.
+Block = tuple[np.ndarray, np.ndarray, list[Band], list[Band]]
+# Sums over blocks, given the idf of their terms.
+Summary = Callable[[Iterable[Block], np.ndarray], np.ndarray]
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 # A loss, the label that is told from all others, and the weight of that label's rows.
 Problem = tuple[Loss, int, float]
@@ -45,14 +49,23 @@ def _known_terms(tokens: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray
     return np.concatenate([rows, rows[1:]])[is_known], found[is_known]
 
 
+def _weigh(rows: np.ndarray, columns: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Occurrences as the row, column and count x idf of each distinct entry, in row order."""
+    cells, counts = np.unique(rows.astype(np.int64) * len(idf) + columns, return_counts=True)
+    rows, columns = np.divmod(cells, len(idf))
+    return rows, columns, counts * idf[columns]
+
+
+def _unit_factors(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    lengths = np.sqrt(np.bincount(rows, weights * weights, count))
+    return 1 / np.where(lengths > 0, lengths, 1)
+
+
 def tfidf_vectors(tokens: pa.ListArray, vocabulary: pa.Array, idf: np.ndarray) -> pa.StructArray:
     """Lists of tokens as unit-length sparse MLlib vectors. Unknown terms are ignored."""
     count, width = len(tokens), len(vocabulary)
-    rows, columns = _known_terms(tokens, vocabulary)
-    cells, occurrences = np.unique(rows * width + columns, return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    weights = occurrences * idf[columns]
-    weights /= np.sqrt(np.bincount(rows, weights * weights))[rows]
+    rows, columns, weights = _weigh(*_known_terms(tokens, vocabulary), idf)
+    weights *= _unit_factors(rows, weights, count)[rows]
 
     offsets = np.searchsorted(rows, np.arange(count + 1)).astype(np.int32)
     fields = {
@@ -79,38 +92,48 @@ def _narrowed(indices: np.ndarray) -> np.ndarray:
     return indices.astype(np.min_scalar_type(indices.max(initial=0)))
 
 
-def _bands(rows: np.ndarray, columns: np.ndarray, values: np.ndarray) -> Iterator[Band]:
-    """Entries in row order as bands. Rows of like length go together, to save padding."""
+def _bands(rows: np.ndarray, columns: np.ndarray, width: int) -> Iterator[Band]:
+    """Occurrences as bands. Rows of like length go together, to save padding."""
+    in_row_order = _narrowed(np.append(columns[np.argsort(_narrowed(rows), kind="stable")], width))
     lengths = np.bincount(rows)
     starts = np.cumsum(lengths) - lengths
     waiting = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
     while len(waiting):
-        places = np.arange(lengths[waiting[0]])
-        members, waiting = np.split(waiting, [max(1, _BAND_ENTRIES // len(places))])
-        is_filled = places < lengths[members, None]
-        entries = (starts[members, None] + places) * is_filled
-        yield _narrowed(members), columns[entries], values[entries] * is_filled
+        depths = np.arange(lengths[waiting[0]])[:, None]
+        members, waiting = np.split(waiting, [max(1, _BAND_ENTRIES // len(depths))])
+        entries = np.where(depths < lengths[members], starts[members] + depths, -1)
+        yield _narrowed(members), in_row_order[entries]
+
+
+def _occurrences(bands: list[Band], width: int) -> np.ndarray:
+    """The rows and the columns from which `bands` were made."""
+    cells = [np.stack(np.broadcast_arrays(*band))[:, band[1] < width] for band in bands]
+    return np.concatenate([np.empty((2, 0), int), *cells], axis=1)
 
 
 def _multiply(bands: list[Band], dense: np.ndarray, height: int) -> np.ndarray:
-    """A sparse matrix times a dense one. Each entry is looked up once for all dense columns."""
-    product = np.zeros((height, dense.shape[1]), dense.dtype)
-    for rows, columns, values in bands:
-        product[rows] = (values[:, None] @ dense.take(columns, axis=0))[:, 0]
+    """A matrix of counts times a dense one. Each occurrence is looked up once for all columns."""
+    padded = np.concatenate([dense, np.zeros((1, dense.shape[1]))], dtype=np.float32)
+    product = np.zeros((height, dense.shape[1]), np.float32)
+    for rows, columns in bands:
+        picked = padded.take(columns, axis=0).reshape(len(columns), -1)
+        product[rows] = (np.ones(len(columns), np.float32) @ picked).reshape(len(rows), -1)
     return product
 
 
-def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of (label, features) as rows that each hold a `Block` as bytes."""
+def pack_blocks(
+    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, idf: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Batches of (label, tokens) as rows that each hold a `Block` as bytes."""
     tables = (pa.table(batch) for batch in batches)
     for batch in (part for table in tables for part in table.to_batches(_BLOCK_ROWS)):
-        rows, columns, values = _sparse_rows(batch["features"])
-        rows, columns, values = _narrowed(rows), _narrowed(columns), values.astype(np.float32)
-        by_term = np.argsort(columns, kind="stable")
+        reviews, terms = _known_terms(batch["tokens"], vocabulary)
+        rows, _, weights = _weigh(reviews, terms, idf)
         block = (
-            batch["label"].to_numpy(),
-            list(_bands(rows, columns, values)),
-            list(_bands(columns[by_term], rows[by_term], values[by_term])),
+            _narrowed(batch["label"].to_numpy()),
+            _unit_factors(rows, weights, len(batch)),
+            list(_bands(reviews, terms, len(vocabulary))),
+            list(_bands(terms, reviews, len(batch))),
         )
         yield pa.record_batch({"bytes": [pickle.dumps(block)]})
 
@@ -124,10 +147,10 @@ def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
 
 
 def summarize_blocks(
-    batches: Iterator[pa.RecordBatch], summarize: Callable[[Iterable[Block]], np.ndarray]
+    batches: Iterator[pa.RecordBatch], summarize: Summary, idf: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """One row with the sums that `summarize` takes over a task's packed blocks."""
-    yield _as_row(summarize(map(pickle.loads, _cells(batches))))
+    yield _as_row(summarize(map(pickle.loads, _cells(batches)), idf))
 
 
 def add_sums(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
@@ -143,20 +166,20 @@ def merge_sums(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     yield _as_row(add_sums(batches, size))
 
 
-def column_moments(blocks: Iterable[Block], size: int, leading: int) -> np.ndarray:
+def column_moments(blocks: Iterable[Block], idf: np.ndarray, leading: int) -> np.ndarray:
     """The columns' sums, their sums of squares, and the products of the `leading` ones, in a row.
 
-    The last of the `size` columns is all ones.
+    A column of ones, for the intercept, comes after those of the terms.
     """
-    moments, products = np.zeros((2, size)), np.zeros((leading, leading))
-    for labels, _, by_term in blocks:
+    moments, products = np.zeros((2, len(idf) + 1)), np.zeros((leading, leading))
+    for labels, factors, by_review, _ in blocks:
+        rows, columns, weights = _weigh(*_occurrences(by_review, len(idf)), idf)
+        weights *= factors[rows]
+        moments[:, :-1] += [np.bincount(columns, weights**power, len(idf)) for power in (1, 2)]
         moments[:, -1] += len(labels)
-        dense = np.zeros((leading, len(labels)), np.float32)
-        for terms, reviews, values in by_term:
-            moments[:, terms] += np.sum([values, values * values], axis=2, dtype=float)
-            kept = np.nonzero((terms[:, None] < leading) & (values != 0))
-            dense[terms[kept[0]], reviews[kept]] = values[kept]
-        products += dense @ dense.T
+        dense, is_leading = np.zeros((len(labels), leading), np.float32), columns < leading
+        dense[rows[is_leading], columns[is_leading]] = weights[is_leading]
+        products += dense.T @ dense
     return np.concatenate([moments, products], axis=None)
 
 
@@ -173,22 +196,25 @@ def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gradients_and_losses(
-    blocks: Iterable[Block], problems: Sequence[Problem], points: np.ndarray
+    blocks: Iterable[Block], idf: np.ndarray, problems: Sequence[Problem], points: np.ndarray
 ) -> np.ndarray:
     """One column per problem: the gradient of its summed loss at its point, then that loss.
 
     `points` has one column per problem too, with a coefficient per term and then the intercept.
     """
-    gradients, losses = np.zeros(points.shape), np.zeros(len(problems))
-    for labels, by_review, by_term in blocks:
-        scores = _multiply(by_review, points, len(labels))
-        pulls = np.empty_like(scores)
+    per_occurrence = (idf[:, None] * points[:-1]).astype(np.float32)
+    term_pulls = np.zeros(per_occurrence.shape)
+    intercept_pulls, losses = np.zeros((2, len(problems)))
+    for labels, factors, by_review, by_term in blocks:
+        sums = _multiply(by_review, per_occurrence, len(labels))
+        pulls = np.empty_like(sums)
         for at, (loss, label, weight) in enumerate(problems):
             is_own = labels == label
             signs, weights = 2.0 * is_own - 1, 1 + (weight - 1) * is_own
-            row_losses, slopes = loss(signs * (scores[:, at] + points[-1, at]))
-            pulls[:, at] = pull = weights * signs * slopes
+            row_losses, slopes = loss(signs * (factors * sums[:, at] + points[-1, at]))
+            pull = weights * signs * slopes
+            pulls[:, at] = factors * pull
+            intercept_pulls[at] += pull.sum()
             losses[at] += (weights * row_losses).sum()
-            gradients[-1, at] += pull.sum()
-        gradients += _multiply(by_term, pulls, len(points))
-    return np.vstack([gradients, losses])
+        term_pulls += _multiply(by_term, pulls, len(idf))
+    return np.vstack([idf[:, None] * term_pulls, intercept_pulls, losses])

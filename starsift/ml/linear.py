@@ -119,7 +119,7 @@ def _take_pass(blocks: Blocks, fits: list[_LabelFit]) -> None:
     shared = blocks.rows.sparkSession.sparkContext.broadcast(points)
     try:
         totals = blocks.total(
-            lambda part: gradients_and_losses(part, problems, shared.value),
+            lambda part, idf: gradients_and_losses(part, idf, problems, shared.value),
             (len(points) + 1, len(problems)),
         )
     finally:

@@ -3,7 +3,7 @@ from contextlib import nullcontext
 import numpy as np
 import pytest
 
-from starsift.ml import blocks, conditioning, lbfgs
+from starsift.ml import blocks, conditioning, kernels, lbfgs
 from starsift.ml.linear import LinearSvm, LogisticRegression, fit_together
 from tests import dense
 from tests.support import rows_of
@@ -116,6 +116,8 @@ def test_a_fit_is_the_same_alone_on_many_tasks_and_with_its_cache_lost(
     dataset, models, monkeypatch, configure
 ):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    monkeypatch.setattr(kernels, "_BLOCK_ROWS", 4)
+    monkeypatch.setattr(kernels, "_BAND_ENTRIES", 16)
     monkeypatch.setattr(blocks, "_MIN_ROWS_PER_TASK", 10)
     monkeypatch.setattr(blocks, "_MAX_FETCHED_BYTES", 1)
     monkeypatch.setattr(blocks, "cached", nullcontext)
