@@ -5,10 +5,14 @@ ones, which overlap in stock phrases, were uncorrelated. That changes the path t
 not the minimum.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starsift.ml import kernels, lbfgs
 from starsift.ml.blocks import Blocks
@@ -44,20 +48,39 @@ class Scatter:
             products.reshape(leading, leading) - np.outer(sums[:leading], means[:leading]),
         )
 
-    def preconditioner(self, curvature: float) -> lbfgs.Preconditioner:
-        """For an objective in which each row's loss has about this second derivative."""
-        leading = len(self.products)
+    def preconditioners(
+        self, spark: SparkSession, curvatures: Iterable[float]
+    ) -> dict[float, lbfgs.Preconditioner]:
+        """One for each given second derivative of a row's loss."""
+        distinct = sorted(set(curvatures))
+        return {
+            curvature: partial(self._step, 1 + curvature * self._diagonal, inverse)
+            for curvature, inverse in zip(distinct, self._corner_inverses(spark, distinct))
+        }
+
+    @property
+    def _diagonal(self) -> np.ndarray:
         # The added 1 keeps rare terms from being told apart by noise.
-        diagonal = 1 + curvature * (1 + self.squares)
-        corner = _CORRELATION_KEPT * curvature * self.products
-        np.fill_diagonal(corner, diagonal[:leading])
-        inverse = np.linalg.inv(corner).astype(np.float32)
-
-        def precondition(gradient: np.ndarray) -> np.ndarray:
-            centred = gradient - gradient[-1] * self.means
-            step = centred / diagonal
-            step[:leading] = np.einsum("ij,j", inverse, centred[:leading].astype(np.float32))
-            step[-1] -= lbfgs.dot(self.means, step)
-            return step
-
-        return precondition
+        return 1 + self.squares
+
+    def _corner_inverses(self, spark: SparkSession, curvatures: list[float]) -> list[np.ndarray]:
+        """Each is found in a task, where BLAS cannot start threads that fight for busy cores."""
+        corner = _CORRELATION_KEPT * self.products
+        np.fill_diagonal(corner, self._diagonal[: len(corner)])
+
+        @F.arrow_udf("binary")
+        def inverse(numbers: pa.Array) -> pa.Array:
+            hessians = (np.eye(len(corner)) + curvatures[n] * corner for n in numbers.to_pylist())
+            return pa.array([np.linalg.inv(h).astype(np.float32).tobytes() for h in hessians])
+
+        inverses = spark.range(len(curvatures), numPartitions=len(curvatures)).select(inverse("id"))
+        cells = inverses.toArrow()[0].to_pylist()
+        return [np.frombuffer(cell, np.float32).reshape(corner.shape) for cell in cells]
+
+    def _step(self, diagonal: np.ndarray, inverse: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        leading = len(inverse)
+        centred = gradient - gradient[-1] * self.means
+        step = centred / diagonal
+        step[:leading] = np.einsum("ij,j", inverse, centred[:leading].astype(np.float32))
+        step[-1] -= lbfgs.dot(self.means, step)
+        return step

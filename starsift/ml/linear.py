@@ -42,6 +42,11 @@ class LinearClassifier:
         if not (self.C > 0 and self.max_iterations > 0 and self.tolerance > 0):
             raise ValueError(f"C, max_iterations and tolerance must be positive in {self}")
 
+    @property
+    def curvature(self) -> float:
+        """About how sharply one row bends the objective."""
+        return self.C * self.typical_curvature
+
     def fit(self, data: Dataset) -> LinearModel:
         """Fit one line of coefficients per training label."""
         return dict(fit_together({"only": self}, data))["only"]
@@ -94,10 +99,11 @@ def fit_together(
         return
     with training_blocks(data) as blocks:
         scatter = Scatter.measure(blocks, len(data.vectorizer))
-        pending = {}
-        for name, classifier in classifiers.items():
-            steer = scatter.preconditioner(classifier.C * classifier.typical_curvature)
-            pending[name] = [_LabelFit(classifier, data, label, steer) for label in data.labels]
+        steering = scatter.preconditioners(data.spark, (c.curvature for c in classifiers.values()))
+        pending = {
+            name: [_LabelFit(c, data, label, steering[c.curvature]) for label in data.labels]
+            for name, c in classifiers.items()
+        }
         passes = 1
         while pending:
             _take_pass(blocks, [f for fits in pending.values() for f in fits if not f.solution])
