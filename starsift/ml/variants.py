@@ -6,6 +6,7 @@ from functools import cache
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator
+from pyspark.ml.param import Params
 
 from starsift.ml.dataset import Dataset
 from starsift.ml.linear import LinearClassifier, LinearSvm, LogisticRegression, fit_together
@@ -27,6 +28,19 @@ class Variant:
     classifier: Classifier | Estimator
     params: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def recipe(self) -> str:
+        """A text that is equal for variants with equal settings, in whichever process."""
+        return f"{_settings(self.classifier)} {sorted(self.params.items())}"
+
+
+def _settings(value: Any) -> str:
+    # An MLlib estimator prints as a random id, which would never match that of an earlier run.
+    if not isinstance(value, Params):
+        return repr(value)
+    chosen = (f"{key.name}={_settings(item)}" for key, item in value.extractParamMap().items())
+    return f"{type(value).__name__}({', '.join(sorted(chosen))})"
+
 
 # The standard sweep: each variant's name and the value of its one parameter.
 _LOGISTIC_C = {"LR_C1": 1.0, "LR_C5": 5.0, "LR_C10": 10.0}

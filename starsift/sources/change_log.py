@@ -16,7 +16,7 @@ _COMMIT = StructField("commit", LongType())
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """Numbered Parquet folders of changed rows, read as the newest row of each key.
+    """Consecutively numbered Parquet folders of changed rows, read as the newest row of each key.
 
     A commit writes only its own rows, whatever the size of the table. It counts once its write
     has finished, and repeating it replaces it, so a stop neither loses nor doubles a row. Every
@@ -89,10 +89,15 @@ class ChangeLog:
         return commit % self.snapshot_every == 0
 
     def _live_commits(self, before: int | None = None) -> list[int]:
-        """The finished commits, newest first, back to the last snapshot."""
-        stored = (int(name.partition("=")[2]) for name in files.list_names(self.spark, self.path))
+        """The finished commits, newest first, back to the last snapshot.
+
+        A stream says where it is, so its batches never list the ever longer history.
+        """
+        if before is None:
+            names = files.list_names(self.spark, self.path)
+            before = max((int(name.partition("=")[2]) + 1 for name in names), default=0)
         live = []
-        for commit in sorted((c for c in stored if before is None or c < before), reverse=True):
+        for commit in reversed(range(before)):
             if layers.is_finished(self.spark, self._folder(commit)):
                 live.append(commit)
                 if self._is_snapshot(commit):

@@ -65,8 +65,9 @@ class Target:
 
     def append(self, stream: DataFrame) -> StreamingQuery:
         """Append the stream's rows, each exactly once, to a layer that `read_layer` can read."""
+        query = self._start(stream, stream.writeStream.format("parquet").option("path", self.path))
         save_schema(stream, files.join(self.path, SCHEMA_FILE))
-        return self._start(stream, stream.writeStream.format("parquet").option("path", self.path))
+        return query
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Keep a `ChangeLog` current with the rows of a streaming aggregate as they change."""
@@ -82,6 +83,9 @@ class Target:
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = stream.sparkSession
+        # A new checkpoint numbers its batches from 0, which would skip or replace stored ones.
+        if not files.list_names(spark, self.checkpoint) and files.list_names(spark, self.path):
+            raise ValueError(f"{self.path} holds rows that {self.checkpoint} knows nothing of")
         settings = dict(_STATE_SETTINGS)
         if spark.sparkContext.master.startswith("local"):
             # Streams cannot coalesce partitions, and Spark's default of 200 swamps one machine.

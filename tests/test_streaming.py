@@ -120,6 +120,15 @@ def test_a_late_prediction_rescores_its_own_week(spark, rig):
     ]
 
 
+@pytest.mark.parametrize("job", [curation.start_gold_append, monitors.start_quality_monitor])
+def test_a_new_checkpoint_is_refused_on_an_old_output(rig, tmp_path, job):
+    stream = rig(job)
+    stream.land(delivery(1))
+    stream.target = Target(stream.target.path, str(tmp_path / "another"))
+    with pytest.raises(ValueError, match="knows nothing"):
+        stream.start()
+
+
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, rig):
     settings = spark.conf.getAll
     monitor = rig(monitors.start_quality_monitor)
