@@ -54,14 +54,13 @@ def profile(bronze: DataFrame) -> DataFrame:
         for name in absent_columns(bronze, ["review_id", "product_id", "review_date"])
     }
     keyed = bronze.withColumns(stand_ins)
-    sizes = bronze.agg(
-        F.count("*").alias("row_count"), _nulls_by_column(bronze).alias("null_counts")
-    )
+    nulls = _nulls_by_column(bronze).alias("null_counts")
+    sizes = keyed.agg(F.count("*").alias("row_count"), nulls, *_date_range())
 
     def if_present(column: str, figure: str) -> Column:
         return F.when(F.lit(column not in stand_ins), F.col(figure)).alias(figure)
 
-    return _side_by_side(stack(sizes, keyed.agg(*_date_range()), _key_counts(keyed))).select(
+    return _side_by_side(stack(sizes, _key_counts(keyed))).select(
         "row_count",
         F.lit(len(bronze.columns)).alias("column_count"),
         F.lit(len(absent_columns(bronze))).alias("missing_columns"),

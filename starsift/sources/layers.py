@@ -111,10 +111,16 @@ def _distinct_values(rows: DataFrame, column: str) -> list[str]:
 def _changed_partitions(
     stored: DataFrame, changed_keys: DataFrame, new_rows: DataFrame, partition_by: str
 ) -> list[str]:
-    outgoing = stored.join(changed_keys, changed_keys.columns, "left_semi")
+    """The partitions that gain or lose a row. Rows are compared by digest, so none is shuffled."""
+    keys, columns = changed_keys.columns, stored.columns
+    # The hash passes over nulls, so it is also told where they are.
+    content = F.xxhash64(*columns, *map(F.isnull, columns)).alias("digest")
+    held, incoming = (rows.select(*keys, partition_by, content) for rows in (stored, new_rows))
+
+    outgoing = held.join(changed_keys, keys, "left_semi")
     # The whole layer is searched by key alone; full rows are read only where a key was found.
     outgoing = outgoing.where(F.col(partition_by).isin(_distinct_values(outgoing, partition_by)))
-    copies = outgoing.unionByName(new_rows).groupBy(stored.columns).count()
+    copies = outgoing.union(incoming).groupBy(held.columns).count()
     return _distinct_values(copies.where(F.col("count") == 1), partition_by)
 
 

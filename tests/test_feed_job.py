@@ -73,6 +73,14 @@ def test_merging_the_same_feed_again_rewrites_nothing(spark, silver_path):
     assert rows_of(spark.read.parquet(silver_path), "review_id", "source_file") == MERGED
 
 
+def test_a_correction_that_only_moves_a_null_is_a_change(spark, silver_path):
+    for helpful, total in [(None, 3), (3, None)]:
+        feed = feed_frame(spark, [delivery(1, "new", helpful_votes=helpful, total_votes=total)])
+        assert upsert_silver(feed, silver_path) == ["2025-01"]
+    corrected = layers.read_layer(spark, silver_path).where("review_id = 'new'")
+    assert rows_of(corrected, "helpful_votes", "total_votes") == [(3, None)]
+
+
 @pytest.mark.parametrize("journal_written", [False, True])
 def test_a_stopped_merge_loses_nothing_and_a_rerun_completes_it(
     spark, silver_path, monkeypatch, journal_written
