@@ -1,7 +1,6 @@
 """Streams that carry arriving reviews into the bronze, silver and gold layers, or score them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.ml.models import load_model

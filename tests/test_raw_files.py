@@ -36,6 +36,20 @@ def test_lineage_names_the_file_as_it_is_spelled(spark, tmp_path):
     assert rows_of(bronze, "source_file") == [("q1 + q2.tsv",)]
 
 
+def test_shelved_files_stay_whole_and_keep_their_names(spark, tmp_path):
+    texts = [HEADER, line("A"), line("B")]
+    archive = [(9 * f + n, f"{f}.tsv", n, text) for f in range(9) for n, text in enumerate(texts)]
+    lines = frame(spark, "line_id long, file_name string, line_no long, line_text string", archive)
+
+    raw_files.restore_files(lines, str(tmp_path / "raw"), lines_per_piece=2, shelves=2)
+
+    assert len(list(tmp_path.glob("raw/shelf=*"))) == 2
+    assert len(list(tmp_path.glob("raw/shelf=*/file_name=*"))) == 9
+    loaded = raw_files.read_raw(spark, str(tmp_path / "raw"))
+    named = loaded.select(raw_files.own_file_name(), "review_id")
+    assert rows_of(named) == [(f"{f}.tsv", review) for f in range(9) for review in "AB"]
+
+
 def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path):
     texts = [""] * 12 + [HEADER] + [line(f"R{n}") if n % 7 else " " for n in range(60)]
     archive = [(n, "big.tsv", n, text) for n, text in enumerate(texts, 1)]
