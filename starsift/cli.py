@@ -121,7 +121,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     target = Target(args.output, args.checkpoint, args.interval)
     limit = {"maxBytesPerTrigger": str(args.batch_bytes)}
     if args.job == "bronze":
-        running = curation.start_bronze_load(stream_raw(spark, args.inbox, **limit), target)
+        raw = stream_raw(spark, args.inbox, quoted=not args.no_quotes, **limit)
+        running = curation.start_bronze_load(raw, target)
     elif args.job == "model-metrics":
         served = read_inbox(spark, args.inbox, PREDICTION_LOG_SCHEMA, **limit)
         running = monitors.start_model_metrics(served, target, spark.read.parquet(args.truth))
@@ -200,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--checkpoint", required=True)
     command.add_argument("--interval", help="such as '1 minute' (default: catch up, then stop)")
     command.add_argument("--batch-bytes", type=int, default=2**36, help="input size of one batch")
+    command.add_argument("--no-quotes", action="store_true", help="as in ingest, for bronze")
     command.add_argument("--model", help="model folder, for the scoring job")
     command.add_argument("--truth", help="labelled reviews, for the model-metrics job")
 

@@ -6,6 +6,7 @@ the training vectors stay cached on the executors as sparse blocks, and one pass
 the gradients of all labels of all classifiers that are still being fitted.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -21,6 +22,10 @@ from starsift.ml.dataset import Dataset
 from starsift.ml.kernels import gradients_and_losses
 from starsift.ml.models import LinearModel
 
+logger = logging.getLogger(__name__)
+
+_PASSES_PER_REPORT = 20
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -108,6 +113,8 @@ def fit_together(
         while pending:
             _take_pass(blocks, [f for fits in pending.values() for f in fits if not f.solution])
             passes += 1
+            if passes % _PASSES_PER_REPORT == 0:
+                logger.info("Pass %d served %s", passes, ", ".join(pending))
             for name, fits in list(pending.items()):
                 if all(fit.solution for fit in fits):
                     yield name, _to_model([fit.solution for fit in pending.pop(name)], data, passes)

@@ -35,10 +35,11 @@ def test_a_stream_takes_in_each_file_once(spark, tmp_path):
     folders = {name: tmp_path / name for name in ("inbox", "output", "checkpoint")}
     folders["inbox"].mkdir()
     for name in ("b", "a"):
-        (folders["inbox"] / f"{name}.tsv").write_text(HEADER + "\n" + line(name))
-        main(["stream", "bronze", *[f"--{option}={path}" for option, path in folders.items()]])
+        (folders["inbox"] / f"{name}.tsv").write_text(HEADER + "\n" + line(name, vine='"open'))
+        main(["stream", "bronze", "--no-quotes", *[f"--{k}={path}" for k, path in folders.items()]])
     bronze = read_layer(spark, str(folders["output"]))
     assert rows_of(bronze, "review_id", "source_file") == [("a", "a.tsv"), ("b", "b.tsv")]
+    assert rows_of(bronze, "vine") == [('"open',)] * 2
 
 
 def test_a_streamed_bronze_layer_is_refined_and_its_rejects_are_kept(spark, tmp_path):
