@@ -3,6 +3,8 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -34,6 +36,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return file_system.getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with the scheme of the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without those that Spark hides. An absent folder has none."""
     file_system, location = _locate(spark, folder)
@@ -53,6 +61,17 @@ def new_folder(spark: SparkSession, parent: str, prefix: str, *, temporary: bool
     return path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a unique name, and remove that folder when the block ends."""
+    path = new_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not yet taken."""
     file_system, origin = _locate(spark, source)
