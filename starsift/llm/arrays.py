@@ -52,6 +52,12 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of `data` as a column, cut at `offsets` that count its elements."""
+    buffers = [None, pa.py_buffer(offsets * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def list_offsets(column: pa.Array) -> np.ndarray:
     """Where each list of a column starts among its flattened values."""
     return offsets_of(pc.list_value_length(column).fill_null(0).to_numpy())

@@ -21,18 +21,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import (
     Batches,
+    binary_column,
     byte_view,
     list_offsets,
     offsets_of,
     owners,
     piece_sums,
     slices,
-    struct_of,
 )
 from starsift.llm.bwt import TERMINATOR, merge, transform
 from starsift.llm.tables import (
@@ -57,8 +57,7 @@ _CUTS = (
     " segment_key binary"
 )
 _SEGMENTS = "anchor long, crowded boolean, segment_key binary, copies long, data binary"
-_RANGES = "segment_key binary, first long, stop long"
-_SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+_RANGES = "segment_key binary, start long, end long"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 256) -> DataFrame:
@@ -75,27 +74,29 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 256)
     """
     if min_bytes < 1:
         raise ValueError(f"A repeat needs at least one byte, not {min_bytes}")
-    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select(
-        document_key().alias("text_key"), F.lit(1).cast("long").alias("copies"), data.alias("data")
+        document_key().alias("text_key"),
+        F.lit(1).cast("long").alias("copies"),
+        _bytes_of("text").alias("data"),
     )
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
     with scratch_tables(docs.sparkSession) as store:
-        covered = _covered_ranges(texts, min_bytes, anchor_sizes, max_group, store)
-        spans = F.collect_set(F.struct("first", "stop")).alias("ranges")
-        by_text = keep(covered.groupBy("text_key").agg(spans))
+        by_text = keep(_repeated_spans(texts, min_bytes, anchor_sizes, max_group, store))
 
-    cut = F.arrow_udf(_cut_out, "spans array<struct<start: long, end: long>>, kept binary")
     joined = pack(docs, text_key=document_key()).join(by_text, "text_key", "left")
-    data = F.coalesce(F.col("row.text").cast("binary"), F.lit(b""))
-    result = joined.withColumn("cut", cut(data, F.sort_array("ranges")))
-    return unpack(result, removed_spans=F.col("cut.spans"), kept_bytes=F.col("cut.kept"))
+    spans = F.coalesce("spans", F.array())
+    kept = F.arrow_udf(_cut_out, "binary")(_bytes_of("row.text"), spans)
+    return unpack(joined, removed_spans=spans, kept_bytes=kept)
 
 
-def _covered_ranges(
+def _bytes_of(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
+
+
+def _repeated_spans(
     texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_group: int, store: Store
 ) -> DataFrame:
-    """Where repeated windows lie in (text_key, copies, data), as (text_key, first, stop)."""
+    """(text_key, spans) for those rows of (text_key, copies, data) that have repeated windows."""
     anchor_size, *longer_anchors = anchor_sizes
     cuts = store(texts.mapInArrow(partial(_cut_segments, window, anchor_size), _CUTS))
     shared_anchors = (
@@ -112,12 +113,30 @@ def _covered_ranges(
     found = groups.select("all").mapInArrow(partial(_merge_groups, window), _RANGES)
     crowded = segments.where("crowded").selectExpr("segment_key AS text_key", "copies", "data")
     if not crowded.isEmpty():
-        finer = _covered_ranges(crowded, window, longer_anchors, max_group, store)
-        found = found.unionByName(finer.withColumnRenamed("text_key", "segment_key"))
+        finer = _repeated_spans(crowded, window, longer_anchors, max_group, store)
+        found = found.unionByName(finer.selectExpr("text_key AS segment_key", "inline(spans)"))
+
+    bases = places.selectExpr("segment_key", "text_key", "start AS base")
+    placed = lookup(bases, store(found), ["segment_key"])
+    return _united(placed.selectExpr("text_key", "base + start AS start", "base + end AS end"))
+
 
-    starts = places.select("segment_key", "text_key", "start")
-    placed = lookup(starts, store(found), ["segment_key"])
-    return placed.selectExpr("text_key", "start + first AS first", "start + stop AS stop")
+def _united(ranges: DataFrame) -> DataFrame:
+    """Join the ranges of each text that overlap or touch into `spans`.
+
+    With starts and ends sorted apart, there is a gap wherever a start exceeds the previous end.
+    """
+    return (
+        ranges.groupBy("text_key")
+        .agg(F.collect_set(F.struct("start", "end")).alias("own"))
+        .selectExpr("text_key", "sort_array(own.start) AS starts", "sort_array(own.end) AS ends")
+        .selectExpr(
+            "text_key",
+            "filter(starts, (x, i) -> coalesce(x > get(ends, i - 1), true)) AS start",
+            "filter(ends, (x, i) -> coalesce(x < get(starts, i + 1), true)) AS end",
+        )
+        .select("text_key", F.arrays_zip("start", "end").alias("spans"))
+    )
 
 
 def _distinct_segments(texts: DataFrame, places: DataFrame, store: Store) -> DataFrame:
@@ -227,26 +246,15 @@ def _repeated_ranges(segments: pa.StructArray, window: int) -> pa.RecordBatch:
     base = offsets[segment[first]]
     keys = segments.field("segment_key").take(segment[first])
     return pa.record_batch(
-        {"segment_key": keys, "first": first - base, "stop": stop - base + window - 1}
+        {"segment_key": keys, "start": first - base, "end": stop - base + window - 1}
     )
 
 
-def _cut_out(texts: pa.Array, sorted_ranges: pa.Array) -> pa.Array:
-    """Join ranges that overlap or touch into spans, and keep the bytes between the spans."""
+def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The bytes of each text that lie between its spans."""
     data, offsets = byte_view(texts)
-    row = owners(list_offsets(sorted_ranges))
-    first, stop = (field.to_numpy() + offsets[row] for field in sorted_ranges.flatten().flatten())
-    reached = np.maximum.accumulate(stop)
-    opens = np.ones(len(row) + 1, bool)
-    opens[1:-1] = (first[1:] > reached[:-1]) | (row[1:] != row[:-1])
-    row, start, end = row[opens[:-1]], first[opens[:-1]], reached[opens[1:]]
-
-    span_offsets = offsets_of(np.bincount(row, minlength=len(texts)))
-    spans = pa.StructArray.from_arrays([start - offsets[row], end - offsets[row]], type=_SPAN)
+    span_offsets = list_offsets(spans)
+    bases = offsets[owners(span_offsets)]
+    start, end = (bases + field.to_numpy() for field in spans.flatten().flatten())
     kept = np.concatenate([data[a:b] for a, b in zip([0, *end], [*start, len(data)])])
-    kept_offsets = offsets - offsets_of(end - start)[span_offsets]
-    buffers = [None, pa.py_buffer(kept_offsets), pa.py_buffer(kept)]
-    return struct_of(
-        spans=pa.ListArray.from_arrays(span_offsets, spans),
-        kept=pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(texts.type),
-    )
+    return binary_column(kept, offsets - offsets_of(end - start)[span_offsets])

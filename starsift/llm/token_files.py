@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starsift.llm.arrays import Batches, offsets_of, readable, slices
+from starsift.llm.arrays import Batches, binary_column, offsets_of, readable, slices
 from starsift.llm.task_files import create, open_mapped, part_name, unused_folder
 from starsift.llm.words import WordEncoder, once_per_worker, read_vocabulary, split_words
 from starsift.sources import files
@@ -193,8 +193,6 @@ def _read_parts(folder: str, manifest: dict, as_bytes: bool, batches: Batches) -
 
 
 def _id_column(ids: np.ndarray, offsets: np.ndarray, as_bytes: bool) -> pa.Array:
-    if not as_bytes:
-        return pa.ListArray.from_arrays(offsets, ids.astype(np.int64))
-    wide = ids.astype("<u4")
-    buffers = [None, pa.py_buffer(offsets * wide.itemsize), pa.py_buffer(wide)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+    if as_bytes:
+        return binary_column(ids.astype("<u4"), offsets)
+    return pa.ListArray.from_arrays(offsets, ids.astype(np.int64))
