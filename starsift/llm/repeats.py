@@ -40,8 +40,8 @@ from starsift.llm.tables import (
     Store,
     document_key,
     keep,
-    lookup,
     pack,
+    salted_join,
     scratch_tables,
     unpack,
 )
@@ -105,7 +105,7 @@ def _repeated_spans(
         .where(F.col("seen") > 1)
         .select("anchor", ((F.col("n") > max_group) & bool(longer_anchors)).alias("crowded"))
     )
-    places = store(lookup(cuts, store(shared_anchors), ["anchor"]))
+    places = store(salted_join(cuts, store(shared_anchors), ["anchor"]))
     segments = store(_distinct_segments(texts, places, store))
 
     member = F.struct("segment_key", "copies", "data")
@@ -117,7 +117,7 @@ def _repeated_spans(
         found = found.unionByName(finer.selectExpr("text_key AS segment_key", "inline(spans)"))
 
     bases = places.selectExpr("segment_key", "text_key", "start AS base")
-    placed = lookup(bases, store(found), ["segment_key"])
+    placed = salted_join(bases, store(found), ["segment_key"])
     return _united(placed.selectExpr("text_key", "base + start AS start", "base + end AS end"))
 
 

@@ -77,15 +77,20 @@ def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, of which one key may hold any share, to a stored table with few rows per key.
-
-    `table` must be narrow. It is broadcast if it has at most `BROADCAST_ROWS` rows. Otherwise the
-    4,096 heaviest keys are salted, which leaves no task with a key of more than a 4,096th of the
-    rows. `how` is `inner` or `left`.
-    """
+    """`salted_join`, unless the stored, narrow `table` has few enough rows to broadcast."""
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which one key may hold any share, to a table with few rows per key.
+
+    The 4,096 heaviest keys are salted, which leaves no task with a key of more than a 4,096th of
+    the rows. Finding them takes a pass over the keys of `rows`. `how` is `inner` or `left`.
+    """
     key_hash = F.xxhash64(*keys)
     wanted = F.ceil(F.col("count") / ROWS_PER_SALT)
     heaviest = (
