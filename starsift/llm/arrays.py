@@ -73,12 +73,14 @@ def readable(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 
-def map_texts(kernel: Callable[[pa.Array], pa.Array], column: str, result_type: str) -> Column:
-    """Apply `kernel` to slices of the whole, `readable` texts in `column`."""
+def map_texts(
+    kernel: Callable[[pa.Array], pa.Array], column: str, result_type: str, limit: int = SLICE_BYTES
+) -> Column:
+    """Apply `kernel` to the whole, `readable` texts in `column`, about `limit` bytes at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([kernel(texts[part]) for part in slices(sizes)])
+        return pa.concat_arrays([kernel(texts[part]) for part in slices(sizes, limit)])
 
     # The mark keeps the optimiser from running the kernel once for a filter and again for a column.
     once = F.arrow_udf(apply, result_type).asNondeterministic()

@@ -30,8 +30,10 @@ from starsift.llm.arrays import (
 )
 from starsift.llm.tables import keep, lookup, pack, unpack
 from starsift.llm.words import (
+    WORD_SLICE_BYTES,
     WordEncoder,
     Words,
+    end_to_end,
     once_per_worker,
     read_vocabulary,
     split_words,
@@ -120,7 +122,8 @@ def measure_quality(
         for name, load in ((rank_file, _load_ranks), (piece_model, _load_pieces))
     )
     layout = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
-    measured = pack(docs, measures=map_texts(partial(_measure, ranks, pieces), "text", layout))
+    kernel = partial(_measure, ranks, pieces)
+    measured = pack(docs, measures=map_texts(kernel, "text", layout, WORD_SLICE_BYTES))
     return unpack(measured, **{name: F.col("measures")[name] for name in _MEASURES})
 
 
@@ -215,13 +218,13 @@ def _load_ranks(vocabulary: bytes) -> WordEncoder:
         "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     encode = encoding.encode_ordinary
-    return WordEncoder(lambda words: [encode(f" {word}") for word in words], capacity=200_000)
+    return WordEncoder(lambda words: end_to_end([encode(f" {word}") for word in words]))
 
 
 def _load_pieces(vocabulary: bytes) -> tuple[WordEncoder, np.ndarray]:
     model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary)
     is_byte = np.array([model.is_byte(piece) for piece in range(model.get_piece_size())])
-    return WordEncoder(partial(model.encode, num_threads=1), capacity=200_000), is_byte
+    return WordEncoder(lambda words: end_to_end(model.encode(words, num_threads=1))), is_byte
 
 
 def _measure(

@@ -24,13 +24,23 @@ from tokenizers import Tokenizer
 
 from starsift.llm.arrays import Batches, binary_column, offsets_of, readable, slices
 from starsift.llm.task_files import create, open_mapped, part_name, unused_folder
-from starsift.llm.words import WordEncoder, once_per_worker, read_vocabulary, split_words
+from starsift.llm.words import (
+    WORD_SLICE_BYTES,
+    Encoded,
+    WordEncoder,
+    end_to_end,
+    once_per_worker,
+    read_vocabulary,
+    split_words,
+)
 from starsift.sources import files
 
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Encoder = Callable[[pa.Array], Encoded]
 
 _MANIFEST = "manifest.json"
 _OFFSET_TYPE = "<u8"
+# A word that is rare in prose, and one token in any vocabulary.
+_SEPARATOR = "`"
 _SPACING_PROBE = " One  two,\tthree\n\nfour 5 "
 
 
@@ -51,7 +61,7 @@ def write_token_files(
     folder = unused_folder(spark, folder)
     vocabulary = read_vocabulary(spark, tokenizer_file)
     tokenizer = _load_tokenizer(vocabulary)
-    whole, *words = _encode(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
+    whole, *words = (_encode(tokenizer, text) for text in [_SPACING_PROBE, *_SPACING_PROBE.split()])
     if by_word and whole != list(itertools.chain(*words)):
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot go word by word")
     if not 0 <= end_id < 2**32:
@@ -95,24 +105,28 @@ def _load_tokenizer(vocabulary: bytes) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _load_encoder(by_word: bool, vocabulary: bytes) -> Encoder:
     # Spark runs a task on every core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = partial(_encode, _load_tokenizer(vocabulary))
-    if by_word:
-        encode_words = WordEncoder(encode)
-        return lambda texts: encode_words(split_words(texts))
+    tokenizer = _load_tokenizer(vocabulary)
+    if not by_word:
+        return lambda texts: end_to_end([_encode(tokenizer, text) for text in texts.tolist()])
+    encode_words = WordEncoder(partial(_encode_words, tokenizer))
+    return lambda texts: encode_words(split_words(texts))
 
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = encode(texts.tolist())
-        ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
-        return ids, offsets_of(list(map(len, encoded)))
 
-    return encode_texts
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Encoded:
+    """Encode words as one text with separators, or one by one if those do not come back clear."""
+    mark = _encode(tokenizer, _SEPARATOR)
+    ids = np.array(_encode(tokenizer, f" {_SEPARATOR} ".join(["", *words, ""])), np.uint32)
+    marks = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+    if len(marks) != len(words) + 1:
+        return end_to_end([_encode(tokenizer, word) for word in words])
+    return np.delete(ids, marks), marks - np.arange(len(marks))
 
 
 def _write_part(
@@ -132,7 +146,7 @@ def _write_part(
         offset_file.write(np.zeros(1, _OFFSET_TYPE))
         for batch in itertools.chain([first], batches):
             doc_ids.write(batch.select(["doc_id"]))
-            for some in slices(pc.binary_length(batch["text"]).to_numpy()):
+            for some in slices(pc.binary_length(batch["text"]).to_numpy(), WORD_SLICE_BYTES):
                 ids, offsets = encoder()(batch["text"][some])
                 token_file.write(np.insert(ids.astype(id_type), offsets[1:], end_id))
                 ends = tokens + np.cumsum(np.diff(offsets) + 1)

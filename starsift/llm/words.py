@@ -1,8 +1,8 @@
 """Words, and tokenizers that are asked about each distinct word only once."""
 
-import array
+import itertools
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple, TypeVar
 
@@ -11,14 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from starsift.llm.arrays import byte_view, list_offsets, offsets_of
+from starsift.llm.arrays import binary_column, byte_view, list_offsets, offsets_of
 from starsift.sources import files
 
 Loaded = TypeVar("Loaded")
+# The token ids of several texts, laid end to end, and where each text's ids start.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-_WORDS_PER_CALL = 2_000
+WORD_SLICE_BYTES = 6 << 20
+_WORDS_PER_CALL = 256
 
 
 class Words(NamedTuple):
@@ -38,31 +41,48 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordEncoder:
-    """Turns words into token ids, remembering those of up to about `capacity` words."""
+    """Turns words into token ids, remembering those of up to about `capacity` bytes of words.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int = 400_000):
+    The memory is a pair of Arrow columns, so a known word never becomes a Python object. Each call
+    scans it once, which pays off for slices of about `WORD_SLICE_BYTES`.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Encoded], capacity: int = 48 << 20):
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, laid end to end, and where each text's ids start."""
-        known = self._known
-        distinct = words.coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(known.get, distinct))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode([distinct[place] for place in places])):
-                packed[place] = known[distinct[place]] = array.array("I", ids).tobytes()
-        if len(known) > self._capacity:
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.binary())
+
+    def __call__(self, words: Words) -> Encoded:
+        distinct = words.coded.dictionary.cast(pa.string())
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entry = np.full(len(distinct), -1)
+        entry[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        unknown = np.flatnonzero(entry < 0)
+        entry[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(distinct.take(unknown))
+
+        data, offsets = byte_view(self._ids.take(entry).take(words.coded.indices))
+        while self._words and self._words.nbytes + self._ids.nbytes > self._capacity:
             # Frequent words turn up early, so the latest entries are the ones to forget.
-            for _ in range(len(known) - self._capacity * 3 // 4):
-                known.popitem()
-        data, offsets = byte_view(pa.array(packed, pa.large_binary()).take(words.coded.indices))
+            kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         ids = data.view(np.uint32)
         return ids, offsets[words.offsets] // ids.itemsize
 
+    def _learn(self, words: pa.Array) -> None:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        learned = (binary_column(*self._encode(listed[at : at + _WORDS_PER_CALL])) for at in starts)
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, words])
+
+
+def end_to_end(encoded: list[list[int]]) -> Encoded:
+    """Lists of token ids as one array, and where each list starts in it."""
+    offsets = offsets_of(list(map(len, encoded)))
+    return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32, offsets[-1]), offsets
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """The vocabulary file `name` in `folder`, by default the one that `TOKENIZER_DIR` names."""

@@ -12,7 +12,7 @@ import tiktoken
 
 from starsift.llm import queries
 from starsift.llm.quality import drop_low_quality, judge_quality, measure_quality
-from starsift.llm.words import WordEncoder, split_words, vocabulary_path
+from starsift.llm.words import WordEncoder, end_to_end, split_words, vocabulary_path
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, words_of
 from tests.support import rows_of, sample_dir
@@ -111,7 +111,7 @@ def test_a_language_that_is_mostly_junk_keeps_its_prose(spark):
 
 
 def test_a_word_encoder_that_forgets_gives_the_same_ids():
-    encode = WordEncoder(lambda words: [list(word.encode()) for word in words], capacity=4)
+    encode = WordEncoder(lambda words: end_to_end([word.encode() for word in words]), capacity=900)
     for seed in range(3):
         texts = [prose(30, seed), "", prose(30, seed + 1)]
         ids, offsets = encode(split_words(pa.array(texts)))

@@ -15,7 +15,7 @@ from tests.llm.corpus import documents
 from tests.support import rows_of, sample_dir
 
 # Made up to catch any difference between encoding a text and encoding its words.
-TRICKY = "ΟΔΟΣ Σ it 's don't ́e é x\x1cy\x85z <|endoftext|>a <|END 12 3"
+TRICKY = "ΟΔΟΣ Σ it 's don't ́e é x\x1cy\x85z <|endoftext|>a <|END 12 ` 3"
 
 
 def encoder(name: str, end_id: int):
