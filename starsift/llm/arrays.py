@@ -80,7 +80,12 @@ def map_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
-        return pa.concat_arrays([kernel(texts[part]) for part in slices(sizes, limit)])
+        results = []
+        for part in slices(sizes, limit):
+            results.append(kernel(texts[part]))
+            # Workers are reused, so what Arrow holds on to would weigh on all later jobs.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The mark keeps the optimiser from running the kernel once for a filter and again for a column.
     once = F.arrow_udf(apply, result_type).asNondeterministic()

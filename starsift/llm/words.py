@@ -20,7 +20,7 @@ Encoded = tuple[np.ndarray, np.ndarray]
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-WORD_SLICE_BYTES = 6 << 20
+WORD_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -41,13 +41,13 @@ def split_words(texts: pa.Array) -> Words:
 
 
 class WordEncoder:
-    """Turns words into token ids, remembering those of up to about `capacity` bytes of words.
+    """Turns words into token ids, and remembers about `capacity` bytes of words and ids.
 
     The memory is a pair of Arrow columns, so a known word never becomes a Python object. Each call
     scans it once, which pays off for slices of about `WORD_SLICE_BYTES`.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Encoded], capacity: int = 48 << 20):
+    def __init__(self, encode: Callable[[list[str]], Encoded], capacity: int = 24 << 20):
         self._encode = encode
         self._capacity = capacity
         self._words = pa.array([], pa.string())
