@@ -56,7 +56,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while True:
         picks = store(edges.groupBy("node").agg(F.min("parent").alias("least")))
         above = picks.selectExpr("node AS parent", "least AS grandparent")
-        seen = store(lookup(lookup(edges.distinct(), picks, ["node"]), above, ["parent"], "left"))
+        seen = store(lookup(lookup(edges, picks, ["node"]), above, ["parent"], "left"))
         if seen.where((parent != least) | F.isnotnull("grandparent")).isEmpty():
             return picks.withColumnRenamed("least", "root")
         moved = seen.select(

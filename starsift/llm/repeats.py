@@ -105,7 +105,7 @@ def _repeated_spans(
         .where(F.col("seen") > 1)
         .select("anchor", ((F.col("n") > max_group) & bool(longer_anchors)).alias("crowded"))
     )
-    places = store(salted_join(cuts, store(shared_anchors), ["anchor"]))
+    places = store(salted_join(cuts, shared_anchors, ["anchor"]))
     segments = store(_distinct_segments(texts, places, store))
 
     member = F.struct("segment_key", "copies", "data")

@@ -88,7 +88,7 @@ def near_duplicate_groups(
         distinct = store(documents.groupBy("fingerprint").agg(F.min(rank).alias("first")))
         links = hamming_links(distinct.select("fingerprint"), max_distance, store)
         roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-        rooted = distinct.join(roots, "fingerprint", "left")
+        rooted = lookup(distinct, roots, ["fingerprint"], "left")
         rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first")))
         groups = keep(lookup(rooted.drop("first"), firsts, ["root"]).drop("root"))
@@ -161,7 +161,7 @@ def hamming_links(
 
     crowded = table.where("tiles > 1").drop("only")
     tile = F.pmod(F.xxhash64(value), F.coalesce("tiles", F.lit(1)))
-    tiles = store(
+    tiles = (
         lookup(entries, crowded, ["segment", "key"], "left")
         .groupBy("segment", "key", tile.alias("tile"))
         .agg(F.collect_list(value).alias("members"))
