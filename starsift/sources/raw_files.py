@@ -1,41 +1,67 @@
 """Tab-separated review files: reading them, and restoring them from an archive of their lines."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType
 
 from starsift.functions.parsing import parse_date, parse_integer
 from starsift.functions.text import is_blank
-from starsift.schemas import RAW_COLUMNS, RAW_SCHEMA
+from starsift.schemas import RAW_SCHEMA
 
 LINES_PER_PIECE = 50_000
-
-# Cells are bound to the declared columns as text and then converted to the declared types,
-# because the CSV reader's own conversion takes '2020' or '2020-05-01 or so' for a date.
-_CELLS = StructType([StructField(name, StringType()) for name in RAW_COLUMNS])
-_PARSERS = {IntegerType(): parse_integer, DateType(): parse_date}
-
-
-def _csv_options(quoted: bool) -> dict[str, str]:
-    return {
-        "sep": "\t",
-        "header": "true",
-        "quote": '"' if quoted else "",
-        "escape": "",
-        "recursiveFileLookup": "true",
-    }
-
-
-def _with_declared_types(cells: DataFrame) -> DataFrame:
-    return cells.withColumns(
-        {
-            field.name: _PARSERS[field.dataType](F.col(field.name))
-            for field in RAW_SCHEMA
-            if field.dataType in _PARSERS
-        }
-    )
+# By default a file stream passes over what was last modified a week before its newest file, and
+# moving a file does not make it any younger.
+WATCH_ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "365000d"}
+
+# A tab and the cell after it. A quote opens a cell only if the next one ends it, or none follows.
+_CELL = r'\t(?:"(?=[^"]*+(?:"\t|"?\z)))?+((?<=")[^"]*+|[^\t]*+)"?'
+_PARSERS = {
+    IntegerType(): parse_integer,
+    DateType(): parse_date,
+    StringType(): lambda cell: F.when(cell != "", cell),
+}
+
+
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each file's first split. Python sees only which split a line is in."""
+
+    @F.arrow_udf("boolean")
+    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            splits = np.append(last, batch.to_numpy())
+            last = splits[-1]
+            yield pa.array(splits[1:] != splits[:-1])
+
+    offset = F.col("_metadata.file_block_start")
+    # The answer depends on the line before, so the optimiser must not move a filter past it.
+    is_first = opens_split.asNondeterministic()(F.xxhash64("_metadata.file_path", offset))
+    is_header = is_first & (offset == 0)
+    return lines.withColumn("is_header", is_header).where(~F.col("is_header"))
+
+
+def _bound_to_schema(lines: DataFrame, quoted: bool) -> DataFrame:
+    """Cut lines into the declared columns.
+
+    Spark's CSV reader would skip lines of control characters, fail on very many cells, treat NUL as
+    a quote, and take '2020' for a date.
+    """
+    line = F.col("value")
+    cells = F.split(line, "\t", len(RAW_SCHEMA) + 1)
+    if quoted:
+        has_quoted_cell = line.startswith('"') | line.contains('\t"')
+        unwrapped = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_CELL), 1)
+        cells = F.when(has_quoted_cell, unwrapped).otherwise(cells)
+    typed = [
+        _PARSERS[field.dataType](F.get("cells", position)).alias(field.name)
+        for position, field in enumerate(RAW_SCHEMA)
+    ]
+    return _without_headers(lines.where(~is_blank(line))).select(cells.alias("cells")).select(typed)
 
 
 def read_raw(spark: SparkSession, folder: str, *, quoted: bool = True) -> DataFrame:
@@ -43,18 +69,18 @@ def read_raw(spark: SparkSession, folder: str, *, quoted: bool = True) -> DataFr
 
     Cells bind by position. An absent, empty or unreadable cell is null and surplus cells are
     dropped. With `quoted`, a cell in double quotes may hold tabs, and a quote that never closes
-    takes the rest of its line. Without it, quotes are ordinary characters.
+    takes the rest of its line. Without it, quotes are ordinary characters. Large files are split
+    among tasks, and nothing is shuffled.
     """
-    reader = spark.read.schema(_CELLS).options(**_csv_options(quoted))
-    return _with_declared_types(reader.csv(folder))
+    return _bound_to_schema(spark.read.text(folder, recursiveFileLookup=True), quoted)
 
 
 def stream_raw(
     spark: SparkSession, folder: str, *, quoted: bool = True, **options: str
 ) -> DataFrame:
-    """`read_raw` as a stream of the files that land in `folder`."""
-    reader = spark.readStream.schema(_CELLS).options(**_csv_options(quoted), **options)
-    return _with_declared_types(reader.csv(folder))
+    """`read_raw` as a stream of the files that land in `folder`, however old they are."""
+    lines = spark.readStream.options(**WATCH_ALL_FILES | options).text(folder)
+    return _bound_to_schema(lines, quoted)
 
 
 def with_lineage(raw: DataFrame, source: Column, loaded_at: datetime | None = None) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 from starsift.sources import files, raw_files
 from starsift.sources.workspace import scratch_folder
-from starsift.streaming.runtime import Target, read_inbox
+from starsift.streaming.runtime import BATCH_BYTES, Target, read_inbox
 
 WAVES = 3
 # Files land a shelf at a time, so the number of moves does not grow with the number of files.
 _SHELVES = 64
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(BATCH_BYTES)}
 
 StreamJob = Callable[[DataFrame, Target], StreamingQuery]
 
@@ -31,7 +32,8 @@ def replay_table(
     wave = F.pmod(F.monotonically_increasing_id(), F.lit(waves))
     rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
     inbox = scratch_folder(spark)
-    _land(spark, waiting, inbox, waves, lambda: job(read_inbox(spark, inbox, schema), target))
+    stream = read_inbox(spark, inbox, schema, **_BATCH_LIMIT)
+    _land(spark, waiting, inbox, waves, lambda: job(stream, target))
 
 
 def replay_files(lines: DataFrame, job: StreamJob, target: Target, waves: int = WAVES) -> None:
@@ -40,7 +42,8 @@ def replay_files(lines: DataFrame, job: StreamJob, target: Target, waves: int =
     waiting = files.join(scratch_folder(spark), "waiting")
     raw_files.restore_files(lines, waiting, shelves=_SHELVES)
     inbox = scratch_folder(spark)
-    _land(spark, waiting, inbox, waves, lambda: job(raw_files.stream_raw(spark, inbox), target))
+    stream = raw_files.stream_raw(spark, inbox, **_BATCH_LIMIT)
+    _land(spark, waiting, inbox, waves, lambda: job(stream, target))
 
 
 def _land(

@@ -13,6 +13,10 @@ from starsift.session import default_settings
 from starsift.sources import files
 from starsift.sources.change_log import ChangeLog
 from starsift.sources.layers import SCHEMA_FILE, save_schema
+from starsift.sources.raw_files import WATCH_ALL_FILES
+
+# The most input that one batch should take, so that a backlog is committed piece by piece.
+BATCH_BYTES = 2**36
 
 # No job may forget an id or a late day, so their state grows. It is kept off the heap, and each
 # batch uploads only its changes.
@@ -32,9 +36,8 @@ _LOCAL_DISK_SETTINGS = {
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream. `options` go to the file source."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(folder)
+    """The Parquet files of any age that land in `folder`. `options` go to the file source."""
+    return spark.readStream.schema(schema).options(**WATCH_ALL_FILES | options).parquet(folder)
 
 
 def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
@@ -70,7 +73,7 @@ class Target:
         return query
 
     def upsert(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Keep a `ChangeLog` current with the rows of a streaming aggregate as they change."""
+        """Keep a `ChangeLog` current with the rows of a stateful stream as they change."""
         table = ChangeLog.create(aggregate.sparkSession, self.path, aggregate.schema, keys)
         writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
         return self._start(aggregate, writer)

@@ -1,10 +1,25 @@
+import os
 import random
 from datetime import date
 
+import pytest
+
+from starsift.operators.profiling import audit_files
 from starsift.schemas import RAW_SCHEMA
 from starsift.sources import raw_files
+from starsift.sources.layers import read_layer
+from starsift.streaming.curation import start_bronze_load
+from starsift.streaming.runtime import Target
 from tests.support import HEADER, frame, line, rows_of
 
+ARCHIVE = "line_id long, file_name string, line_no long, line_text string"
+
+
+def streamed(spark, folder, **options):
+    target = Target(f"{folder}-bronze", f"{folder}-progress")
+    start_bronze_load(raw_files.stream_raw(spark, folder, **options), target).awaitTermination()
+    return read_layer(spark, target.path)
+
 
 def test_cells_bind_by_position_and_fail_one_by_one(spark, tmp_path):
     lines = ["", "any header", line("A", star_rating="five"), "US\tC1\tB", line("C") + "\tmore"]
@@ -39,7 +54,7 @@ def test_lineage_names_the_file_as_it_is_spelled(spark, tmp_path):
 def test_shelved_files_stay_whole_and_keep_their_names(spark, tmp_path):
     texts = [HEADER, line("A"), line("B")]
     archive = [(9 * f + n, f"{f}.tsv", n, text) for f in range(9) for n, text in enumerate(texts)]
-    lines = frame(spark, "line_id long, file_name string, line_no long, line_text string", archive)
+    lines = frame(spark, ARCHIVE, archive)
 
     raw_files.restore_files(lines, str(tmp_path / "raw"), lines_per_piece=2, shelves=2)
 
@@ -54,7 +69,7 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path
     texts = [""] * 12 + [HEADER] + [line(f"R{n}") if n % 7 else " " for n in range(60)]
     archive = [(n, "big.tsv", n, text) for n, text in enumerate(texts, 1)]
     random.Random(1).shuffle(archive)
-    lines = frame(spark, "line_id long, file_name string, line_no long, line_text string", archive)
+    lines = frame(spark, ARCHIVE, archive)
 
     raw_files.restore_files(lines, str(tmp_path / "raw"), lines_per_piece=10)
 
@@ -63,3 +78,56 @@ def test_a_long_file_is_restored_in_pieces_without_losing_a_line(spark, tmp_path
     assert rows_of(raw.select("review_id", raw_files.own_file_name())) == sorted(
         (f"R{n}", "big.tsv") for n in range(60) if n % 7
     )
+
+
+@pytest.mark.parametrize("quoted", [True, False])
+@pytest.mark.parametrize("load", [raw_files.read_raw, streamed])
+def test_every_line_and_character_is_kept(spark, tmp_path, load, quoted):
+    # Deliberately corrupted lines, made up for the test.
+    texts = [HEADER, "\x1a", "\x00", " \t", "\x01\t\x02", "\x00ab\x00\t\x00x", "c\t" * 25_000]
+    lines = frame(spark, ARCHIVE, [(n, "odd.tsv", n, text) for n, text in enumerate(texts)])
+    raw_files.restore_files(lines, str(tmp_path / "raw"))
+
+    loaded = rows_of(load(spark, str(tmp_path / "raw"), quoted=quoted), *RAW_SCHEMA.names[:2])
+    assert len(loaded) == audit_files(lines).first().data_lines
+    assert set(loaded) == {
+        ("\x1a", None),
+        ("\x00", None),
+        ("\x01", "\x02"),
+        ("\x00ab\x00", "\x00x"),
+        ("c", "c"),
+    }
+
+
+def test_quotes_wrap_a_cell_only_at_its_ends(spark, tmp_path):
+    expected = {
+        '"a\tb"\t"c"': ("a\tb", "c", None),
+        '"Nice" one\t5" tall\t""': ('"Nice" one', '5" tall', None),
+        '\t"\t': (None, "\t", None),
+        '""\tx\t"' + "\t" * 25_000: (None, "x", "\t" * 25_000),
+    }
+    (tmp_path / "reviews.tsv").write_text("\n".join([HEADER, *expected]))
+    raw = raw_files.read_raw(spark, str(tmp_path))
+    assert set(rows_of(raw, *RAW_SCHEMA.names[:3])) == set(expected.values())
+
+
+def test_split_files_lose_only_their_first_header(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    configure("spark.sql.files.openCostInBytes", "0")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    for name, size in {"long": 60, "short": 2, "shorter": 1, "bare": 0}.items():
+        (tmp_path / name).write_text("\n".join(["", *[HEADER] * (size + 1)]))
+    raw = raw_files.read_raw(spark, str(tmp_path))
+    assert raw.rdd.getNumPartitions() > 4
+    assert raw.count() == raw.where("marketplace = 'marketplace'").count() == 63
+
+
+def test_a_stream_loads_a_file_however_old_it_is(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "fresh.tsv").write_text(HEADER + "\n" + line("fresh"))
+    streamed(spark, str(tmp_path / "raw"))
+    (tmp_path / "raw" / "old.tsv").write_text(HEADER + "\n" + line("old"))
+    os.utime(tmp_path / "raw" / "old.tsv", (0, 0))
+    for _ in range(2):
+        bronze = streamed(spark, str(tmp_path / "raw"))
+        assert rows_of(bronze, "review_id") == [("fresh",), ("old",)]
