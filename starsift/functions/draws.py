@@ -4,6 +4,8 @@ Unlike `rand()`, they survive repartitioning and task retries, so a review can n
 between two passes over the same split.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +20,14 @@ def draw(key: Column, purpose: str, seed: int) -> Column:
 
 
 def by_chance(key: Column, chance: float, purpose: str, seed: int) -> Column:
-    """True with probability `chance`, which counts to four decimal places."""
+    """True with probability `chance`, however many decimal places it has.
+
+    The draws are ranked by their last four decimal digits and then by the rest. So a chance of four
+    decimal places asks only for those digits, and any chance picks all that a smaller one does.
+    """
     if not 0 <= chance <= 1:
         raise ValueError(f"A chance must lie from 0 to 1, not at {chance}")
-    return draw(key, purpose, seed) % _CHANCE_STEPS < round(chance * _CHANCE_STEPS)
+    number = draw(key, purpose, seed)
+    steps, rest = divmod(Fraction(str(chance)) * _CHANCE_STEPS, 1)
+    limit = steps + (number < round(rest * 2**DRAW_BITS)).cast("int") if rest else steps
+    return number % _CHANCE_STEPS < limit

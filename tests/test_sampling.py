@@ -54,6 +54,12 @@ def test_sampling_is_independent_of_splitting(spark):
     assert sizes == pytest.approx({"train": 6_400, "test": 1_600}, rel=0.08)
 
 
+def test_a_tiny_chance_samples_its_share_and_is_part_of_a_larger_sample(spark):
+    tiny, small = sampling.in_sample(0.00004), sampling.in_sample(0.00014)
+    counts = reviews(spark, 3_000_000).agg(*map(F.count_if, [tiny, small, tiny & ~small])).first()
+    assert tuple(counts) == pytest.approx((120, 420, 0), rel=0.25)
+
+
 def test_balanced_weights(spark):
     rows = frame(spark, "sentiment_label string", zip("abcccc"))
     assert rows_of(sampling.balanced_weights(rows)) == [("a", 1, 2), ("b", 1, 2), ("c", 4, 0.5)]
