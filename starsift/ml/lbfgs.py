@@ -19,12 +19,26 @@ Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
 class Solution(NamedTuple):
-    """Where a search ended. If it `converged`, the objective is near its minimum."""
+    """Where a search ended, and a proven `lower_bound` on the minimum.
+
+    It was `stopped_by` coming near that 'bound', having 'settled', the iteration 'limit', or
+    finding no step downhill ('stalled').
+    """
 
     point: np.ndarray
     objective: float
+    lower_bound: float
     iterations: int
-    converged: bool
+    stopped_by: str
+
+    @property
+    def converged(self) -> bool:
+        return self.stopped_by in ("bound", "settled")
+
+    @property
+    def proven_gap(self) -> float:
+        """The largest share of the objective that further steps could still gain."""
+        return max(0.0, 1 - self.lower_bound / self.objective) if self.objective else 0.0
 
 
 Search = Generator[np.ndarray, tuple[float, np.ndarray], Solution]
@@ -50,9 +64,12 @@ def minimize(
     history: deque = deque(maxlen=_MEMORY)
     values = [value]
 
-    def converged() -> bool:
-        return bool(value <= floor * (1 + tolerance) or _has_settled(values, tolerance))
+    def rule_met() -> str | None:
+        if value <= floor * (1 + tolerance):
+            return "bound"
+        return "settled" if _has_settled(values, tolerance) else None
 
+    otherwise = "stalled"
     for iteration in range(1, max_iterations + 1):
         direction = _direction(gradient, history, precondition)
         slope = dot(gradient, direction)
@@ -76,9 +93,11 @@ def minimize(
         point, value, gradient = trial, trial_value, trial_gradient
         floor, centre = _best_blend(floor, centre, *_parabola_below(point, value, gradient))
         values.append(value)
-        if converged():
+        if rule_met():
             break
-    return Solution(point, float(value), iteration, converged())
+    else:
+        otherwise = "limit"
+    return Solution(point, float(value), max(0.0, float(floor)), iteration, rule_met() or otherwise)
 
 
 def _has_settled(values: list[float], tolerance: float) -> bool:

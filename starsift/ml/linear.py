@@ -152,6 +152,8 @@ def _to_model(solutions: list[lbfgs.Solution], data: Dataset, passes: int) -> Li
         diagnostics={
             "passes": passes,
             "converged": all(solution.converged for solution in solutions),
+            "stopped_by": ",".join(solution.stopped_by for solution in solutions),
+            "proven_gap": max((solution.proven_gap for solution in solutions), default=0.0),
             "iterations": max((solution.iterations for solution in solutions), default=0),
             "objective": math.fsum(solution.objective for solution in solutions),
         },

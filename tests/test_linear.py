@@ -67,24 +67,42 @@ def test_a_search_that_starts_at_the_minimum_stays_there():
     assert (solution.objective, solution.iterations, solution.converged) == (1, 1, True)
 
 
-@pytest.mark.parametrize("name", CLASSIFIERS)
-def test_each_label_reaches_the_minimum_that_newton_steps_find(labelled, models, name):
-    classifier, model = CLASSIFIERS[name], models[name]
+def objectives_and_minima(labelled, classifier, model) -> np.ndarray:
+    """Per label, the objective that the model reached and the one that Newton steps reach."""
     training = rows_of(labelled.where("split = 'train'"), "review_text", "sentiment_label")
     texts, labels = zip(*training)
     vectors = dense.tfidf(texts, model.vectorizer.vocabulary["term"].to_pylist())
     kind = "logistic" if isinstance(classifier, LogisticRegression) else "squared hinge"
 
-    reached = []
+    pairs = []
     for label, line, intercept in zip(model.labels, model.coefficients, model.intercepts):
         is_own = np.array(labels) == label
         signed = np.column_stack([vectors, np.ones(len(texts))]) * np.where(is_own, 1, -1)[:, None]
         own_weight = 1 / (3 * is_own.mean()) if classifier.balanced else 1
         costs = classifier.C * np.where(is_own, own_weight, 1)
-        reached.append(dense.objective(kind, signed, costs, np.append(line, intercept)))
-        assert reached[-1] <= dense.minimum(kind, signed, costs) * (1 + classifier.tolerance)
+        reached = dense.objective(kind, signed, costs, np.append(line, intercept))
+        pairs.append((reached, dense.minimum(kind, signed, costs)))
+    return np.transpose(pairs)
+
+
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_each_label_reaches_the_minimum_that_newton_steps_find(labelled, models, name):
+    classifier, model = CLASSIFIERS[name], models[name]
+    reached, minima = objectives_and_minima(labelled, classifier, model)
+    assert all(reached <= minima * (1 + classifier.tolerance))
     assert model.diagnostics["converged"]
     assert model.diagnostics["objective"] == pytest.approx(sum(reached), rel=1e-6)
+    assert max(1 - minima / reached) <= model.diagnostics["proven_gap"] + 1e-6
+
+
+def test_a_fit_that_only_settles_is_still_near_the_minimum(labelled, dataset, monkeypatch):
+    # As on millions of rows, where the bound lags too far behind to end a fit.
+    monkeypatch.setattr(lbfgs, "_best_blend", lambda floor, centre, *other: (0.0, centre))
+    for name, model in fit_together(CLASSIFIERS, dataset):
+        reached, minima = objectives_and_minima(labelled, CLASSIFIERS[name], model)
+        assert all(reached <= minima * 1.005)
+        assert "settled" in model.diagnostics["stopped_by"]
+        assert model.diagnostics["proven_gap"] == 1
 
 
 def test_the_scatter_matches_a_dense_computation(labelled, dataset, monkeypatch):
@@ -129,6 +147,7 @@ def test_a_fit_is_the_same_alone_on_many_tasks_and_with_its_cache_lost(
 def test_a_fit_that_is_cut_short_says_so(dataset, models):
     cut_short = LinearSvm(50, max_iterations=2).fit(dataset).diagnostics
     assert (cut_short["iterations"], cut_short["converged"]) == (2, False)
+    assert cut_short["stopped_by"] == "limit,limit,limit"
     assert cut_short["objective"] > models["hard svm"].diagnostics["objective"]
 
 
