@@ -1,28 +1,48 @@
 """Applying a feed of new and corrected reviews to layers that are stored by month.
 
-Per review id the valid delivery that arrived last wins, and it replaces the stored row whole.
-Both jobs are safe to repeat, and a rerun completes one that stopped.
+Per review id the valid delivery that arrived last wins, and it replaces the stored row whole. A
+ledger inside each layer notes which delivery that was, so feeds may be applied in any order. Both
+jobs are safe to repeat, and a rerun completes one that stopped.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starsift.jobs.ingestion import LOAD_MONTH, REVIEW_MONTH, with_load_month, with_review_month
 from starsift.operators.gold import to_gold
-from starsift.operators.silver import feed_to_silver
-from starsift.sources import layers
+from starsift.operators.silver import ARRIVAL_ORDER, latest_deliveries, with_feed_lineage
+from starsift.schemas import BRONZE_COLUMNS
+from starsift.sources import files, layers
+from starsift.sources.change_log import ChangeLog
 from starsift.sources.manifest import manifest_path, refresh_manifest
 from starsift.sources.workspace import materialize
 
+# Rebuilding a layer drops its ledger along with the deliveries that it tells of.
+_LEDGER = "_deliveries"
 
-def _winners(feed: DataFrame) -> DataFrame:
+
+def _accept(feed: DataFrame, layer_path: str, partition_by: str) -> DataFrame:
+    """The feed's winners in the silver layout, but for those that an earlier feed has outdone."""
+    spark = feed.sparkSession
+    layers.require_partition(layers.read_layer(spark, layer_path), layer_path, partition_by)
+    winners = latest_deliveries(feed)
+    entry = winners.select("review_id", *ARRIVAL_ORDER).schema
+    path = files.join(layer_path, _LEDGER)
+    ledger = ChangeLog.create(spark, path, entry, ["review_id"], ARRIVAL_ORDER)
+
+    arrival = F.struct(*ARRIVAL_ORDER)
+    applied = ledger.read().select(F.col("review_id").alias("known_id"), arrival.alias("known"))
+    is_outdone = (F.col("review_id") == F.col("known_id")) & (arrival < F.col("known"))
     # Once stored, the winners have a known size, by which Spark decides whether their ids can be
     # broadcast or the layer has to be shuffled.
-    return materialize(feed_to_silver(feed))
+    accepted = materialize(winners.join(applied, is_outdone, "left_anti"))
+    ledger.upsert(accepted)
+    return with_feed_lineage(accepted).select(*BRONZE_COLUMNS)
 
 
 def upsert_silver(feed: DataFrame, silver_path: str) -> list[str]:
     """Merge `feed` into the silver layer; return the load months that were rewritten."""
-    winners = _winners(feed)
+    winners = _accept(feed, silver_path, LOAD_MONTH)
     changed_ids = winners.select("review_id")
     return layers.merge_layer(changed_ids, with_load_month(winners), silver_path, LOAD_MONTH)
 
@@ -33,7 +53,7 @@ def refresh_gold(feed: DataFrame, gold_path: str) -> list[str]:
     A correction whose text is too short removes its review, and one with a date in another month
     moves it there.
     """
-    winners = _winners(feed)
+    winners = _accept(feed, gold_path, REVIEW_MONTH)
     new_rows = with_review_month(to_gold(winners))
     months = layers.merge_layer(winners.select("review_id"), new_rows, gold_path, REVIEW_MONTH)
     refresh_manifest(layers.read_layer(feed.sparkSession, gold_path), manifest_path(gold_path))

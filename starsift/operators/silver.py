@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from starsift.functions import parsing, rules
 from starsift.operators.columns import lowercase_columns, require_columns
 from starsift.operators.keys import all_but_first_per_key, first_per_key
-from starsift.schemas import BRONZE_COLUMNS, REQUIRED_COLUMNS
+from starsift.schemas import REQUIRED_COLUMNS
+
+# Of two deliveries, the later one has the greater values in these columns.
+ARRIVAL_ORDER = ("arrived_at", "delivery_id")
 
 # Each converted column's silver type, and how to read the column when it arrives as text.
 _CONVERSIONS = {
@@ -73,18 +76,23 @@ def to_silver(bronze: DataFrame, needed: Collection[str] | None = None) -> DataF
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:
-    """Every bronze row that `to_silver` leaves out, whole, with `reason` and `missing_fields`."""
+    """Every bronze row that `to_silver` leaves out, whole, with `reason` and `missing_fields`.
+
+    The rules judge the converted values, so an unreadable one is missing. The raw ones are shown.
+    """
     bronze = lowercase_columns(bronze)
     converted = _silver_values(bronze)
-    survivor_order = [converted.get(name, name) for name in _tie_breakers(bronze.columns)]
+    judged = bronze.withColumns({**converted, "_raw": F.struct(*converted)})
     # The raw values come last, to part rows that differ only until they are converted.
-    order = [F.desc(converted.get("review_date", "review_date")), *survivor_order, *converted]
-    duplicates = all_but_first_per_key(keep_valid(bronze), "review_id", order)
+    order = [F.desc("review_date"), *_tie_breakers(bronze.columns), "_raw"]
+    duplicates = all_but_first_per_key(keep_valid(judged), "review_id", order)
     return (
-        bronze.where(~rules.is_valid())
+        judged.where(~rules.is_valid())
         .union(duplicates)
         .withColumn("reason", F.coalesce(rules.rejection_reason(), F.lit("duplicate")))
         .withColumn("missing_fields", rules.missing_fields())
+        .withColumns({name: F.col("_raw")[name] for name in converted})
+        .drop("_raw")
     )
 
 
@@ -107,11 +115,11 @@ def retention(bronze: DataFrame) -> DataFrame:
 
 def latest_deliveries(feed: DataFrame) -> DataFrame:
     """Per review id, the valid delivery that arrived last, with silver types."""
-    order = [F.desc("arrived_at"), F.desc("delivery_id")]
+    order = [F.desc(name) for name in ARRIVAL_ORDER]
     return first_per_key(keep_valid(conform(feed)), ["review_id"], order)
 
 
-def feed_to_silver(feed: DataFrame, source: str = "feed") -> DataFrame:
-    """`latest_deliveries` in the silver layout, with the arrival as their lineage."""
+def with_feed_lineage(deliveries: DataFrame, source: str = "feed") -> DataFrame:
+    """Add the lineage columns to deliveries, which count as loaded when they arrived."""
     lineage = {"ingestion_timestamp": F.col("arrived_at"), "source_file": F.lit(source)}
-    return latest_deliveries(feed).withColumns(lineage).select(*BRONZE_COLUMNS)
+    return deliveries.withColumns(lineage)

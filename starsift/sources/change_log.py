@@ -1,17 +1,26 @@
 """A keyed table that takes frequent small upserts, such as those of a stream."""
 
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starsift.operators.keys import first_per_key
-from starsift.sources import files, layers
+from starsift.sources import files
+
+# In a table with this boolean column, a row in which it is true removes its key.
+REMOVED = "is_removed"
 
 _DEFINITION_FILE = "_table.json"
-_COMMIT = StructField("commit", LongType())
+_COMMIT, _SNAPSHOT = "commit", "snapshot"
+
+
+def is_change_log(spark: SparkSession, path: str) -> bool:
+    """Whether a `ChangeLog` is defined at `path`."""
+    return files.exists(spark, files.join(path, _DEFINITION_FILE))
 
 
 @dataclass(frozen=True)
@@ -19,11 +28,11 @@ class ChangeLog:
     """Consecutively numbered Parquet folders of changed rows, read as the newest row of each key.
 
     A commit writes only its own rows, whatever the size of the table. It counts once its write
-    has finished, and repeating it replaces it, so a stop neither loses nor doubles a row. Every
-    `snapshot_every`-th commit stores the whole table. Readers need nothing older than the last
-    snapshot, and writers nothing older than the one before it.
+    has finished, and repeating it replaces it, so a stop neither loses nor doubles a row. The
+    newest row is the one with the highest values in `version_columns`, then the later commit. A
+    table without keys keeps every row.
 
-    The newest row is the one with the highest values in `version_columns`, then the later commit.
+    Every `snapshot_every`-th commit starts `compact` on the side; no commit waits for it.
     """
 
     spark: SparkSession
@@ -32,6 +41,8 @@ class ChangeLog:
     keys: Sequence[str]
     version_columns: Sequence[str]
     snapshot_every: int
+    _made: files.OwnFolders = field(default_factory=files.OwnFolders, repr=False, compare=False)
+    _compacting: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     @classmethod
     def create(
@@ -44,15 +55,14 @@ class ChangeLog:
         snapshot_every: int = 100,
     ) -> "ChangeLog":
         """Define an empty table at `path`, or open the one that is already there."""
-        definition_path = files.join(path, _DEFINITION_FILE)
-        if not files.exists(spark, definition_path):
+        if not is_change_log(spark, path):
             definition = {
                 "schema": schema.toNullable().jsonValue(),
                 "keys": keys,
                 "version_columns": version_columns,
                 "snapshot_every": snapshot_every,
             }
-            files.write_json(spark, definition_path, definition)
+            files.write_json(spark, files.join(path, _DEFINITION_FILE), definition)
         return cls.open(spark, path)
 
     @classmethod
@@ -63,52 +73,100 @@ class ChangeLog:
             raise FileNotFoundError(f"No change log at {path}")
         return cls(spark, path, StructType.fromJson(definition.pop("schema")), **definition)
 
-    def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
-        """Store `rows`, at most one per key, as the given commit or else as the next one."""
+    def upsert(self, rows: DataFrame, commit: int | None = None) -> threading.Thread | None:
+        """Store `rows`, at most one per key, as the given commit or else as the next one.
+
+        Returns the thread of the compaction that it started, if any.
+        """
         if commit is None:
-            commit = max(self._live_commits(), default=-1) + 1
-        if commit and self._is_snapshot(commit):
-            stamped = rows.withColumn(_COMMIT.name, F.lit(commit))
-            rows = self._newest(self._history(before=commit).unionByName(stamped))
-        layers.write_layer(rows.select(self.schema.names), self._folder(commit))
+            commit = self._next_commit()
+        self._write(rows, _COMMIT, commit)
+        if not commit or commit % self.snapshot_every or self._compacting.locked():
+            return None
+        compaction = threading.Thread(target=self.compact, args=[commit], name="compaction")
+        compaction.start()
+        return compaction
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was `before` a commit.
 
         `matching` holds some of the key columns; only rows with one of its values are returned.
         """
-        history = self._history(before)
-        if matching is not None:
-            history = history.join(matching, matching.columns, "left_semi")
-        return self._newest(history)
-
-    def _folder(self, commit: int) -> str:
-        return files.join(self.path, f"{_COMMIT.name}={commit}")
-
-    def _is_snapshot(self, commit: int) -> bool:
-        return commit % self.snapshot_every == 0
+        newest = self._newest(self._next_commit() if before is None else before, matching)
+        return newest.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in newest.columns else newest
 
-    def _live_commits(self, before: int | None = None) -> list[int]:
-        """The finished commits, newest first, back to the last snapshot.
+    def compact(self, before: int | None = None) -> list[str]:
+        """Store the table as it was `before` a commit as one snapshot, for readers to start from.
 
-        A stream says where it is, so its batches never list the ever longer history.
+        The last commit is left out by default, because a stream may repeat it. Folders that even
+        the previous snapshot covers have expired. Those that this object made are removed, and
+        the others are returned, for whoever owns the storage to remove.
         """
-        if before is None:
-            names = files.list_names(self.spark, self.path)
-            before = max((int(name.partition("=")[2]) + 1 for name in names), default=0)
-        live = []
-        for commit in reversed(range(before)):
-            if layers.is_finished(self.spark, self._folder(commit)):
-                live.append(commit)
-                if self._is_snapshot(commit):
-                    break
-        return live
-
-    def _history(self, before: int | None) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, _COMMIT]))
-        folders = map(self._folder, self._live_commits(before))
-        return reader.option("basePath", self.path).parquet(*folders)
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        order = [F.desc(name) for name in (*self.version_columns, _COMMIT.name)]
-        return first_per_key(history, self.keys, order).select(self.schema.names)
+        with self._compacting:
+            before = self._next_commit() - 1 if before is None else before
+            previous, commits = self._live(before)
+            if self.keys and commits:
+                self._write(self._newest(before), _SNAPSHOT, before - 1)
+            expired = [
+                self._folder(kind, number)
+                for kind, number in self._listing()
+                if previous is not None and (number, kind) < (previous, _SNAPSHOT)
+            ]
+            return [folder for folder in expired if not self._made.remove(self.spark, folder)]
+
+    def _folder(self, kind: str, number: int) -> str:
+        return files.join(self.path, f"{kind}={number}")
+
+    def _listing(self) -> list[tuple[str, int]]:
+        names = (name.partition("=") for name in files.list_names(self.spark, self.path))
+        return [(kind, int(number)) for kind, _, number in names]
+
+    def _is_finished(self, kind: str, number: int) -> bool:
+        return files.exists(self.spark, files.join(self._folder(kind, number), files.SUCCESS_FILE))
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        folder = self._folder(kind, number)
+        self._made.make(self.spark, folder)
+        rows.select(self.schema.names).write.parquet(folder, "overwrite")
+        if not self._is_finished(kind, number):
+            files.write_bytes(self.spark, files.join(folder, files.SUCCESS_FILE), b"")
+
+    def _next_commit(self) -> int:
+        newest_first = sorted(self._listing(), key=lambda entry: -entry[1])
+        return next((entry[1] + 1 for entry in newest_first if self._is_finished(*entry)), 0)
+
+    def _live(self, before: int) -> tuple[int | None, list[int]]:
+        """The last snapshot, and the finished commits since. A stream thus never lists them all."""
+        commits = []
+        for number in reversed(range(before)):
+            if self._is_finished(_SNAPSHOT, number):
+                return number, commits
+            if self._is_finished(_COMMIT, number):
+                commits.append(number)
+        return None, commits
+
+    def _scan(self, kind: str, numbers: Sequence[int], matching: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(kind, LongType())]))
+        folders = [self._folder(kind, number) for number in numbers]
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        rows = rows.withColumnRenamed(kind, _COMMIT)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+    def _newest(self, before: int, matching: DataFrame | None = None) -> DataFrame:
+        snapshot, commits = self._live(before)
+        changes = self._scan(_COMMIT, commits, matching)
+        order = [F.desc(name) for name in (*self.version_columns, _COMMIT)]
+        if snapshot is None:
+            is_contested = self.keys and len(commits) > 1
+            newest = first_per_key(changes, self.keys, order) if is_contested else changes
+            return newest.select(self.schema.names)
+
+        # Only the snapshot's rows of changed keys are ranked. Spark broadcasts those keys while
+        # their files are small, and the rest of the snapshot is then merely scanned.
+        stored = self._scan(_SNAPSHOT, [snapshot], matching)
+        changed = changes.select(F.struct(*self.keys).alias("_changed"))
+        same_key = F.struct(*self.keys) == F.col("_changed")
+        contested = changes.unionByName(stored.join(changed, same_key, "left_semi"))
+        untouched = stored.join(changed, same_key, "left_anti")
+        newest = untouched.unionByName(first_per_key(contested, self.keys, order))
+        return newest.select(self.schema.names)

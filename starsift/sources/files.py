@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+SUCCESS_FILE = "_SUCCESS"
+
 
 def _hadoop_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -72,6 +74,27 @@ def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         file_system.delete(location, True)
 
 
+class OwnFolders:
+    """Remembers the folders that it has made, which are the only ones that it will remove."""
+
+    def __init__(self):
+        self._paths: set[str] = set()
+
+    def make(self, spark: SparkSession, path: str) -> None:
+        """Make the folder, unless it is already there."""
+        file_system, location = _locate(spark, path)
+        if not file_system.exists(location) and file_system.mkdirs(location):
+            self._paths.add(path)
+
+    def remove(self, spark: SparkSession, path: str) -> bool:
+        """Remove the folder if this object made it, and tell whether it did."""
+        if path not in self._paths:
+            return False
+        self._paths.remove(path)
+        file_system, location = _locate(spark, path)
+        return file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not yet taken."""
     file_system, origin = _locate(spark, source)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.sources import files
+from starsift.sources.change_log import ChangeLog, is_change_log
 
 SCHEMA_FILE = "_schema.json"
-_SUCCESS_FILE = "_SUCCESS"
 _MERGE_ROWS = "_merge/rows"
 _MERGE_JOURNAL = "_merge/pending.json"
 
@@ -35,7 +35,8 @@ def load_schema(spark: SparkSession, path: str) -> StructType | None:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether `path` holds the whole result of a write, by this library or another Spark job."""
-    return any(files.exists(spark, files.join(path, name)) for name in (SCHEMA_FILE, _SUCCESS_FILE))
+    markers = SCHEMA_FILE, files.SUCCESS_FILE
+    return any(files.exists(spark, files.join(path, name)) for name in markers)
 
 
 def write_layer(
@@ -63,7 +64,12 @@ def write_layer(
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a finished layer. A merge that stopped midway is seen as if it had ended."""
+    """The rows of a finished layer, or the current ones of a layer that a stream upserts into.
+
+    A merge that stopped midway is seen as if it had ended.
+    """
+    if is_change_log(spark, path):
+        return ChangeLog.open(spark, path).read()
     if not is_finished(spark, path):
         raise UnfinishedLayerError(f"No finished layer at {path}")
     schema = load_schema(spark, files.join(path, SCHEMA_FILE))
@@ -76,6 +82,13 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return untouched.unionByName(reader.parquet(files.join(path, _MERGE_ROWS)))
 
 
+def require_partition(stored: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Return the layer that was read from `path`, or raise an error if it cannot take a merge."""
+    if partition_by not in stored.columns:
+        raise ValueError(f"The layer at {path} is not stored by {partition_by}")
+    return stored
+
+
 def merge_layer(
     changed_keys: DataFrame, new_rows: DataFrame, path: str, partition_by: str
 ) -> list[str]:
@@ -90,9 +103,7 @@ def merge_layer(
     """
     spark = new_rows.sparkSession
     _complete_merge(spark, path)
-    stored = read_layer(spark, path)
-    if partition_by not in stored.columns:
-        raise ValueError(f"The layer at {path} is not stored by {partition_by}")
+    stored = require_partition(read_layer(spark, path), path, partition_by)
     changed = _changed_partitions(stored, changed_keys, new_rows, partition_by)
     if changed:
         kept = stored.join(changed_keys, changed_keys.columns, "left_anti").select(stored.columns)

@@ -1,7 +1,11 @@
 """Named Parquet tables in a data folder."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.session import parallelism
 from starsift.sources import files
 
 
@@ -22,3 +26,26 @@ def spread(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def bucketed_copy(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """`rows` from a copy under `folder` that joins on `key` without being shuffled.
+
+    The copy is named after its content, so a later call with the same rows writes nothing.
+    """
+    spark = rows.sparkSession
+    content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))
+    digest = rows.agg(F.md5(F.concat_ws(":", F.count("*"), content))).first()[0]
+    buckets = parallelism(spark)
+    path = files.qualified(spark, files.join(folder, f"{digest}-{buckets}"))
+    name = f"starsift_{uuid.uuid4().hex}"
+    if files.exists(spark, files.join(path, files.SUCCESS_FILE)):
+        spark.sql(
+            f"CREATE TABLE {name} ({rows.schema.toNullable().toDDL()}) USING parquet"
+            f" CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION {{path}}",
+            path=path,
+        )
+    else:
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", "overwrite", path=path)
+    return spark.table(name)

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.ml.models import load_model
 from starsift.operators.gold import to_gold, with_clean_text
-from starsift.operators.silver import conform, keep_valid, latest_deliveries
+from starsift.operators.silver import ARRIVAL_ORDER, conform, keep_valid, latest_deliveries
 from starsift.schemas import GOLD_COLUMNS
 from starsift.sources.change_log import ChangeLog
 from starsift.sources.raw_files import own_file_name, with_lineage
@@ -28,7 +28,7 @@ def start_silver_upsert(feed: DataFrame, target: Target) -> StreamingQuery:
         target.path,
         conform(feed).schema,
         keys=["review_id"],
-        version_columns=["arrived_at", "delivery_id"],
+        version_columns=ARRIVAL_ORDER,
     )
     return target.for_each_batch(
         feed, lambda batch, number: table.upsert(latest_deliveries(batch), number)

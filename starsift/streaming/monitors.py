@@ -3,9 +3,13 @@
 None uses a watermark: reviews arrive years late and some are dated far ahead, and all must count.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from starsift.functions import rules
@@ -14,18 +18,17 @@ from starsift.functions.labels import sentiment_label, sentiment_score
 from starsift.ml.evaluation import macro_scores, served_confusion
 from starsift.operators.columns import stack
 from starsift.operators.gold import with_sentiment_label
-from starsift.operators.keys import top_per_key
 from starsift.operators.silver import keep_valid
 from starsift.operators.trends import ROLLING_REVIEWS
 from starsift.sources import files
 from starsift.sources.change_log import ChangeLog
-from starsift.sources.workspace import cached
+from starsift.sources.tables import bucketed_copy
 from starsift.streaming.runtime import Target, drop_repeats
 
 _PRODUCT_SCHEMA = (
-    "product_id string, n_recent int, avg_sentiment_product double, last_review_date date,"
-    " recent array<struct<review_date: date, delivery_id: bigint, score: int>>"
+    "product_id string, n_recent int, avg_sentiment_product double, last_review_date int"
 )
+_RECENT_SCHEMA = "review_days array<int>, delivery_ids array<bigint>, scores array<int>"
 _WEEK = ("model_name", "week_start")
 _CELL = (*_WEEK, "sentiment_label", "predicted_label")
 _WEEK_SCHEMA = (
@@ -79,45 +82,59 @@ def start_product_sentiment(
 ) -> StreamingQuery:
     """Keep every product's mean score over its `width` newest valid deliveries.
 
-    A product's row lists those deliveries in `recent`, and that is all the state there is: a
-    repeated delivery is either still in the list or too old to enter it again.
+    Those deliveries are all the state that a product has: a repeated one is either still among them
+    or too old to enter again. A batch touches only the state of its own products, and is first cut
+    down to `width` deliveries per product and Arrow batch, so that a busy product is no hot key.
     """
-    schema = StructType.fromDDL(_PRODUCT_SCHEMA)
-    table = ChangeLog.create(feed.sparkSession, target.path, schema, ["product_id"])
-    newest_first = [F.desc("review_date"), F.desc("delivery_id")]
-
-    def publish(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            known = table.read(before=number, matching=batch.select("product_id").distinct())
-            candidates = known.select("product_id", F.inline("recent")).union(batch).distinct()
-            newest = top_per_key(candidates, ["product_id"], newest_first, width, "recency")
-            products = newest.groupBy("product_id").agg(
-                F.max("recency").alias("n_recent"),
-                F.avg("score").alias("avg_sentiment_product"),
-                F.max("review_date").alias("last_review_date"),
-                F.collect_list(F.struct("review_date", "delivery_id", "score")).alias("recent"),
-            )
-            table.upsert(products, number)
-
+    recency, names = ["review_day", "delivery_id"], StructType.fromDDL(_PRODUCT_SCHEMA).names
+
+    def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            newest_first = batch.drop_duplicates().sort_values(recency, ascending=False)
+            yield newest_first.groupby("product_id").head(width)
+
+    def update(
+        key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        recent = list(zip(*state.get)) if state.exists else []
+        for batch in batches:
+            arrived = zip(*(batch[name].tolist() for name in (*recency, "score")))
+            recent = sorted({*recent, *arrived}, reverse=True)[:width]
+        days, deliveries, scores = map(list, zip(*recent))
+        state.update((days, deliveries, scores))
+        yield pd.DataFrame([(*key, len(scores), sum(scores) / len(scores), days[0])], columns=names)
+
+    day = F.unix_date("review_date").alias("review_day")
     score = sentiment_score(sentiment_label(F.col("star_rating"))).alias("score")
-    scored = keep_valid(feed).select("product_id", "review_date", "delivery_id", score)
-    return target.for_each_batch(scored, publish)
+    scored = keep_valid(feed).select("product_id", day, "delivery_id", score)
+    products = (
+        scored.mapInPandas(thin, scored.schema)
+        .groupBy("product_id")
+        .applyInPandasWithState(
+            update, _PRODUCT_SCHEMA, _RECENT_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        )
+        .withColumn("last_review_date", F.date_from_unix_date("last_review_date"))
+    )
+    return target.upsert(products, ["product_id"])
 
 
 def start_model_metrics(served: DataFrame, target: Target, truth: DataFrame) -> StreamingQuery:
     """Keep each served model's macro scores per week, judged by the labelled reviews in `truth`.
 
     Scores cannot be added up but confusion counts can. So those are kept in a second table, and
-    each batch recomputes from them the weeks that it touched.
+    each batch recomputes from them the weeks that it touched. The labels are stored once in
+    buckets, so that a batch is shuffled to them and they stay where they are.
     """
     spark = served.sparkSession
+    labels = truth.select("review_id", "sentiment_label")
+    labels = bucketed_copy(labels, "review_id", files.join(target.path, "_labels"))
     weeks = ChangeLog.create(spark, target.path, StructType.fromDDL(_WEEK_SCHEMA), _WEEK)
     cells_path = files.join(target.path, "_confusion")
     cells = ChangeLog.create(spark, cells_path, StructType.fromDDL(_CELL_SCHEMA), _CELL)
 
     def publish(batch: DataFrame, number: int) -> None:
         # The batch enters one plan only, as every further use would run its stateful step again.
-        added = served_confusion(batch, truth, _WEEK).withColumn("batch", F.lit(number))
+        added = served_confusion(batch, labels, _WEEK).withColumn("batch", F.lit(number))
         totals = (
             stack(cells.read(before=number), added)
             .groupBy(*_CELL)

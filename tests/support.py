@@ -37,6 +37,8 @@ _REVIEW = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at the given scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the tables of {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

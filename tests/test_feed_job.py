@@ -73,6 +73,29 @@ def test_merging_the_same_feed_again_rewrites_nothing(spark, silver_path):
     assert rows_of(spark.read.parquet(silver_path), "review_id", "source_file") == MERGED
 
 
+def test_feeds_give_the_same_layers_in_either_order(spark, tmp_path, store):
+    later = [
+        delivery(1, "moved", arrived_at=utc(2025, 1, 20), review_body="The later text"),
+        delivery(2, "shortened", arrived_at=utc(2025, 1, 20), review_body="no"),
+        delivery(9, "kept", review_body="Same minute, higher id"),
+    ]
+    earlier = [delivery(n, name) for n, name in enumerate(["moved", "shortened", "kept", "new"], 3)]
+    results = []
+    for name, feeds in {"in order": (earlier, later), "late": (later, earlier)}.items():
+        silver, gold = str(tmp_path / name / "silver"), str(tmp_path / name / "gold")
+        build_silver(bronze_frame(spark, STORED), silver, store, by_month=True)
+        build_gold(layers.read_layer(spark, silver), gold, store, by_month=True)
+        for feed in feeds:
+            upsert_silver(feed_frame(spark, feed), silver)
+            refresh_gold(feed_frame(spark, feed), gold)
+        results.append([rows_of(layers.read_layer(spark, path)) for path in (silver, gold)])
+
+    assert results[0] == results[1]
+    texts = dict(rows_of(layers.read_layer(spark, gold), "review_id", "clean_text"))
+    assert set(texts) == {"bystander", "kept", "moved", "new"}
+    assert (texts["moved"], texts["kept"]) == ("the later text", "same minute, higher id")
+
+
 def test_a_correction_that_only_moves_a_null_is_a_change(spark, silver_path):
     for helpful, total in [(None, 3), (3, None)]:
         feed = feed_frame(spark, [delivery(1, "new", helpful_votes=helpful, total_votes=total)])

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.sources import files, layers, workspace
+from starsift.sources import files, layers, tables, workspace
 from starsift.sources.change_log import ChangeLog
 from tests.support import frame, rows_of
 
@@ -65,16 +65,61 @@ def log(spark, tmp_path):
     return ChangeLog.create(spark, str(tmp_path / "log"), schema, ["key"], ["version"], 3)
 
 
+def commit_and_wait(log, rows):
+    if compaction := log.upsert(frame(log.spark, KEYED, rows)):
+        compaction.join()
+
+
 def test_the_highest_version_wins_across_snapshots(spark, log):
     assert log.read().isEmpty()
     expected = {}
     for commit, version in enumerate([5, 2, 7, 1, 7, 3, 0, 4]):
         rows = [("hot", version, f"commit {commit}"), (f"k{commit}", 0, None), (None, commit, "")]
-        log.upsert(frame(spark, KEYED, rows))
+        commit_and_wait(log, rows)
         expected |= {r[0]: r for r in rows if r[1] >= expected.get(r[0], r)[1]}
         assert set(rows_of(log.read())) == set(expected.values())
     reopened = ChangeLog.open(spark, log.path).read()
-    assert {Path(name).parent.name for name in reopened.inputFiles()} == {"commit=6", "commit=7"}
+    folders = {Path(name).parent.name for name in reopened.inputFiles()}
+    assert folders == {"snapshot=5", "commit=6", "commit=7"}
+
+
+def test_commits_hold_only_their_own_rows_and_old_ones_expire(spark, log):
+    for commit in range(10):
+        commit_and_wait(log, [(f"k{commit}", 0, None)])
+        assert spark.read.parquet(f"{log.path}/commit={commit}").count() == 1
+    kept = [*(f"commit={number}" for number in (6, 7, 8, 9)), "snapshot=5", "snapshot=8"]
+    assert files.list_names(spark, log.path) == kept
+    assert log.read().count() == 10
+
+
+def test_what_another_run_wrote_is_listed_as_expired_but_stays(spark, log):
+    for commit in range(5):
+        commit_and_wait(log, [("key", commit, None)])
+    expired = ChangeLog.open(spark, log.path).compact()
+    assert [Path(folder).name for folder in expired] == ["commit=0", "commit=1", "commit=2"]
+    assert all(Path(folder).exists() for folder in expired)
+    assert rows_of(log.read()) == [("key", 4, None)]
+
+
+def test_a_read_shuffles_only_the_changed_keys_of_a_snapshot(log, capsys):
+    for commit in range(4):
+        commit_and_wait(log, [(f"k{commit}", 0, None)])
+    log.read().explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("BroadcastHashJoin"), plan.count("Exchange hashpartitioning")) == (2, 1)
+
+
+def test_a_bucketed_copy_is_written_once_and_never_shuffled(spark, tmp_path, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    written = []
+    for size in (100, 100, 101):
+        copy = tables.bucketed_copy(spark.range(size), "id", str(tmp_path / "it's here"))
+        joined = spark.range(0, 200, 2).join(copy, "id")
+        joined.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert rows_of(joined) == [(even,) for even in range(0, size, 2)]
+        written.append(set(tmp_path.rglob("part-*")))
+    assert written[0] == written[1] < written[2]
 
 
 def test_a_torn_commit_is_unseen_and_a_repeated_one_replaces_it(spark, log):

@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -53,6 +54,17 @@ def test_an_older_delivery_read_later_replaces_nothing(rig):
     assert rows_of(silver.table(), "review_id", "delivery_id") == [("A", 1), ("B", 4)]
 
 
+def test_a_backfilled_file_reaches_a_silver_layer_that_batch_jobs_can_read(spark, rig, tmp_path):
+    silver = rig(curation.start_silver_upsert)
+    silver.land(delivery(1, "fresh"))
+    feed_frame(spark, [delivery(2, "old")]).write.parquet(f"{silver.inbox}/backfill")
+    for path in tmp_path.glob("inbox/backfill/*"):
+        os.utime(path, (0, 0))
+    silver.land()
+    silver.land()
+    assert rows_of(read_layer(spark, silver.target.path), "review_id") == [("fresh",), ("old",)]
+
+
 def test_a_row_appended_to_gold_never_changes(spark, rig):
     gold = rig(curation.start_gold_append)
     gold.land(delivery(1, "A"), delivery(2, "B", review_body="no"))
@@ -98,7 +110,7 @@ def test_only_changed_products_are_published(spark, rig):
     products.land(*days, delivery(20, product_id="quiet"))
     products.land(*days, delivery(30, review_date=date(2025, 1, 4), star_rating=1))
     products.repeat_last_batch()
-    assert rows_of(products.table().drop("recent")) == [
+    assert rows_of(products.table()) == [
         ("P1", 6, 4 / 6, date(2025, 1, 8)),
         ("quiet", 1, 1.0, date(2024, 3, 1)),
     ]
@@ -106,6 +118,16 @@ def test_only_changed_products_are_published(spark, rig):
     assert rows_of(published, "product_id") == [("P1",)]
 
 
+def test_a_small_batch_touches_only_the_state_of_its_products(spark, rig):
+    products = rig(monitors.start_product_sentiment)
+    products.land(*(delivery(n, product_id=f"P{n}") for n in range(50)))
+    feed_frame(spark, [delivery(99, product_id="P7")]).write.parquet(products.inbox, "append")
+    query = products.start()
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (50, 1)
+
+
 def test_a_late_prediction_rescores_its_own_week(spark, rig):
     truth = frame(spark, "review_id string, sentiment_label string", [("A", "pos"), ("B", "neg")])
     weekly = rig(partial(monitors.start_model_metrics, truth=truth), PREDICTION_LOG_SCHEMA)
