@@ -1,12 +1,17 @@
-"""Picking rows per key in ways that hold up when one key has a large share of the table."""
+"""Picking and joining rows by key, in ways that hold up when one key has a large share of them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starsift.session import parallelism
+
 # Below this many rows, a group is not worth sharing among tasks.
 SMALL_GROUP_ROWS = 10_000
+# A narrow table of at most this many rows may be copied to every executor.
+BROADCAST_ROWS = 100_000
+_ROWS_PER_SALT = 256
 _MAX_SALTED_KEYS = 4_096
 
 
@@ -50,6 +55,43 @@ def all_but_first_per_key(rows: DataFrame, key: str, order: Sequence[Column | st
     return heats.union(final).where("_lost").select(rows.columns)
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`salted_join`, unless the stored, narrow `table` has few enough rows to broadcast."""
+    if table.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which one key may hold any share, to a table with few rows per key.
+
+    The 4,096 heaviest keys are salted, which leaves no task with a key of more than a 4,096th of
+    the rows. Finding them takes a pass over the keys of `rows`. `how` is `inner` or `left`.
+    """
+    key_hash = F.xxhash64(*keys)
+    wanted = F.ceil(F.col("count") / _ROWS_PER_SALT)
+    heaviest = (
+        rows.groupBy(key_hash.alias("_hash"))
+        .count()
+        .where(wanted > 1)
+        .orderBy(F.desc("count"), "_hash")
+        .limit(_MAX_SALTED_KEYS)
+        .select("_hash", F.least(wanted, F.lit(parallelism(rows.sparkSession))).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_hash", key_hash).join(F.broadcast(heaviest), "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
+
+    scatter = F.xxhash64(F.struct(*rows.columns).cast("string"), F.spark_partition_id())
+    left = salted(rows, F.when(salts > 1, F.pmod(scatter, salts)).otherwise(0))
+    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is meant to be small, and fail rather than cut it if it is not."""
     collected = rows.take(limit + 1)
