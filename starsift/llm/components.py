@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import Batches
-from starsift.llm.tables import Store, lookup
+from starsift.llm.tables import Store
+from starsift.operators.keys import lookup
 
 EDGES = "node long, parent long"
 _EDGES_IN_MEMORY = 1 << 20

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.llm.tables import Store, keep, lookup, pack, scratch_tables, unpack
+from starsift.llm.tables import Store, keep, pack, scratch_tables, unpack
 from starsift.llm.words import WORD_PATTERN
+from starsift.operators.keys import lookup
 
 Weights = Mapping[str | None, float] | Sequence[float]
 

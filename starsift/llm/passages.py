@@ -13,7 +13,7 @@ UNKNOWN = -1
 _BASE = 0x9E3779B97F4A7C15
 # From the CJK radicals on, scripts leave no spaces between words, so each character is one.
 _FIRST_UNSPACED = 0x2E80
-_ENTRIES_AT_ONCE = 1_024
+_ENTRIES_AT_ONCE = 512
 
 
 class Sparse(NamedTuple):
@@ -36,11 +36,11 @@ class Sparse(NamedTuple):
         product = np.zeros((self.shape[0], dense.shape[1]), dense.dtype)
         for length in np.unique(lengths[lengths > 0]).tolist():
             alike = np.flatnonzero(lengths == length)
+            entries = starts[alike, None] + np.arange(length)
+            values, columns = self.values[entries][:, None], self.columns[entries]
             step = max(1, _ENTRIES_AT_ONCE // length)
-            for first in range(0, len(alike), step):
-                rows = alike[first : first + step]
-                entries = starts[rows, None] + np.arange(length)
-                product[rows] = (self.values[entries][:, None] @ dense[self.columns[entries]])[:, 0]
+            for some in (slice(first, first + step) for first in range(0, len(alike), step)):
+                product[alike[some]] = (values[some] @ dense.take(columns[some], axis=0))[:, 0]
         return product
 
 

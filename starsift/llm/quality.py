@@ -28,7 +28,7 @@ from starsift.llm.arrays import (
     ranges,
     struct_of,
 )
-from starsift.llm.tables import keep, lookup, pack, unpack
+from starsift.llm.tables import keep, pack, unpack
 from starsift.llm.words import (
     WORD_SLICE_BYTES,
     WordEncoder,
@@ -39,6 +39,7 @@ from starsift.llm.words import (
     split_words,
     vocabulary_path,
 )
+from starsift.operators.keys import lookup
 
 
 class Band(NamedTuple):

@@ -35,16 +35,8 @@ from starsift.llm.arrays import (
     slices,
 )
 from starsift.llm.bwt import TERMINATOR, merge, transform
-from starsift.llm.tables import (
-    KEY_BYTES,
-    Store,
-    document_key,
-    keep,
-    pack,
-    salted_join,
-    scratch_tables,
-    unpack,
-)
+from starsift.llm.tables import KEY_BYTES, Store, document_key, keep, pack, scratch_tables, unpack
+from starsift.operators.keys import salted_join
 
 _SHARDS_PER_MERGE = 4
 _BYTES_PER_MERGE = 1 << 18

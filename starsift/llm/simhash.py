@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import Batches, list_offsets, map_texts, owners, ranges, slices
 from starsift.llm.components import EDGES, connected_components, stars
-from starsift.llm.tables import Store, document_key, keep, lookup, pack, scratch_tables, unpack
-from starsift.operators.keys import first_per_key
+from starsift.llm.tables import Store, document_key, keep, pack, scratch_tables, unpack
+from starsift.operators.keys import first_per_key, lookup
 
 BITS = 64
 TILE_SIZE = 256

@@ -1,22 +1,19 @@
-"""Intermediate tables, row keys and joins that hold up under hot keys."""
+"""Intermediate tables, row keys, and packing that keeps input columns out of harm's way."""
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.session import default_settings, parallelism
+from starsift.session import default_settings
 from starsift.sources import files
 from starsift.sources.workspace import scratch_folder, shared_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
 KEY_BYTES = 16
-BROADCAST_ROWS = 100_000
-ROWS_PER_SALT = 256
-_MAX_SALTED_KEYS = 4_096
 # A written table cuts the lineage, so nothing will ask for the shuffle files behind it again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _EXACT_JSON = {
@@ -74,40 +71,3 @@ def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
         *(F.col("row").getField(name).alias(name) for name in fields),
         *(column.alias(name) for name, column in columns.items()),
     )
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """`salted_join`, unless the stored, narrow `table` has few enough rows to broadcast."""
-    if table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join `rows`, of which one key may hold any share, to a table with few rows per key.
-
-    The 4,096 heaviest keys are salted, which leaves no task with a key of more than a 4,096th of
-    the rows. Finding them takes a pass over the keys of `rows`. `how` is `inner` or `left`.
-    """
-    key_hash = F.xxhash64(*keys)
-    wanted = F.ceil(F.col("count") / ROWS_PER_SALT)
-    heaviest = (
-        rows.groupBy(key_hash.alias("_hash"))
-        .count()
-        .where(wanted > 1)
-        .orderBy(F.desc("count"), "_hash")
-        .limit(_MAX_SALTED_KEYS)
-        .select("_hash", F.least(wanted, F.lit(parallelism(rows.sparkSession))).alias("_salts"))
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_hash", key_hash).join(F.broadcast(heaviest), "_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
-
-    scatter = F.xxhash64(F.struct(*rows.columns).cast("string"), F.spark_partition_id())
-    left = salted(rows, F.when(salts > 1, F.pmod(scatter, salts)).otherwise(0))
-    right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")

@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.arrays import SLICE_BYTES, Batches
-from starsift.llm.tables import keep, lookup, scratch_tables
+from starsift.llm.tables import keep, scratch_tables
 from starsift.llm.task_files import create, open_stream, part_name, unused_folder
-from starsift.operators.keys import all_but_first_per_key, first_per_key
+from starsift.operators.keys import all_but_first_per_key, first_per_key, lookup
 from starsift.sources import files
 
 CHUNK_BYTES = 1 << 16

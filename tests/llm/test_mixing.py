@@ -5,8 +5,9 @@ from fractions import Fraction
 
 import pytest
 
-from starsift.llm import queries, tables
+from starsift.llm import queries
 from starsift.llm.mixing import mix_sources, plan_mix, with_copies
+from starsift.operators import keys
 from tests.llm import corpus
 from tests.llm.corpus import documents, words_of
 from tests.support import rows_of, sample_dir
@@ -71,7 +72,7 @@ def test_many_sources_without_broadcasts_and_in_any_partitioning(spark, configur
     docs = documents(spark, [(n, "w " * (n % 7), "en", f"host{n % 300}") for n in range(2_000)])
     expected = counted_rows(docs, plan_mix(docs, (1, 2, 3)))
     assert_near_targets(expected)
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 0)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert counted_rows(docs, plan_mix(docs.repartition(5), (1, 2, 3))) == expected
 

@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 import xxhash
 
-from starsift.llm import queries, simhash, tables
+from starsift.llm import queries, simhash
 from starsift.llm.components import EDGES, connected_components
 from starsift.llm.tables import scratch_tables
+from starsift.operators import keys
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 from tests.support import frame, rows_of, sample_dir
@@ -67,7 +68,7 @@ def test_links_connect_what_all_pairs_do(spark, monkeypatch, planned_for):
 
 
 def test_a_long_chain_and_a_star_without_broadcasts(spark, configure, monkeypatch):
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 0)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((9_000, leaf) for leaf in range(1_000, 2_000))]

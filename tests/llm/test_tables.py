@@ -1,26 +1,9 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.llm import tables
 from starsift.llm.task_files import create
-from tests.support import rows_of
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(
-    spark, configure, monkeypatch, how
-):
-    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(30_000).selectExpr("if(id % 3 > 0, 0, id) AS key", "id")
-    table = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
-
-    joined = tables.lookup(rows, table, ["key"], how)
-    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
-    assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 3
 
 
 def test_scratch_tables_go_when_their_block_ends(spark):
