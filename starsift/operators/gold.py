@@ -1,4 +1,4 @@
-"""From silver to gold: reviews with usable text, cleaned and labelled. No step shuffles."""
+"""From silver to gold: reviews with usable text, cleaned and labelled."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from starsift.functions import labels, rules, text
 from starsift.operators.columns import require_columns, select_present
-from starsift.operators.silver import to_silver
+from starsift.operators.silver import silver_outline, to_silver
 from starsift.schemas import GOLD_COLUMNS
 
+_TEXT_COLUMNS = {"review_body", "clean_text", "n_chars", "n_words"}
+_PREVIEW_CANDIDATES = (100, 1_000, 10_000)
+
 
 def keep_usable(silver: DataFrame) -> DataFrame:
     """Truncate the rating to whole stars; keep rows with such a rating and enough text."""
@@ -48,7 +51,11 @@ def to_gold(silver: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFra
 
 
 def curate(bronze: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) -> DataFrame:
-    """Bronze to gold in one plan with one shuffle, which carries no more than `columns` need."""
+    """Bronze to gold, shuffling no more than `columns` need. Without a text, that is little."""
+    if _TEXT_COLUMNS.isdisjoint(columns):
+        usable = silver_outline(bronze, columns).where("is_usable")
+        whole_stars = usable.withColumn("star_rating", F.col("star_rating").cast("int"))
+        return select_present(with_sentiment_label(whole_stars), columns)
     return to_gold(to_silver(bronze, needed=columns), columns)
 
 
@@ -59,6 +66,19 @@ def with_plain_text(gold: DataFrame) -> DataFrame:
     return gold.withColumn("plain_text", F.explode(unless_empty))
 
 
-def preview(rows: DataFrame, count: int = 10, key: str = "review_id") -> DataFrame:
-    """A few rows to look at, and the same ones every time."""
-    return rows.orderBy(key).limit(count)
+def preview(bronze: DataFrame, columns: Sequence[str] = GOLD_COLUMNS, count: int = 10) -> DataFrame:
+    """The `count` gold rows with the lowest ids, to look at.
+
+    Only the versions of the lowest ids are resolved, and more of them while too few reach gold.
+    """
+
+    def first_usable(candidates: DataFrame) -> DataFrame:
+        return keep_usable(to_silver(candidates, needed=columns)).orderBy("review_id").limit(count)
+
+    ids = bronze.select("review_id").dropna().orderBy("review_id")
+    for size in _PREVIEW_CANDIDATES:
+        last_id = ids.limit(size).agg(F.max("review_id")).first()[0]
+        found = first_usable(bronze.where(F.col("review_id") <= last_id))
+        if found.count() == count:
+            return to_gold(found, columns)
+    return to_gold(first_usable(bronze), columns)

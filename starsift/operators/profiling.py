@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegerType
 from starsift.functions import parsing, rules
 from starsift.functions.text import is_blank
 from starsift.operators.columns import absent_columns, stack
-from starsift.operators.silver import conform, to_silver
+from starsift.operators.silver import conform, silver_outline
 from starsift.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 
@@ -130,9 +130,9 @@ def funnel(bronze: DataFrame, by: str) -> DataFrame:
     early = conform(bronze).groupBy(by).agg(
         F.count("*").alias("bronze_rows"), F.count_if(rules.is_valid()).alias("valid_rows")
     )
-    silver = to_silver(bronze, needed=[by])
+    silver = silver_outline(bronze, [by])
     late = silver.groupBy(by).agg(
-        F.count("*").alias("silver_rows"), F.count_if(rules.has_usable_text()).alias("gold_rows")
+        F.count("*").alias("silver_rows"), F.count_if("is_usable").alias("gold_rows")
     )
     return (
         stack(early, late)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions import parsing, rules
 from starsift.operators.columns import lowercase_columns, require_columns
-from starsift.operators.keys import all_but_first_per_key, first_per_key
+from starsift.operators.keys import BROADCAST_ROWS, all_but_first_per_key, first_per_key
 from starsift.schemas import REQUIRED_COLUMNS
+from starsift.sources.workspace import materialize
 
 # Of two deliveries, the later one has the greater values in these columns.
 ARRIVAL_ORDER = ("arrived_at", "delivery_id")
@@ -75,6 +76,33 @@ def to_silver(bronze: DataFrame, needed: Collection[str] | None = None) -> DataF
     return deduplicate(keep_valid(conform(bronze)), needed)
 
 
+def silver_outline(bronze: DataFrame, needed: Collection[str]) -> DataFrame:
+    """The required and `needed` columns of `to_silver`, with `is_usable` in place of the body.
+
+    Bodies decide only between versions that tie in all that ranks ahead of them, and matter only
+    if those versions differ in what is returned. They are shuffled for such reviews alone.
+    """
+    valid = keep_valid(conform(bronze))
+    *ahead, _ = _FIRST_TIE_BREAKERS
+    identity = ["review_id", "review_date", *ahead]
+    optional = [name for name in valid.columns if name in needed and name not in REQUIRED_COLUMNS]
+    shown = F.struct(rules.has_usable_text().alias("is_usable"), *optional).alias("shown")
+    versions = (
+        valid.select(*identity, shown)
+        .groupBy(identity)
+        .agg(F.min("shown").alias("shown"), (F.min("shown") != F.max("shown")).alias("is_tied"))
+    )
+    leaders = materialize(first_per_key(versions, ["review_id"], [F.desc("review_date"), *ahead]))
+
+    survivors = leaders.where("NOT is_tied").drop("is_tied")
+    tied = leaders.where("is_tied").select("review_id")
+    if ties := tied.count():
+        tied = F.broadcast(tied) if ties <= BROADCAST_ROWS else tied
+        rivals = valid.join(tied, "review_id", "left_semi")
+        survivors = survivors.union(deduplicate(rivals, needed).select(*identity, shown))
+    return survivors.select(*identity, "shown.*")
+
+
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Every bronze row that `to_silver` leaves out, whole, with `reason` and `missing_fields`.
 

@@ -8,6 +8,7 @@ from starsift.operators import gold, trends
 from starsift.operators.quality import label_summary
 from starsift.operators.silver import to_silver
 from starsift.plans import inputs
+from starsift.schemas import GOLD_COLUMNS
 from starsift.sources import layers
 from starsift.sources.tables import spread
 from starsift.sources.workspace import materialize
@@ -24,8 +25,7 @@ def sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show ten gold rows for a look before training. Only those ten texts are cleaned."""
     shown = "review_id", "product_id", "clean_text", "sentiment_label", "star_rating", "review_date"
-    usable = gold.keep_usable(to_silver(inputs.bronze(spark, data_dir), needed=shown))
-    return gold.to_gold(gold.preview(usable), shown)
+    return gold.preview(inputs.bronze(spark, data_dir), shown)
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def latest_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each product's sentiment, ratings, customers and votes."""
-    return trends.product_summary(inputs.gold(spark, data_dir))
+    columns = [name for name in GOLD_COLUMNS if name != "clean_text"]
+    return trends.product_summary(inputs.gold(spark, data_dir, columns))
 
 
 def product_sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:

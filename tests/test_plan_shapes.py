@@ -5,10 +5,11 @@ import re
 import pytest
 
 from starsift.ml.naive_bayes import NaiveBayes
-from starsift.operators.gold import to_gold
+from starsift.operators.gold import curate, to_gold
 from starsift.operators.silver import conform
 from starsift.operators.terms import count_terms
 from starsift.plans import features, inputs, quality, sentiment
+from tests.support import bronze_frame, review
 
 
 @pytest.fixture
@@ -39,6 +40,20 @@ def test_reports_read_only_their_columns_and_push_their_filters(plan, configure)
     assert "review_text" not in plan(features.class_weights)
 
 
+def test_a_preview_resolves_only_its_candidates(plan, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    assert "LessThanOrEqual(review_id," in plan(sentiment.gold_preview)
+
+
+def test_bodies_are_shuffled_only_for_reviews_that_still_tie(spark, plan):
+    settled = [review("A"), review("A", review_body="Another usable text")]
+    assert "Exchange" not in plan(curate(bronze_frame(spark, settled), ["review_id"]))
+    tied = bronze_frame(spark, [*settled, review("A", review_body="no")])
+    text = plan(curate(tied, ["review_id"]))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi", text, re.DOTALL)
+
+
 def test_silver_becomes_gold_without_a_shuffle_or_python(plan):
     text = plan(lambda spark, data_dir: to_gold(conform(inputs.bronze(spark, data_dir))))
     assert "Exchange" not in text and "Python" not in text
