@@ -71,9 +71,11 @@ def compare_variants(scored: DataFrame) -> DataFrame:
     positions = with_window_columns(
         scored, ["run_name"], ["f1_score", "run_id"], {"position": RowNumber()}
     ).select(F.col("run_name").alias("variant"), "position", "f1_score")
+    # With the position in the key, the runs of one name spread over all tasks.
+    middle = F.expr("explode(array((runs + 1) DIV 2, runs DIV 2 + 1))")
+    is_middle = F.expr("variant <=> run_name AND position = middle")
     return (
-        positions.join(summary, F.col("variant").eqNullSafe(F.col("run_name")))
-        .where((2 * F.col("position") - F.col("runs")).between(0, 2))
+        positions.join(summary.withColumn("middle", middle), is_middle)
         .groupBy(summary.columns)
         .agg(F.avg("f1_score").alias("median_f1"))
         .select(*summary.columns[:4], "median_f1", *summary.columns[4:])

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.operators.keys import salted_join
 from starsift.operators.windows import EarlierMax, RowNumber, with_window_columns
 from starsift.sources.change_log import ChangeLog
 from starsift.sources.workspace import materialize
@@ -15,6 +16,12 @@ _VERSION_SCHEMA = (
     " f1_score double, model_path string, description string, tags map<string, string>"
 )
 _RUN_ORDER = ("started_at", "run_id")
+# A version with this tag, which gives the reason, is kept on record but never becomes current.
+REJECTED = "rejected"
+
+
+def _is_rejected() -> Column:
+    return F.map_contains_key("tags", REJECTED)
 
 
 class ModelRegistry:
@@ -29,16 +36,16 @@ class ModelRegistry:
         self._table = ChangeLog.create(spark, path, schema, ["experiment", "model_version"])
 
     def versions(self) -> DataFrame:
-        """All versions, with a `registry_tag` of 'current' or 'superseded'."""
+        """All versions, with a `registry_tag` of 'current', 'superseded' or 'rejected'."""
         stored = self._table.read()
-        is_current = F.col("model_version") == F.col("last_version")
-        tag = F.when(is_current, "current").otherwise("superseded").alias("registry_tag")
-        return stored.join(self._standings(), "experiment").select(*stored.columns, tag)
+        is_current = F.col("model_version") == F.col("current_version")
+        tag = F.when(_is_rejected(), REJECTED).when(is_current, "current").otherwise("superseded")
+        return self._with_standings(stored).select(*stored.columns, tag.alias("registry_tag"))
 
     def current_model_path(self, experiment: str) -> str:
-        """Where the model of the experiment's highest version is saved."""
-        of_experiment = self._table.read().where(F.col("experiment") == experiment)
-        path = of_experiment.agg(F.max_by("model_path", "model_version")).first()[0]
+        """Where the model of the experiment's current version is saved."""
+        accepted = self._table.read().where((F.col("experiment") == experiment) & ~_is_rejected())
+        path = accepted.agg(F.max_by("model_path", "model_version")).first()[0]
         if path is None:
             raise LookupError(f"No saved model is registered for {experiment}")
         return path
@@ -48,11 +55,11 @@ class ModelRegistry:
     ) -> None:
         """Add `runs` as the next versions, oldest first. A run is never registered twice."""
         fresh = runs.join(self._table.read().select("run_id"), "run_id", "left_anti")
-        self._add(fresh.join(self._standings(), "experiment", "left"), description, tags or {})
+        self._add(self._with_standings(fresh), description, tags or {})
 
     def register_improvements(self, runs: DataFrame) -> None:
         """Add each run whose F1 beats every registered version and every run started before it."""
-        challengers = runs.join(self._standings(), "experiment", "left").where(
+        challengers = self._with_standings(runs).where(
             F.isnull("best_f1") | (F.col("f1_score") > F.col("best_f1"))
         )
         improvements = with_window_columns(
@@ -60,11 +67,14 @@ class ModelRegistry:
         ).where(F.isnull("bar") | (F.col("f1_score") > F.col("bar")))
         self._add(improvements, "Best macro F1 so far", {"chosen_by": "f1_score"})
 
-    def _standings(self) -> DataFrame:
+    def _with_standings(self, rows: DataFrame) -> DataFrame:
         by_experiment = self._table.read().groupBy("experiment")
-        return by_experiment.agg(
-            F.max("model_version").alias("last_version"), F.max("f1_score").alias("best_f1")
+        standings = by_experiment.agg(
+            F.max("model_version").alias("last_version"),
+            F.max(F.when(~_is_rejected(), F.col("model_version"))).alias("current_version"),
+            F.max("f1_score").alias("best_f1"),
         )
+        return salted_join(rows, standings, ["experiment"], "left")
 
     def _add(self, runs: DataFrame, description: str, tags: Mapping[str, str]) -> None:
         numbered = with_window_columns(
