@@ -33,18 +33,21 @@ class Blocks:
     tasks: int
     idf: Broadcast
 
-    def total(self, summarize: kernels.Summary, shape: tuple[int, ...]) -> np.ndarray:
+    def total(
+        self, summarize: kernels.Summary, shape: tuple[int, ...], precision: type = np.float32
+    ) -> np.ndarray:
         """One pass: each task gives `summarize` its blocks, and the resulting arrays are added."""
         size, idf, parts = math.prod(shape), self.idf, self.tasks
         sums = self.rows.mapInArrow(
-            lambda batches: kernels.summarize_blocks(batches, summarize, idf.value), _BYTES
+            lambda batches: kernels.summarize_blocks(batches, summarize, idf.value, precision),
+            _BYTES,
         )
-        fan_in = max(2, _MAX_FETCHED_BYTES // (size * np.dtype(np.float32).itemsize))
+        fan_in = max(2, _MAX_FETCHED_BYTES // max(1, size * np.dtype(precision).itemsize))
         while parts > fan_in:
             parts = math.ceil(parts / fan_in)
-            merge = partial(kernels.merge_sums, size=size)
+            merge = partial(kernels.merge_sums, size=size, precision=precision)
             sums = sums.repartition(parts).mapInArrow(merge, _BYTES)
-        return kernels.add_sums(sums.toArrow().to_batches(), size).reshape(shape)
+        return kernels.add_sums(sums.toArrow().to_batches(), size, precision).reshape(shape)
 
 
 @contextmanager
@@ -56,5 +59,10 @@ def training_blocks(data: Dataset) -> Iterator[Blocks]:
     )
     worthwhile = min(parallelism(data.spark), data.n_train // _MIN_ROWS_PER_TASK)
     tasks = max(worthwhile, data.n_train // _MAX_ROWS_PER_TASK + 1)
-    with cached(packed.coalesce(tasks)) as rows:
-        yield Blocks(rows, tasks, data.spark.sparkContext.broadcast(data.vectorizer.idf))
+    idf = data.spark.sparkContext.broadcast(data.vectorizer.idf)
+    try:
+        with cached(packed.coalesce(tasks)) as rows:
+            yield Blocks(rows, tasks, idf)
+    finally:
+        fitted.unpersist()
+        idf.unpersist()

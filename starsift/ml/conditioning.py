@@ -10,9 +10,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from starsift.ml import kernels, lbfgs
 from starsift.ml.blocks import Blocks
@@ -22,6 +19,21 @@ _CORRELATED_TERMS = 1_024
 _CORRELATION_KEPT = 0.98
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by halves.
+
+    `np.linalg.inv` can deadlock in OpenBLAS once the process has forked, as it does to start Spark.
+    """
+    half = len(matrix) // 2
+    if not half:
+        return 1 / matrix
+    top = _inverse(matrix[:half, :half])
+    link = top @ matrix[:half, half:]
+    bottom = _inverse(matrix[half:, half:] - matrix[half:, :half] @ link)
+    across = -link @ bottom
+    return np.vstack([np.hstack([top - across @ link.T, across]), np.hstack([across.T, bottom])])
+
+
 @dataclass(frozen=True)
 class Scatter:
     """How the training vectors spread around their `means`, with a last column for the intercept.
@@ -48,14 +60,11 @@ class Scatter:
             products.reshape(leading, leading) - np.outer(sums[:leading], means[:leading]),
         )
 
-    def preconditioners(
-        self, spark: SparkSession, curvatures: Iterable[float]
-    ) -> dict[float, lbfgs.Preconditioner]:
+    def preconditioners(self, curvatures: Iterable[float]) -> dict[float, lbfgs.Preconditioner]:
         """One for each given second derivative of a row's loss."""
-        distinct = sorted(set(curvatures))
         return {
-            curvature: partial(self._step, 1 + curvature * self._diagonal, inverse)
-            for curvature, inverse in zip(distinct, self._corner_inverses(spark, distinct))
+            each: partial(self._step, 1 + each * self._diagonal, self._corner_inverse(each))
+            for each in set(curvatures)
         }
 
     @property
@@ -63,19 +72,10 @@ class Scatter:
         # The added 1 keeps rare terms from being told apart by noise.
         return 1 + self.squares
 
-    def _corner_inverses(self, spark: SparkSession, curvatures: list[float]) -> list[np.ndarray]:
-        """Each is found in a task, where BLAS cannot start threads that fight for busy cores."""
+    def _corner_inverse(self, curvature: float) -> np.ndarray:
         corner = _CORRELATION_KEPT * self.products
         np.fill_diagonal(corner, self._diagonal[: len(corner)])
-
-        @F.arrow_udf("binary")
-        def inverse(numbers: pa.Array) -> pa.Array:
-            hessians = (np.eye(len(corner)) + curvatures[n] * corner for n in numbers.to_pylist())
-            return pa.array([np.linalg.inv(h).astype(np.float32).tobytes() for h in hessians])
-
-        inverses = spark.range(len(curvatures), numPartitions=len(curvatures)).select(inverse("id"))
-        cells = inverses.toArrow()[0].to_pylist()
-        return [np.frombuffer(cell, np.float32).reshape(corner.shape) for cell in cells]
+        return _inverse(np.eye(len(corner)) + curvature * corner).astype(np.float32)
 
     def _step(self, diagonal: np.ndarray, inverse: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         leading = len(inverse)

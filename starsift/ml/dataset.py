@@ -1,7 +1,8 @@
 """A train/test split made ready for any number of classifiers."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +25,17 @@ class Dataset:
     """Both sides of a split as TF-IDF vectors, with a vocabulary fitted on the training side only.
 
     `texts` has each review's `text`, `sentiment_label` and `split`; the vectors are computed from
-    it when they are read. `label_rows` counts the training rows of each label.
+    it when they are read. `label_rows` counts the training rows of each label. `fingerprint` is a
+    digest of all that a model depends on: texts, labels, split and vocabulary size. `settings` tell
+    how the dataset was made, for the runs that use it to record.
     """
 
     texts: DataFrame
     vectorizer: Vectorizer
     label_rows: dict[str, int]
     n_test: int
+    fingerprint: str
+    settings: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def prepare(cls, reviews: DataFrame, text_col: str, max_terms: int = MAX_TERMS) -> "Dataset":
@@ -40,14 +45,17 @@ class Dataset:
         """
         texts = reviews.select(F.col(text_col).alias("text"), "sentiment_label", "split")
         sizes = [F.count_if(F.col("split") == side) for side in ("train", "test")]
-        per_label = texts.groupBy("sentiment_label").agg(*sizes)
+        digest = F.sum(F.xxhash64(*texts.columns).cast("decimal(38, 0)"))
+        per_label = texts.groupBy("sentiment_label").agg(*sizes, digest)
         counts = collect_at_most(per_label, _MAX_LABELS, "labels")
-        if any(name is None for name, _, _ in counts):
+        if any(name is None for name, *_ in counts):
             raise ValueError("Every review needs a sentiment_label")
-        label_rows = {name: n_train for name, n_train, _ in sorted(counts) if n_train}
+        label_rows = {name: n_train for name, n_train, *_ in sorted(counts) if n_train}
 
         fitted = Vectorizer.fit(_side(texts, "train"), "text", max_terms, sum(label_rows.values()))
-        return cls(texts, fitted, label_rows, n_test=sum(n_test for _, _, n_test in counts))
+        n_test = sum(n_test for _, _, n_test, _ in counts)
+        fingerprint = f"{sum(int(digest) for *_, digest in counts)}:{len(fitted)}"
+        return cls(texts, fitted, label_rows, n_test, fingerprint, {"max_terms": max_terms})
 
     @cached_property
     def train(self) -> DataFrame:
@@ -82,9 +90,3 @@ class Dataset:
     @property
     def n_train(self) -> int:
         return sum(self.label_rows.values())
-
-    @cached_property
-    def fingerprint(self) -> str:
-        """A digest of all that a model depends on: texts, labels, split and vocabulary size."""
-        total = F.sum(F.xxhash64(*self.texts.columns).cast("decimal(38, 0)"))
-        return f"{self.texts.agg(total).first()[0]}:{len(self.vectorizer)}"

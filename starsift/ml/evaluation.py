@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.ml.models import LinearModel
+from starsift.ml.models import LinearModel, SentimentModel
+from starsift.operators.columns import stack
 
 SCORES = ("precision", "recall", "f1_score")
 
@@ -16,14 +17,20 @@ def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.agg(F.count("*").alias("pairs"))
 
 
-def held_out_confusion(models: Mapping[str, LinearModel], test: DataFrame) -> DataFrame:
-    """The confusion table of each `model_name`, from one pass over the test vectors."""
-    answers = [model.prediction(test.sparkSession)["predicted_label"] for model in models.values()]
-    by_model = F.map_from_arrays(F.lit(list(models)), F.array(*answers))
-    predictions = test.select(
-        "sentiment_label", F.explode(by_model).alias("model_name", "predicted_label")
-    )
-    return confusion(predictions, ["model_name"])
+def held_out_confusion(models: Mapping[str, SentimentModel], test: DataFrame) -> DataFrame:
+    """The confusion table of each `model_name`. All linear models share one pass over `test`."""
+    linear = {name: model for name, model in models.items() if isinstance(model, LinearModel)}
+    predictions = [
+        model.predict(test).withColumn("model_name", F.lit(name))
+        for name, model in models.items()
+        if name not in linear
+    ]
+    if linear:
+        answers = [each.prediction(test.sparkSession).predicted_label for each in linear.values()]
+        by_model = F.map_from_arrays(F.lit(list(linear)), F.array(*answers))
+        each_answer = F.explode(by_model).alias("model_name", "predicted_label")
+        predictions.append(test.select("sentiment_label", each_answer))
+    return stack(*(confusion(part, ["model_name"]) for part in predictions))
 
 
 def served_confusion(served: DataFrame, truth: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -138,8 +138,8 @@ def pack_blocks(
         yield pa.record_batch({"bytes": [pickle.dumps(block)]})
 
 
-def _as_row(sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"bytes": [sums.astype(np.float32).tobytes()]})
+def _as_row(sums: np.ndarray, precision: type) -> pa.RecordBatch:
+    return pa.record_batch({"bytes": [sums.astype(precision).tobytes()]})
 
 
 def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
@@ -147,23 +147,35 @@ def _cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
 
 
 def summarize_blocks(
-    batches: Iterator[pa.RecordBatch], summarize: Summary, idf: np.ndarray
+    batches: Iterator[pa.RecordBatch], summarize: Summary, idf: np.ndarray, precision: type
 ) -> Iterator[pa.RecordBatch]:
     """One row with the sums that `summarize` takes over a task's packed blocks."""
-    yield _as_row(summarize(map(pickle.loads, _cells(batches)), idf))
+    yield _as_row(summarize(map(pickle.loads, _cells(batches)), idf), precision)
 
 
-def add_sums(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+def add_sums(batches: Iterable[pa.RecordBatch], size: int, precision: type) -> np.ndarray:
     """The total of rows that each hold `size` sums."""
     total = np.zeros(size)
     for cell in _cells(batches):
-        total += np.frombuffer(cell, np.float32)
+        total += np.frombuffer(cell, precision)
     return total
 
 
-def merge_sums(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def merge_sums(
+    batches: Iterator[pa.RecordBatch], size: int, precision: type
+) -> Iterator[pa.RecordBatch]:
     """`add_sums` as one row of the same kind."""
-    yield _as_row(add_sums(batches, size))
+    yield _as_row(add_sums(batches, size, precision), precision)
+
+
+def weights_by_label(blocks: Iterable[Block], idf: np.ndarray, label_count: int) -> np.ndarray:
+    """Each term's summed weight under each label, one label after the other."""
+    totals = np.zeros(label_count * len(idf))
+    for labels, factors, by_review, _ in blocks:
+        rows, terms = _occurrences(by_review, len(idf))
+        cells = labels[rows].astype(np.int64) * len(idf) + terms
+        totals += np.bincount(cells, factors[rows] * idf[terms], len(totals))
+    return totals
 
 
 def column_moments(blocks: Iterable[Block], idf: np.ndarray, leading: int) -> np.ndarray:

@@ -10,6 +10,7 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -97,14 +98,14 @@ class _LabelFit:
 
 
 def fit_together(
-    classifiers: Mapping[str, LinearClassifier], data: Dataset
+    classifiers: Mapping[str, LinearClassifier], data: Dataset, blocks: Blocks | None = None
 ) -> Iterator[tuple[str, LinearModel]]:
     """Fit all `classifiers` on shared passes, and yield each named model as soon as it is done."""
     if not classifiers:
         return
-    with training_blocks(data) as blocks:
+    with nullcontext(blocks) if blocks else training_blocks(data) as blocks:
         scatter = Scatter.measure(blocks, len(data.vectorizer))
-        steering = scatter.preconditioners(data.spark, (c.curvature for c in classifiers.values()))
+        steering = scatter.preconditioners(c.curvature for c in classifiers.values())
         pending = {
             name: [_LabelFit(c, data, label, steering[c.curvature]) for label in data.labels]
             for name, c in classifiers.items()

@@ -65,7 +65,7 @@ class LinearModel(SentimentModel):
     coefficients: np.ndarray
     intercepts: np.ndarray
 
-    def prediction(self, spark: SparkSession) -> Column:
+    def prediction(self, spark: SparkSession, features: str = "features") -> Column:
         """The struct (predicted_label, decision_score) for a row's `features`."""
         if not self.labels:
             return F.lit(None).cast(_PREDICTION_TYPE)
@@ -79,7 +79,7 @@ class LinearModel(SentimentModel):
                 [names.take(best), scores], ["predicted_label", "decision_score"]
             )
 
-        return classify("features")
+        return classify(features)
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         predicted = vectors.withColumn("_prediction", self.prediction(vectors.sparkSession))

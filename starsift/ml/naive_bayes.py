@@ -4,19 +4,28 @@ MLlib's version also smooths the class priors. Here a prior is the label's plain
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.ml.blocks import Blocks
 from starsift.ml.dataset import Dataset
 from starsift.ml.features import vector_entries
+from starsift.ml.kernels import weights_by_label
 from starsift.ml.models import LinearModel
 from starsift.operators.keys import top_per_key
 
 
-def term_totals(data: Dataset) -> np.ndarray:
-    """Each term's summed weight under each label: all that any smoothing strength needs."""
+def term_totals(data: Dataset, blocks: Blocks | None = None) -> np.ndarray:
+    """Each term's summed weight under each label: all that any smoothing strength needs.
+
+    Where the training side is cached as `blocks` anyway, its texts need not be read again.
+    """
+    shape = len(data.labels), len(data.vectorizer)
+    if blocks is not None:
+        return blocks.total(partial(weights_by_label, label_count=shape[0]), shape, np.float64)
     sums = (
         data.train.select("label", vector_entries("features"))
         .groupBy("label", "term_index")
@@ -24,7 +33,7 @@ def term_totals(data: Dataset) -> np.ndarray:
     )
     # There is at most one row per label and vocabulary term.
     labels, terms, weights = (column.to_numpy() for column in sums.toArrow().columns)
-    totals = np.zeros((len(data.labels), len(data.vectorizer)))
+    totals = np.zeros(shape)
     totals[labels, terms] = weights
     return totals
 

@@ -1,18 +1,23 @@
 """The classifiers that a sweep compares, and fitting several of them with shared work."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from ast import literal_eval
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass, field, fields
 from functools import cache
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator
 from pyspark.ml.param import Params
 
+from starsift.ml.blocks import training_blocks
 from starsift.ml.dataset import Dataset
 from starsift.ml.linear import LinearClassifier, LinearSvm, LogisticRegression, fit_together
 from starsift.ml.models import MllibModel, SentimentModel
 from starsift.ml.naive_bayes import NaiveBayes, term_totals
 
+_FAMILIES = {family.__name__: family for family in (LogisticRegression, LinearSvm, NaiveBayes)}
+
 
 class Classifier(Protocol):
     """Anything that fits a model on a prepared split."""
@@ -22,11 +27,20 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class Variant:
-    """A named classifier, of this library or of `pyspark.ml`, and the parameters to record."""
+    """A named classifier, of this library or of `pyspark.ml`, and what to record with its run."""
 
     name: str
     classifier: Classifier | Estimator
     params: Mapping[str, Any] = field(default_factory=dict)
+    tags: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def settings(self) -> dict[str, Any]:
+        """The classifier's `family` and all its settings, as `classifier_from` reads them."""
+        family = type(self.classifier)
+        if family in _FAMILIES.values():
+            return {"family": family.__name__, **asdict(self.classifier)}
+        return {"family": f"{family.__module__}.{family.__name__}", "recipe": self.recipe}
 
     @property
     def recipe(self) -> str:
@@ -34,6 +48,22 @@ class Variant:
         return f"{_settings(self.classifier)} {sorted(self.params.items())}"
 
 
+def from_tags(settings_class: type, tags: Mapping[str, str]) -> Any:
+    """A dataclass of plain settings, from a run's tags that hold each of its fields as text."""
+    values = {
+        each.name: tags[each.name] if each.type is str else literal_eval(tags[each.name])
+        for each in fields(settings_class)
+    }
+    return settings_class(**values)
+
+
+def classifier_from(tags: Mapping[str, str]) -> Classifier:
+    """The classifier whose `Variant.settings` a run has recorded."""
+    if tags.get("family") not in _FAMILIES:
+        raise ValueError(f"Cannot rebuild a classifier of the family {tags.get('family')}")
+    return from_tags(_FAMILIES[tags["family"]], tags)
+
+
 def _settings(value: Any) -> str:
     # An MLlib estimator prints as a random id, which would never match that of an earlier run.
     if not isinstance(value, Params):
@@ -59,29 +89,30 @@ VARIANTS_BY_NAME = {variant.name: variant for variant in STANDARD_VARIANTS}
 
 
 def fit_variants(
-    variants: Iterable[Variant],
+    variants: Sequence[Variant],
     data: Dataset,
     on_start: Callable[[Variant], None] = lambda variant: None,
 ) -> Iterator[tuple[str, SentimentModel]]:
     """Yield each variant's name and model as soon as it is fitted.
 
-    Naive Bayes variants share one aggregate. The linear ones come last and share their passes.
+    Naive Bayes variants share one aggregate. The linear ones come last and share their passes, and
+    if there are any, both kinds work on one cached copy of the training side.
     """
-    totals = cache(lambda: term_totals(data))
-    linear = []
-    for variant in variants:
-        classifier = variant.classifier
-        if isinstance(classifier, LinearClassifier):
-            linear.append(variant)
-            continue
-        on_start(variant)
-        if isinstance(classifier, NaiveBayes):
-            yield variant.name, classifier.fit(data, totals())
-        elif isinstance(classifier, Estimator):
-            yield variant.name, MllibModel.fit(classifier, data)
-        else:
-            yield variant.name, classifier.fit(data)
-
-    for variant in linear:
-        on_start(variant)
-    yield from fit_together({variant.name: variant.classifier for variant in linear}, data)
+    linear = [variant for variant in variants if isinstance(variant.classifier, LinearClassifier)]
+    with training_blocks(data) if linear else nullcontext() as blocks:
+        totals = cache(lambda: term_totals(data, blocks))
+        for variant in variants:
+            classifier = variant.classifier
+            if isinstance(classifier, LinearClassifier):
+                continue
+            on_start(variant)
+            if isinstance(classifier, NaiveBayes):
+                yield variant.name, classifier.fit(data, totals())
+            elif isinstance(classifier, Estimator):
+                yield variant.name, MllibModel.fit(classifier, data)
+            else:
+                yield variant.name, classifier.fit(data)
+
+        for variant in linear:
+            on_start(variant)
+        yield from fit_together({each.name: each.classifier for each in linear}, data, blocks)

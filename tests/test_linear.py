@@ -118,6 +118,13 @@ def test_the_scatter_matches_a_dense_computation(labelled, dataset, monkeypatch)
     np.testing.assert_allclose(scatter.products, expected[:20, :20], atol=1e-5)
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 77])
+def test_inverting_by_halves(size):
+    rows = np.random.default_rng(size).normal(size=(50, size))
+    matrix = np.eye(size) + rows.T @ rows
+    np.testing.assert_allclose(conditioning._inverse(matrix) @ matrix, np.eye(size), atol=1e-9)
+
+
 def test_knowing_how_terms_overlap_saves_passes_but_moves_no_minimum(dataset, models, monkeypatch):
     monkeypatch.setattr(conditioning, "_CORRELATED_TERMS", 0)
     unaware = CLASSIFIERS["plain logistic"].fit(dataset).diagnostics
