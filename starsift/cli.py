@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import feed, ingestion, training
+from starsift.jobs import feed, ingestion, retraining, training
 from starsift.jobs.ingestion import Folders
 from starsift.ml.evaluation import SCORES
 from starsift.ml.variants import VARIANTS_BY_NAME
@@ -18,14 +18,16 @@ from starsift.plans.catalogue import ready_made_queries
 from starsift.schemas import FEED_SCHEMA, PREDICTION_LOG_SCHEMA
 from starsift.session import build_session
 from starsift.sources import files, layers
+from starsift.sources.change_log import ChangeLog
 from starsift.sources.raw_files import stream_raw
 from starsift.streaming import curation, monitors
-from starsift.streaming.runtime import Target, read_inbox
+from starsift.streaming.runtime import BATCH_BYTES, Target, read_inbox
 from starsift.tracking.history import leaderboard, metric_changes, scored_runs
 from starsift.tracking.registry import ModelRegistry
 from starsift.tracking.store import RunStore
 
 _FEED_STREAMS = {
+    "ingestion": curation.start_ingestion,
     "silver": curation.start_silver_upsert,
     "gold": curation.start_gold_append,
     "daily-sentiment": monitors.start_daily_sentiment,
@@ -72,6 +74,13 @@ def refine(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(gold.limit(5))
 
 
+def build_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild gold from the stored silver layer, such as one that a stream keeps current."""
+    folders = Folders.under(args.root)
+    silver = layers.read_layer(spark, folders.silver)
+    ingestion.build_gold(silver, folders.gold, _store(spark, args), by_month=args.by_month)
+
+
 def apply_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new and corrected reviews into layers that were ingested with --by-month."""
     folders = Folders.under(args.root)
@@ -89,7 +98,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         seed=args.seed,
         max_terms=args.max_terms,
     )
-    data = setup.prepare(layers.read_layer(spark, Folders.under(args.root).gold))
+    data = setup.load(spark, Folders.under(args.root).gold)
     variants = [VARIANTS_BY_NAME[name] for name in args.variants]
     models_path = files.join(args.root, "models")
     results = training.run_sweep(data, _store(spark, args), models_path, variants)
@@ -97,6 +106,21 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(ranked.select("model_rank", "model_name", *SCORES, "registered"))
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit one variant on today's gold layer, and promote it if it beats the current model."""
+    gold = layers.read_layer(spark, Folders.under(args.root).gold)
+    places = _registry(spark, args), _store(spark, args), files.join(args.root, "models")
+    promoted = retraining.retrain(gold, VARIANTS_BY_NAME[args.variant], *places)
+    print("The new version is", "current" if promoted else "rejected")
+
+
+def repeat(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repeat training runs from their records alone, and compare the results."""
+    models_path = files.join(args.root, "models")
+    compared = retraining.repeat_runs(_store(spark, args), args.runs, models_path)
+    _show(compared.select("run_name", "metrics.f1_score", "repeated_f1", "changed_predictions"))
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Predict the sentiment of every gold review with a saved model."""
     model_path = args.model or _registry(spark, args).current_model_path(args.experiment)
@@ -135,6 +159,11 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     running.awaitTermination()
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a snapshot of a table that a stream upserts into, and list its expired folders."""
+    print(*ChangeLog.open(spark, args.table).compact(), sep="\n")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of review tables."""
     result = ready_made_queries()[args.name](spark, args.data)
@@ -175,6 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--by-month", action="store_true", help="store silver and gold by month")
     command.add_argument("--quarantine", help="folder to replace with the rows that miss silver")
 
+    command = add(build_gold, on_layers=True)
+    command.add_argument("--by-month", action="store_true", help="store gold by month")
+
     command = add(apply_feed, on_layers=True)
     command.add_argument("--feed", required=True, help="Parquet table of deliveries")
 
@@ -188,6 +220,12 @@ def _parser() -> argparse.ArgumentParser:
         "--variants", nargs="+", choices=VARIANTS_BY_NAME, default=list(VARIANTS_BY_NAME)
     )
 
+    command = add(retrain, on_layers=True)
+    command.add_argument("--variant", choices=VARIANTS_BY_NAME, default="LR_C1")
+
+    command = add(repeat, on_layers=True)
+    command.add_argument("--runs", type=int, nargs="+", required=True, help="ids of training runs")
+
     command = add(score, on_layers=True)
     command.add_argument("--model", help="model folder (default: the current registered one)")
     command.add_argument("--output", required=True, help="folder to replace with the predictions")
@@ -200,11 +238,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True)
     command.add_argument("--checkpoint", required=True)
     command.add_argument("--interval", help="such as '1 minute' (default: catch up, then stop)")
-    command.add_argument("--batch-bytes", type=int, default=2**36, help="input size of one batch")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input of one batch")
     command.add_argument("--no-quotes", action="store_true", help="as in ingest, for bronze")
     command.add_argument("--model", help="model folder, for the scoring job")
     command.add_argument("--truth", help="labelled reviews, for the model-metrics job")
 
+    command = add(compact, on_layers=False)
+    command.add_argument("--table", required=True, help="folder of the table")
+
     command = add(query, on_layers=False)
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     command.add_argument("--data", required=True, help="folder that holds <table>.parquet")

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.jobs.ingestion import Folders
 from starsift.plans import inputs
 from starsift.schemas import FEED_SCHEMA, PREDICTION_LOG_SCHEMA
 from starsift.sources.change_log import ChangeLog
@@ -46,6 +47,12 @@ def stream_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, _replay_feed(spark, data_dir, curation.start_gold_append))
 
 
+def stream_full_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep bronze, silver, gold and the manifest in step with the feed, and return gold."""
+    root = _replay_feed(spark, data_dir, curation.start_ingestion)
+    return read_layer(spark, Folders.under(root).gold).drop("arrived_at")
+
+
 def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the label counts of each review day up to date, however late its reviews arrive."""
     path = _replay_feed(spark, data_dir, monitors.start_daily_sentiment)

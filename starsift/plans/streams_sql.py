@@ -17,6 +17,9 @@ _DELIVERIES = f"deliveries AS (SELECT DISTINCT * {SILVER_TYPES} FROM review_feed
 
 STREAM_BRONZE_INGESTION = LOADED_ROWS_WITH_FILE
 STREAM_SILVER_UPSERT = LATEST_DELIVERIES
+STREAM_FULL_INGESTION = f"""
+SELECT {GOLD_COLUMNS}, delivery_id FROM ({LATEST_DELIVERIES}) WHERE {IS_USABLE}
+"""
 
 # The gold stream keeps one of these rows per review id: the one that it happens to read first.
 USABLE_DELIVERIES = f"""

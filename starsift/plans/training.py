@@ -1,11 +1,14 @@
 """Queries that fit, apply and compare sentiment classifiers."""
 
+from dataclasses import asdict
+
 from pyspark.ml import classification
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs import training
-from starsift.jobs.ingestion import refine
+from starsift.jobs import retraining, training
+from starsift.jobs.feed import refresh_gold
+from starsift.jobs.ingestion import build_gold, refine
 from starsift.jobs.training import TrainingSetup
 from starsift.ml import studies
 from starsift.ml.dataset import Dataset
@@ -14,9 +17,12 @@ from starsift.ml.models import load_model, read_coefficients
 from starsift.ml.naive_bayes import telling_terms
 from starsift.ml.variants import BAYES_VARIANTS, STANDARD_VARIANTS, VARIANTS_BY_NAME, Variant
 from starsift.operators.gold import with_plain_text
+from starsift.operators.silver import to_silver
 from starsift.plans import inputs
 from starsift.plans.inputs import TEXT, Site
+from starsift.schemas import GOLD_COLUMNS
 from starsift.sources import layers
+from starsift.sources.tables import table_path
 from starsift.sources.workspace import materialize
 from starsift.tracking.registry import ModelRegistry
 
@@ -29,40 +35,88 @@ def _held_out_predictions(spark: SparkSession, data_dir: str, variant: str) -> D
     return model.score(held_out, TEXT).drop(TEXT, "split")
 
 
-def _experiment_records(variant: Variant, data: Dataset) -> DataFrame:
-    site = Site.new(data.spark, "training")
-    outcome = training.run_experiment(
-        variant.name, variant.classifier, variant.params, data, site.store, site.path("models")
-    )
-    records = site.store.records([outcome.run.run_id]).where(F.col("kind").isin("param", "metric"))
-    value = F.coalesce("num_value", F.col("str_value").try_cast("double"))
-    return records.select("run_name", "kind", "entry_name", value.alias("entry_value"))
+def _training_sample(spark: SparkSession, data_dir: str) -> Dataset:
+    return TrainingSetup(TEXT).load(spark, table_path(data_dir, "labelled_reviews"))
+
+
+def _parameter() -> tuple[Column, Column]:
+    value = F.map_values("params")[0].cast("double")
+    return F.map_keys("params")[0].alias("param_name"), value.alias("param_value")
+
+
+def _tags(**types: str) -> list[Column]:
+    return [F.col("tags")[name].cast(kind).alias(name) for name, kind in types.items()]
 
 
 def model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, score, record and save the eleven standard variants on a 40% sample of the reviews."""
     site = Site.new(spark, "training")
-    data = TrainingSetup(TEXT).prepare(inputs.labelled(spark, data_dir))
-    return training.run_sweep(data, site.store, site.path("models")).select(
-        "model_name",
-        F.map_keys("params")[0].alias("param_name"),
-        F.map_values("params")[0].cast("double").alias("param_value"),
-        "n_train",
-        "n_test",
-        *SCORES,
+    data = _training_sample(spark, data_dir)
+    results = training.run_sweep(data, site.store, site.path("models"))
+    return results.select("model_name", *_parameter(), "n_train", "n_test", *SCORES)
+
+
+def run_reproduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the standard variants, repeat their runs from the records alone, and compare them."""
+    site = Site.new(spark, "training")
+    training.run_sweep(_training_sample(spark, data_dir), site.store, site.path("models"))
+    run_ids = [run.run_id for run in site.store.runs().collect()]
+    weighting = F.when(F.col("tags")["balanced"].cast("boolean"), "balanced").otherwise("none")
+    return retraining.repeat_runs(site.store, run_ids, site.path("models")).select(
+        F.col("run_name").alias("model_name"),
+        *_parameter(),
+        *_tags(max_iterations="int"),
+        weighting.alias("weighting"),
+        *_tags(seed="int", sample_fraction="double", test_fraction="double", max_terms="int"),
+        *_tags(n_train="bigint", n_test="bigint"),
+        F.col("metrics")["f1_score"].alias("f1_score"),
+        "repeated_f1",
+        "changed_predictions",
+    )
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on gold, apply the feed, train again, and promote the new model if it is better."""
+    site = Site.new(spark, "training")
+    registry = ModelRegistry(spark, site.path("registry"))
+
+    def retrain() -> None:
+        gold, variant = layers.read_layer(spark, site.folders.gold), VARIANTS_BY_NAME["LR_C1"]
+        retraining.retrain(gold, variant, registry, site.store, site.path("models"))
+
+    reviews = to_silver(inputs.bronze(spark, data_dir), needed=GOLD_COLUMNS)
+    build_gold(reviews, site.folders.gold, site.store, by_month=True)
+    retrain()
+    refresh_gold(inputs.feed(spark, data_dir), site.folders.gold)
+    retrain()
+    return retraining.latest_scores(registry, site.store).select(
+        "model_version",
+        *_tags(n_train="bigint", n_terms="int", n_test="bigint"),
+        *[F.col("metrics")[name].alias(name) for name in SCORES],
+        "registry_tag",
     )
 
 
 def single_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run logistic regression with C = 5 as one experiment, and return what the run recorded."""
-    return _experiment_records(VARIANTS_BY_NAME["LR_C5"], inputs.dataset(spark, data_dir))
+    site, variant = Site.new(spark, "training"), VARIANTS_BY_NAME["LR_C5"]
+    data = inputs.dataset(spark, data_dir)
+    outcome = training.run_experiment(
+        variant.name, variant.classifier, variant.params, data, site.store, site.path("models")
+    )
+    records = site.store.records([outcome.run.run_id]).where(F.col("kind").isin("param", "metric"))
+    value = F.coalesce("num_value", F.col("str_value").try_cast("double"))
+    return records.select("run_name", "kind", "entry_name", value.alias("entry_value"))
 
 
 def complement_bayes_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run MLlib's complement naive Bayes, a one-pass model for uneven labels, as an experiment."""
+    """Rank MLlib's complement naive Bayes, made for uneven labels, among the standard variants."""
     estimator = classification.NaiveBayes(modelType="complement", smoothing=1.0)
     variant = Variant("CNB_alpha1", estimator, {"alpha": estimator.getSmoothing()})
-    return _experiment_records(variant, inputs.dataset(spark, data_dir))
+    site, data = Site.new(spark, "training"), inputs.dataset(spark, data_dir)
+    variants = [variant, *STANDARD_VARIANTS]
+    ranked = training.with_rank(training.run_sweep(data, site.store, site.path("models"), variants))
+    return ranked.select("model_name", *_parameter(), "n_train", "n_test", *SCORES, "model_rank")
 
 
 def reviews_to_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +222,21 @@ def iteration_cap_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the variant to deploy by F1, its weakest label, its stability and its training cost.
 
-    All eleven standard variants are refitted on four splits. The chosen one is `selected`.
+    All eleven standard variants are refitted on four splits. The chosen one is `selected`; it is
+    then fitted on the usual split, recorded, saved and registered, and its row has `model_version`.
     """
     scores = studies.scores_across_splits(
         inputs.labelled(spark, data_dir), TEXT, STANDARD_VARIANTS, studies.STABILITY_SEEDS
     )
-    return studies.select_model(scores)
+    ranking = materialize(studies.select_model(scores))
+    chosen = [VARIANTS_BY_NAME[row.model_name] for row in ranking.where("selected").collect()]
+    site, data = Site.new(spark, "training"), inputs.dataset(spark, data_dir)
+    results = training.run_sweep(data, site.store, site.path("models"), chosen)
+    registry = ModelRegistry(spark, site.path("registry"))
+    registry.register(
+        results.withColumnRenamed("model_name", "run_name"),
+        "Sentiment classifier with the best blend of F1, robustness, stability and cost",
+        {"chosen_by": "selection_score", **asdict(studies.SelectionWeights())},
+    )
+    versions = registry.versions().selectExpr("run_name AS model_name", "model_version")
+    return ranking.join(versions, "model_name", "left")

@@ -1,15 +1,31 @@
 """Streams that carry arriving reviews into the bronze, silver and gold layers, or score them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.functions.rules import has_usable_text
+from starsift.jobs.ingestion import Folders
 from starsift.ml.models import load_model
+from starsift.operators.columns import stack
 from starsift.operators.gold import to_gold, with_clean_text
-from starsift.operators.silver import ARRIVAL_ORDER, conform, keep_valid, latest_deliveries
+from starsift.operators.silver import (
+    ARRIVAL_ORDER,
+    conform,
+    keep_valid,
+    latest_deliveries,
+    with_feed_lineage,
+)
 from starsift.schemas import GOLD_COLUMNS
-from starsift.sources.change_log import ChangeLog
+from starsift.sources import files
+from starsift.sources.change_log import REMOVED, ChangeLog
+from starsift.sources.manifest import manifest_path, refresh_manifest
 from starsift.sources.raw_files import own_file_name, with_lineage
+from starsift.sources.workspace import cached
 from starsift.streaming.runtime import Target, drop_repeats
+from starsift.tracking.store import RunStore
 
 
 def start_bronze_load(raw: DataFrame, target: Target) -> StreamingQuery:
@@ -41,6 +57,44 @@ def start_gold_append(feed: DataFrame, target: Target) -> StreamingQuery:
     return target.append(drop_repeats(gold, "review_id"))
 
 
+def _gold_changes(winners: DataFrame) -> DataFrame:
+    """A gold row for each usable winner, and a removal for each other one."""
+    usable = to_gold(winners, [*GOLD_COLUMNS, *ARRIVAL_ORDER])
+    too_short = winners.where(~has_usable_text()).select("review_id", *ARRIVAL_ORDER)
+    return stack(usable, too_short).withColumn(REMOVED, F.isnull("sentiment_label"))
+
+
+def start_ingestion(feed: DataFrame, target: Target) -> StreamingQuery:
+    """Keep bronze, silver, gold and the manifest under `target.path` in step with the feed.
+
+    Bronze takes every row and silver the latest valid delivery of each review. Gold follows silver,
+    so a correction that is too short removes its review, and only a later one brings it back. Each
+    layer stores a batch under its number, so a batch that stopped between two layers is simply
+    repeated. Every batch records the sizes of the layers as a run.
+    """
+    spark, folders = feed.sparkSession, Folders.under(target.path)
+    store = RunStore(spark, files.join(target.path, "runs"), "stream")
+    landed = with_feed_lineage(feed)
+    by_review = {"keys": ["review_id"], "version_columns": ARRIVAL_ORDER}
+    bronze = ChangeLog.create(spark, folders.bronze, landed.schema, keys=[])
+    silver = ChangeLog.create(spark, folders.silver, conform(landed).schema, **by_review)
+    gold = ChangeLog.create(spark, folders.gold, _gold_changes(conform(landed)).schema, **by_review)
+
+    def carry(batch: DataFrame, number: int) -> None:
+        with store.track("ingestion", {"batch": number}) as run:
+            bronze.upsert(batch, number)
+            with cached(latest_deliveries(batch)) as winners:
+                silver.upsert(winners, number)
+                gold.upsert(_gold_changes(winners), number)
+            run.metrics.update(
+                bronze_rows=bronze.read(before=number + 1).count(),
+                silver_rows=silver.read(before=number + 1).count(),
+                gold_rows=refresh_manifest(gold.read(before=number + 1), manifest_path(gold.path)),
+            )
+
+    return replace(target, path=folders.bronze).for_each_batch(landed, carry)
+
+
 def start_scoring(feed: DataFrame, target: Target, model_path: str) -> StreamingQuery:
     """Append a saved model's prediction for every delivery that has a body.
 

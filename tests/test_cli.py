@@ -2,6 +2,7 @@ import pytest
 
 from starsift.cli import main
 from starsift.sources.layers import read_layer
+from starsift.tracking.store import RunStore
 from tests import dense
 from tests.support import HEADER, delivery, feed_frame, line, rows_of
 
@@ -26,8 +27,12 @@ def test_from_raw_files_to_predictions(spark, tmp_path, capsys):
     assert len(predicted) == len(reviews) + 1
     assert predicted["new"] == "negative"
 
+    main(["retrain", "--root", root])
+    run = RunStore(spark, f"{root}/runs").runs().where("run_name = 'NB_alpha02'").first()
+    main(["repeat", "--root", root, "--runs", str(run.run_id)])
     main(["history", "--root", root])
     shown = capsys.readouterr().out
+    assert "The new version is" in shown and "changed_predictions" in shown
     assert all(word in shown for word in ("retention_ratio", "NB_alpha02", "LR_C1", "current"))
 
 
@@ -56,6 +61,19 @@ def test_a_streamed_bronze_layer_is_refined_and_its_rejects_are_kept(spark, tmp_
     assert rows_of(rejects, "review_id", "reason") == [("A", "duplicate"), ("B", "bad_rating")]
 
 
+def test_gold_is_built_from_a_streamed_and_compacted_silver_layer(spark, tmp_path):
+    folders = {"inbox": "feed", "output": "silver", "checkpoint": "progress"}
+    options = [f"--{key}={tmp_path / name}" for key, name in folders.items()]
+    for number, name in enumerate("AB"):
+        feed_frame(spark, [delivery(number, name)]).write.parquet(str(tmp_path / "feed"), "append")
+        main(["stream", "silver", *options])
+    main(["compact", f"--table={tmp_path / 'silver'}"])
+    main(["build-gold", f"--root={tmp_path}"])
+
+    assert (tmp_path / "silver" / "snapshot=0").exists()
+    assert rows_of(read_layer(spark, str(tmp_path / "gold")), "review_id") == [("A",), ("B",)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, data_dirs, capsys):
     main(["list"])
     assert "sentiment_summary " in capsys.readouterr().out

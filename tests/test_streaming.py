@@ -1,9 +1,11 @@
+import json
 import os
 from datetime import date
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starsift.schemas import FEED_SCHEMA, PREDICTION_LOG_SCHEMA
@@ -11,6 +13,7 @@ from starsift.sources.change_log import ChangeLog
 from starsift.sources.layers import read_layer
 from starsift.streaming import curation, monitors
 from starsift.streaming.runtime import Target, read_inbox
+from starsift.tracking.store import RunStore
 from tests.support import delivery, feed_frame, frame, rows_of, utc
 
 
@@ -65,6 +68,29 @@ def test_a_backfilled_file_reaches_a_silver_layer_that_batch_jobs_can_read(spark
     assert rows_of(read_layer(spark, silver.target.path), "review_id") == [("fresh",), ("old",)]
 
 
+def test_the_layers_stay_in_step_across_a_stop_between_two_of_them(spark, rig, monkeypatch):
+    layers, upsert = rig(curation.start_ingestion), ChangeLog.upsert
+    root = layers.target.path
+
+    def stop_at_gold(table, rows, commit):
+        if table.path.endswith("gold"):
+            raise ConnectionError
+        return upsert(table, rows, commit)
+
+    layers.land(delivery(1, "A"), delivery(2, "B"), delivery(3, "C", review_body="no"))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(ChangeLog, "upsert", stop_at_gold)
+        layers.land(delivery(9, "A", review_body="no"), delivery(5, "B", star_rating=1))
+    layers.land(delivery(6, "A"), delivery(7, "C"), delivery(7, "C"), delivery(8, None))
+
+    gold = read_layer(spark, f"{root}/gold")
+    assert rows_of(gold, "review_id", "delivery_id") == [("B", 5), ("C", 7)]
+    manifest = json.loads(Path(root, "gold.manifest.json").read_text())
+    assert manifest["label_distribution"] == {"negative": 1, "positive": 1}
+    last_run = RunStore(spark, f"{root}/runs").runs().orderBy(F.desc("started_at")).first()
+    assert last_run.metrics == {"bronze_rows": 9, "silver_rows": 3, "gold_rows": 2}
+
+
 def test_a_row_appended_to_gold_never_changes(spark, rig):
     gold = rig(curation.start_gold_append)
     gold.land(delivery(1, "A"), delivery(2, "B", review_body="no"))

@@ -9,7 +9,7 @@ from starsift.ml import studies
 from starsift.ml.variants import VARIANTS_BY_NAME
 from starsift.plans import training
 from starsift.plans.features_sql import TFIDF_FEATURES
-from starsift.plans.ingestion_sql import GOLD_INGESTION, LAYERS
+from starsift.plans.ingestion_sql import GOLD_INCREMENTAL_REFRESH, GOLD_INGESTION, LAYERS
 from starsift.plans.sentiment_sql import STRIP_SPECIAL_CHARACTERS
 from starsift.plans.training_sql import NAIVE_BAYES_SWEEP
 from tests import dense
@@ -66,10 +66,40 @@ def test_a_single_experiment(result):
     assert entries["metric", "f1_score"] >= 0.6
 
 
-def test_the_complement_baseline_beats_plain_naive_bayes_on_uneven_labels(result):
-    entries = result(training.complement_bayes_baseline).set_index("entry_name").entry_value
-    plain = sql(NAIVE_BAYES_SWEEP).set_index("alpha")
-    assert entries["f1_score"] > plain.f1_score[entries["alpha"]]
+def test_the_complement_baseline_is_ranked_among_the_standard_variants(result):
+    ranked = result(training.complement_bayes_baseline).set_index("model_name")
+    assert set(ranked.index) == {"CNB_alpha1", *VARIANTS_BY_NAME}
+    assert ranked.sort_values("model_rank").f1_score.is_monotonic_decreasing
+    plain = sql(NAIVE_BAYES_SWEEP).set_index("alpha").f1_score[1]
+    assert ranked.f1_score["NB_alpha1"] == pytest.approx(plain)
+    assert plain < ranked.f1_score["CNB_alpha1"] < ranked.f1_score["LR_C1"]
+
+
+def test_repeated_runs_agree_with_their_originals(result):
+    runs = result(training.run_reproduction).set_index("model_name")
+    sweep = result(training.model_training).set_index("model_name")
+    assert runs.f1_score.to_dict() == pytest.approx(sweep.f1_score.to_dict())
+    assert runs.repeated_f1.tolist() == pytest.approx(runs.f1_score.tolist())
+    assert set(runs.changed_predictions) == {0}
+    setup = zip(runs.seed, runs.sample_fraction, runs.test_fraction, runs.max_terms)
+    assert set(setup) == {(42, 0.4, 0.2, 50_000)}
+    fits = zip(runs.index.str[:2], runs.weighting, runs.max_iterations.fillna(0))
+    assert set(fits) == {("LR", "balanced", 5_000), ("SV", "none", 5_000), ("NB", "none", 0)}
+
+
+def test_both_versions_are_judged_on_the_refreshed_test_reviews(result):
+    first, second = result(training.retrain_and_promote).sort_values("model_version").itertuples()
+    is_test = "('0x' || md5('split:42:' || review_id)[:8])::BIGINT % 10000 < 2000"
+    before, after = (
+        sql(f"SELECT {is_test} AS is_test FROM ({gold})").is_test.value_counts()
+        for gold in (GOLD_INGESTION, GOLD_INCREMENTAL_REFRESH)
+    )
+    assert (first.n_train, second.n_train) == (before[False], after[False])
+    assert first.n_test == second.n_test == after[True]
+    assert min(first.f1_score, second.f1_score) >= 0.6
+    is_better = second.f1_score > first.f1_score
+    tags = ("superseded", "current") if is_better else ("current", "rejected")
+    assert (first.registry_tag, second.registry_tag) == tags
 
 
 def test_from_landed_reviews_to_the_best_model(result):
@@ -138,6 +168,7 @@ def test_the_selected_model_is_among_the_most_accurate(result):
     ranking = result(training.final_model_selection)
     [chosen] = ranking[ranking.selected].itertuples()
     assert set(ranking.model_name) == set(VARIANTS_BY_NAME)
+    assert (chosen.model_version, ranking.model_version.count()) == (1, 1)
     assert chosen.converged and chosen.mean_f1 >= max(0.6, ranking.mean_f1.max() - 0.03)
 
 
