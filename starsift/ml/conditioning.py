@@ -75,7 +75,7 @@ class Scatter:
     def _corner_inverse(self, curvature: float) -> np.ndarray:
         corner = _CORRELATION_KEPT * self.products
         np.fill_diagonal(corner, self._diagonal[: len(corner)])
-        return _inverse(np.eye(len(corner)) + curvature * corner).astype(np.float32)
+        return _inverse((np.eye(len(corner)) + curvature * corner).astype(np.float32))
 
     def _step(self, diagonal: np.ndarray, inverse: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         leading = len(inverse)

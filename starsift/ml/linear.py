@@ -10,7 +10,6 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -98,27 +97,39 @@ class _LabelFit:
 
 
 def fit_together(
-    classifiers: Mapping[str, LinearClassifier], data: Dataset, blocks: Blocks | None = None
+    classifiers: Mapping[str, LinearClassifier], data: Dataset
 ) -> Iterator[tuple[str, LinearModel]]:
     """Fit all `classifiers` on shared passes, and yield each named model as soon as it is done."""
-    if not classifiers:
-        return
-    with nullcontext(blocks) if blocks else training_blocks(data) as blocks:
-        scatter = Scatter.measure(blocks, len(data.vectorizer))
-        steering = scatter.preconditioners(c.curvature for c in classifiers.values())
-        pending = {
-            name: [_LabelFit(c, data, label, steering[c.curvature]) for label in data.labels]
-            for name, c in classifiers.items()
-        }
-        passes = 1
-        while pending:
-            _take_pass(blocks, [f for fits in pending.values() for f in fits if not f.solution])
-            passes += 1
-            if passes % _PASSES_PER_REPORT == 0:
-                logger.info("Pass %d served %s", passes, ", ".join(pending))
-            for name, fits in list(pending.items()):
-                if all(fit.solution for fit in fits):
-                    yield name, _to_model([fit.solution for fit in pending.pop(name)], data, passes)
+    if classifiers:
+        with training_blocks(data) as blocks:
+            yield from start_fits(classifiers, data, blocks)
+
+
+def start_fits(
+    classifiers: Mapping[str, LinearClassifier], data: Dataset, blocks: Blocks
+) -> Iterator[tuple[str, LinearModel]]:
+    """`fit_together` on given blocks. The fits are set up now, and run as the result is read."""
+    scatter = Scatter.measure(blocks, len(data.vectorizer))
+    steering = scatter.preconditioners(c.curvature for c in classifiers.values())
+    pending = {
+        name: [_LabelFit(c, data, label, steering[c.curvature]) for label in data.labels]
+        for name, c in classifiers.items()
+    }
+    return _finish_fits(pending, data, blocks)
+
+
+def _finish_fits(
+    pending: dict[str, list[_LabelFit]], data: Dataset, blocks: Blocks
+) -> Iterator[tuple[str, LinearModel]]:
+    passes = 1
+    while pending:
+        _take_pass(blocks, [f for fits in pending.values() for f in fits if not f.solution])
+        passes += 1
+        if passes % _PASSES_PER_REPORT == 0:
+            logger.info("Pass %d served %s", passes, ", ".join(pending))
+        for name, fits in list(pending.items()):
+            if all(fit.solution for fit in fits):
+                yield name, _to_model([fit.solution for fit in pending.pop(name)], data, passes)
 
 
 def _take_pass(blocks: Blocks, fits: list[_LabelFit]) -> None:

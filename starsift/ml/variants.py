@@ -12,7 +12,7 @@ from pyspark.ml.param import Params
 
 from starsift.ml.blocks import training_blocks
 from starsift.ml.dataset import Dataset
-from starsift.ml.linear import LinearClassifier, LinearSvm, LogisticRegression, fit_together
+from starsift.ml.linear import LinearClassifier, LinearSvm, LogisticRegression, start_fits
 from starsift.ml.models import MllibModel, SentimentModel
 from starsift.ml.naive_bayes import NaiveBayes, term_totals
 
@@ -100,6 +100,9 @@ def fit_variants(
     """
     linear = [variant for variant in variants if isinstance(variant.classifier, LinearClassifier)]
     with training_blocks(data) if linear else nullcontext() as blocks:
+        # Set up ahead of the others, while no scoring of theirs competes for the cores.
+        by_name = {variant.name: variant.classifier for variant in linear}
+        linear_models = start_fits(by_name, data, blocks) if linear else ()
         totals = cache(lambda: term_totals(data, blocks))
         for variant in variants:
             classifier = variant.classifier
@@ -115,4 +118,4 @@ def fit_variants(
 
         for variant in linear:
             on_start(variant)
-        yield from fit_together({each.name: each.classifier for each in linear}, data, blocks)
+        yield from linear_models
