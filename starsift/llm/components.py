@@ -28,7 +28,7 @@ def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[moved], "parent": nodes[root[moved]]})
 
 
-def _contract(batches: Batches) -> Batches:
+def _condense(batches: Batches) -> Batches:
     """Reduce the edges of one task to stars, a bounded number at a time."""
 
     def reduced(held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     neighbours of a node in one task.
     """
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
-    edges = store(links.select("node", "parent").mapInArrow(_contract, EDGES))
+    edges = store(links.select("node", "parent").mapInArrow(_condense, EDGES))
     while True:
         picks = store(edges.groupBy("node").agg(F.min("parent").alias("least")))
         above = picks.selectExpr("node AS parent", "least AS grandparent")
@@ -64,4 +64,4 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             F.when(parent == least, node).otherwise(least).alias("node"),
             F.coalesce("grandparent", parent).alias("parent"),
         )
-        edges = store(moved.mapInArrow(_contract, EDGES))
+        edges = store(moved.mapInArrow(_condense, EDGES))

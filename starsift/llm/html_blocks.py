@@ -57,8 +57,8 @@ _FURNITURE_WORDS = set(
     " related replies reply respond search share sharing side sidebar signup social sponsor"
     " sponsored subscribe toolbar topbar widget".split()
 )
-# Class names like `has-sidebar` or `tag-cookies` say nothing about what the element itself is.
-_INCIDENTAL = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Class names like `has-sidebar` or `comments-open` say nothing about what the element itself is.
+_INCIDENTAL = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S*|\S*-(?:open|closed)\b)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has so long a number, and Python refuses to convert very long ones.

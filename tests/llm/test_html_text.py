@@ -28,6 +28,7 @@ LAYOUTS = [
     f"<title>T</title><script>a='</p>'</script><style>p{{}}</style><article>{ARTICLE}",
     f"<body class='has-sidebar nav-open'><div class='page with-ads'><div role=navigation>{MENU}"
     f"</div><div class='entry-content'>{ARTICLE}</div><div class='widget-area'>{OTHER}</div>",
+    f"{MENU}<article class='post comments-open tag-cookies'>{ARTICLE}</article>",
     f"<form>{MENU}<article>{ARTICLE}</article><input><button>Send it</button>{OTHER}</form>",
     f"<div class=sidebar-layout><main>{ARTICLE}<section class=commentList><article>{OTHER}"
     f"</article></section></main><aside><article>{OTHER}</article></aside></div>",
