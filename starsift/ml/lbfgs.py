@@ -69,7 +69,7 @@ def minimize(
             return "bound"
         return "settled" if _has_settled(values, tolerance) else None
 
-    otherwise = "stalled"
+    is_stuck = True
     for iteration in range(1, max_iterations + 1):
         direction = _direction(gradient, history, precondition)
         slope = dot(gradient, direction)
@@ -96,8 +96,15 @@ def minimize(
         if rule_met():
             break
     else:
-        otherwise = "limit"
-    return Solution(point, float(value), max(0.0, float(floor)), iteration, rule_met() or otherwise)
+        is_stuck = False
+    stopped_by = rule_met() or (_why_stuck(values, tolerance) if is_stuck else "limit")
+    return Solution(point, float(value), max(0.0, float(floor)), iteration, stopped_by)
+
+
+def _why_stuck(values: list[float], tolerance: float) -> str:
+    """A fast search reaches the precision of its sums in too few steps for `_has_settled`."""
+    had_levelled_off = len(values) > 2 and values[-3] <= values[-1] * (1 + tolerance / 10)
+    return "settled" if had_levelled_off else "stalled"
 
 
 def _has_settled(values: list[float], tolerance: float) -> bool:
