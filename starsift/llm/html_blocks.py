@@ -8,6 +8,7 @@ markup says about a block's surroundings is offered to the classifier too.
 import itertools
 import re
 from collections import Counter
+from collections.abc import Container
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ FEATURES = (
     "beside_article",
     "is_prose_element",
     "is_heading",
+    "is_title",
     "container_share",
 )
 
@@ -37,6 +39,7 @@ _UNSEEN = set(
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre".split())
 _CONTAINERS = set("article aside body center div footer form header main nav section td".split())
+_BOXES = set("article div header section".split())
 _BLOCKS = (
     _PROSE
     | _CONTAINERS
@@ -65,6 +68,12 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # The container of all blocks within an article, however they are nested there.
 _ARTICLE = -1
+_TITLES = ("h1", "h2")
+# A title is followed within a few blocks by its lead, a paragraph longer than a byline or a motto.
+_BLOCKS_TO_LEAD = 4
+_MIN_PARAGRAPH_WORDS = 17
+_MAX_SIGNATURE_WORDS = 10
+_MIN_WRAPPED_WORDS = 50
 
 
 class Setting(NamedTuple):
@@ -79,6 +88,10 @@ class Setting(NamedTuple):
     # The innermost container, and the one around the innermost block element.
     inner: int = 0
     container: int = 0
+    # The number of open containers.
+    depth: int = 0
+    # The innermost element that makes this furniture, by its place among all such elements.
+    mark: int = 0
 
 
 class Block(NamedTuple):
@@ -88,12 +101,29 @@ class Block(NamedTuple):
     words: int
     link_density: float
     setting: Setting
+    # The number of containers that hold both this block and the one before it.
+    shared_depth: int = 0
+
+    @property
+    def plain_words(self) -> float:
+        return self.words * (1 - self.link_density)
+
+    @property
+    def is_paragraph(self) -> bool:
+        return self.plain_words >= _MIN_PARAGRAPH_WORDS and not self.setting.furniture
+
+    def as_furniture(self) -> "Block":
+        return self._replace(setting=self.setting._replace(furniture=True, article=False))
 
 
 class _Flattener(HTMLParser):
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        # For each mark, the one around it; None where the element cannot be a mere wrapper.
+        self.outer_marks: list[int | None] = [None]
+        self._wrappers = wrappers
+        self._shared_depth = 0
         self._open = [Setting()]
         self._open_tags = Counter()
         self._pieces: list[tuple[str, Setting]] = []
@@ -128,6 +158,7 @@ class _Flattener(HTMLParser):
             self._open_tags[closed] -= 1
         if ends_block:
             self.end_block()
+            self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -149,7 +180,8 @@ class _Flattener(HTMLParser):
         words = "".join(data for data, _ in pieces).split()
         linked = "".join(data for data, inside in pieces if inside.linked).split()
         density = sum(map(len, linked)) / sum(map(len, words))
-        self.blocks.append(Block(" ".join(words), len(words), density, setting))
+        self.blocks.append(Block(" ".join(words), len(words), density, setting, self._shared_depth))
+        self._shared_depth = setting.depth
 
     def _setting(self, tag: str, attributes: dict[str, str | None]) -> Setting:
         outer = self._open[-1]
@@ -160,6 +192,12 @@ class _Flattener(HTMLParser):
         # The header of an article holds its title; any other belongs to the site.
         site_header = (tag == "header" or "header" in words) and not outer.article
         marked = site_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+        mark = outer.mark
+        if marked:
+            mark = len(self.outer_marks)
+            may_wrap = not site_header and (tag == "form" or tag not in _FURNITURE_TAGS)
+            self.outer_marks.append(outer.mark if may_wrap else None)
+            marked = mark not in self._wrappers
         # Whatever wraps the main element, or an article as a form around the page does, is layout.
         wrapped = tag == "main" or tag == "article" and self._open_tags["form"] > 0 and not marked
         furniture = (outer.furniture or marked) and not wrapped
@@ -174,34 +212,117 @@ class _Flattener(HTMLParser):
             article=article and not furniture,
             inner=next(self._numbers) if tag in _CONTAINERS else outer.inner,
             container=_ARTICLE if article else outer.inner if tag in _BLOCKS else outer.container,
+            depth=outer.depth + (tag in _CONTAINERS),
+            mark=mark if furniture else 0,
         )
 
 
 def text_blocks(html: str) -> list[Block]:
     """The visible text of a page, however broken its markup, in blocks with single spaces."""
-    flattener = _Flattener()
+    page = _flatten(html)
+    wrappers = _wrappers(page.blocks, page.outer_marks)
+    return _flatten(html, wrappers).blocks if wrappers else page.blocks
+
+
+def _flatten(html: str, wrappers: Container[int] = ()) -> _Flattener:
+    flattener = _Flattener(wrappers)
     flattener.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.lstrip("\ufeff")))
     # What is left of a page that breaks off within a tag or a comment is markup, not text.
     if not re.match(r"<[a-zA-Z/!?]", flattener.rawdata):
         flattener.close()
     flattener.end_block()
-    return flattener.blocks
+    return flattener
+
+
+def _wrappers(blocks: list[Block], outer_marks: list[int | None]) -> set[int]:
+    """The marks of elements that are named like furniture, as `sidebar-right` is, but wrap a page.
+
+    They hold a title and more text than lies outside all furniture, where there is no title.
+    """
+    titled = [block.setting.mark for block in blocks if block.setting.block_tag == "h1"]
+    if not titled or 0 in titled:
+        return set()
+    words = Counter()
+    for block in blocks:
+        words[block.setting.mark] += block.plain_words
+    mark, chain = max(titled, key=words.get), set()
+    if words[mark] < max(words[0], _MIN_WRAPPED_WORDS):
+        return set()
+    while mark:
+        chain.add(mark)
+        mark = outer_marks[mark]
+    return set() if mark is None else chain
+
+
+def _remarks(blocks: list[Block]) -> set[int]:
+    """The blocks of boxes that open with a bare signature and have no title, and their heading."""
+    found, start = set(), 0
+    while start + 1 < len(blocks):
+        first, depth, stop = blocks[start], blocks[start + 1].shared_depth, start + 1
+        is_signature = first.words <= _MAX_SIGNATURE_WORDS and first.setting.block_tag in _BOXES
+        if is_signature and first.shared_depth < depth and not first.setting.furniture:
+            while stop < len(blocks) and blocks[stop].shared_depth >= depth:
+                if blocks[stop].setting.block_tag in _TITLES:
+                    break
+                stop += 1
+            else:
+                above = blocks[start - 1].setting.block_tag if start else ""
+                if above != "h1":
+                    found.update(range(start - (above in _HEADINGS), stop))
+        start = stop
+    return found
+
+
+def _title_box(blocks: list[Block], remarks: set[int]) -> range:
+    """The blocks of the smallest container that holds both the page's title and its lead."""
+    openings = []
+    usable = [n for n, block in enumerate(blocks) if not (block.setting.furniture or n in remarks)]
+    for place, title in enumerate(usable):
+        if (rank := blocks[title].setting.block_tag) in _TITLES:
+            for lead in usable[place + 1 : place + 1 + _BLOCKS_TO_LEAD]:
+                if blocks[lead].link_density > 0.5 or blocks[lead].setting.block_tag == "h1":
+                    break
+                if blocks[lead].is_paragraph:
+                    openings.append((rank, title, lead))
+                    break
+    if not openings:
+        return range(0)
+    _, start, last = min(openings)
+    depth = min(block.shared_depth for block in blocks[start + 1 : last + 1])
+    while start > 0 and blocks[start].shared_depth >= depth:
+        start -= 1
+    while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
+        last += 1
+    return range(start, last + 1)
 
 
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of `FEATURES` per block of a page.
 
-    `container_share` is the share of the page's unlinked words outside furniture that lie in the
-    same container as the block. Furniture has none.
+    On a page with a title and a lead, signed remarks after the last paragraph of the box around
+    both are furniture. Where no article is marked, what lies outside that box is `beside_article`.
+    Of the unlinked words in blocks that are neither, `container_share` lie in the same container
+    as the block.
     """
-    plain_words = Counter()
-    for block in blocks:
-        if not block.setting.furniture:
-            plain_words[block.setting.container] += block.words * (1 - block.link_density)
-    all_words = plain_words.total() or 1
-    has_article = any(block.setting.article for block in blocks)
+    remarks = _remarks(blocks)
+    title_box = _title_box(blocks, remarks)
+    paragraphs = (n for n in title_box if n not in remarks and blocks[n].is_paragraph)
+    end = max(paragraphs, default=len(blocks))
+    blocks = [
+        block.as_furniture() if number in remarks and number > end else block
+        for number, block in enumerate(blocks)
+    ]
+    article = {number for number, block in enumerate(blocks) if block.setting.article} or title_box
+    beside_article = [bool(article) and number not in article for number in range(len(blocks))]
+
+    words = Counter()
+    for block, beside in zip(blocks, beside_article):
+        if not (beside or block.setting.furniture):
+            words[block.setting.container] += block.plain_words
+    total = words.total() or 1
 
     edge = Block("", 0, 0.0, Setting())
+    neighbours = zip([edge, *blocks], blocks, [*blocks[1:], edge], beside_article)
     rows = [
         (
             *(block.words, block.link_density),
@@ -209,11 +330,12 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             *(after.words, after.link_density),
             block.setting.furniture,
             block.setting.article,
-            has_article and not block.setting.article,
+            beside,
             block.setting.block_tag in _PROSE,
             block.setting.block_tag in _HEADINGS,
-            0 if block.setting.furniture else plain_words[block.setting.container] / all_words,
+            block.setting.block_tag == "h1" and not (beside or block.setting.furniture),
+            0 if beside or block.setting.furniture else words[block.setting.container] / total,
         )
-        for before, block, after in zip([edge, *blocks], blocks, [*blocks[1:], edge])
+        for before, block, after, beside in neighbours
     ]
     return np.array(rows, float).reshape(-1, len(FEATURES))

@@ -36,12 +36,23 @@ _LAYOUTS = (
     "<nav>{bar}</nav><div class=banner>{line}</div>{title}{body}<footer>{line}</footer>",
     "<div>{label}</div><div>{links}</div><div>{title}{lead}{body}</div>"
     "<div><h3>{label}</h3>{teasers}</div><div><p>{line}</p>{bar}</div>",
+    "{links}<div id=content><div>{title}{lead}{body}</div><h2>{label}</h2>{remarks}</div>{bar}",
+    "<main><section>{title}{lead}</section><section>{body}</section>{remarks}{remarks}</main>",
+    "<div>{line}</div>{bar}<div>{title}{lead}{body}</div><div><h3>{label}</h3>{remarks}{remarks}"
+    "</div><div>{line}</div>",
+    "{links}<div><div>{title}{lead}</div><div><p>{prose}</p><p>{prose}</p><p>{line}</p>"
+    "<p>{prose} {prose}</p><ul><li>{label}</li></ul></div></div>",
+    "{bar}<div>{title}<div>{lead}{body}</div><h4>{label}</h4>{remarks}</div>{links}",
+    "{links}<div>{title}</div><div>{lead}{body}</div><div><h3>{label}</h3><p>{prose}</p>{links}"
+    "</div><div><p>{line}</p></div>",
+    "{links}<div><p>{line}</p></div>{title}{lead}{body}<div><p>{prose}</p>{bar}</div>",
     "{bar}<div>{line}</div>{title}{lead}{body}{links}<div>{line}</div>",
     "<table><tr><td>{label}{links}<p>{line}</p></td><td>{title}{lead}{body}</td></tr>"
     "<tr><td>{line}</td></tr></table>",
     "{bar}<div>{label}</div><div>{title}{bare}</div>{links}<div>{line}</div>",
     "{links}{lead}{body}{bar}{lead}{body}{links}",
     "{bar}<article>{body}</article>",
+    "<article>{title}{body}{table}</article>",
     "{links}{lead}",
     "{title}{body}",
     "<header>{label}</header><nav>{links}</nav>{teasers}<footer><p>{line}</p></footer>",
@@ -104,6 +115,10 @@ class _Page:
     def bare(self) -> str:
         return "".join(self._main("div", self._words(20, 120)) for _ in self._several(1, 5))
 
+    def table(self) -> str:
+        cells = "".join(self._main("td", self._words(1, 6)) for _ in self._several(2, 4))
+        return f"<table><tr>{cells}</tr></table>"
+
     def body(self) -> str:
         # Some editors give every paragraph a box of its own.
         box = "<div>{}</div>" if self._is_marked and self._random.random() < 0.3 else "{}"
@@ -121,8 +136,7 @@ class _Page:
             items = (self._main("li", self._words(1, 15)) for _ in self._several(2, 4))
             return f"<ul>{''.join(items)}</ul>"
         if kind == "other" and self._is_marked:
-            cells = "".join(self._main("td", self._words(1, 6)) for _ in self._several(2, 4))
-            return f"<table><tr>{cells}</tr></table>{self._main('div', self._words(1, 60))}"
+            return self.table() + self._main("div", self._words(1, 60))
         return self._main("p", self._words(10, 150))
 
 

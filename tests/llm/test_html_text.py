@@ -1,4 +1,5 @@
 import html
+import itertools
 import re
 
 import numpy as np
@@ -35,6 +36,7 @@ LAYOUTS = [
     f"<div id=gdpr>{OTHER}</div><article><div hidden>{OTHER}</div>{ARTICLE}<div class=ad>{OTHER}"
     f"</div><form><label>Your name</label></form>{MENU}</article>{OTHER}<!-- {OTHER} -->",
     f"<div class=x1>{MENU}</div><div class=x2>{ARTICLE}</div><div class=x3>All rights kept</div>",
+    f"<div><p>We moved</p></div>{MENU}{ARTICLE}<div><h4>About</h4><p>{prose(20, 4)}</p></div>",
 ]
 
 
@@ -80,6 +82,49 @@ def test_unknown_layouts(spark, tree):
     assert extracted(spark, tree, LAYOUTS) == ["\n".join(BLOCKS)] * len(LAYOUTS)
 
 
+def test_comments_that_no_name_sets_apart(spark, tree):
+    title, body = ARTICLE.split("</h1>")
+    pages = []
+    for count, words in itertools.product((1, 3, 12), (8, 40, 150)):
+        # Made-up reader comments.
+        remarks = [(f"<span>Reader {n}</span>", f"<p>{prose(words, n)}</p>") for n in range(count)]
+        boxed = "".join(f"<div><div>{name}</div><div>{said}</div></div>" for name, said in remarks)
+        listed = "".join(f"<li>{name}{said}</li>" for name, said in remarks)
+        unsigned = "".join(said for _, said in remarks)
+        pages += [
+            f"{MENU}<div>{ARTICLE}</div><div><h2>What you said</h2>{boxed}</div>",
+            f"<div><h1>Site</h1>{MENU}</div><div>{ARTICLE}</div><div><ol>{listed}</ol></div>",
+            f"<div>{OTHER}</div><div>{ARTICLE}</div><div>{unsigned}</div>",
+            f"{MENU}<div><div>{title}</h1></div><div>{body}</div>{boxed}</div>",
+            f"{MENU}<main><div>{ARTICLE}</div><div><h3>What you said</h3>{boxed}</div></main>",
+        ]
+    assert extracted(spark, tree, pages) == ["\n".join(BLOCKS)] * len(pages)
+
+
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(spark, tree):
+    sidebar = f"<div class=sidebar>{OTHER * 5}</div>"
+    pages = [
+        f"<div class=content-sidebar-wrap><article>{ARTICLE}</article>{sidebar}</div>",
+        f"<div id=nav-push><div class=sidebar-right>{MENU}<div>{ARTICLE}</div>{sidebar}</div>",
+        f"<form id=page>{MENU}<div>{ARTICLE}</div>{sidebar}</form>",
+        f"<div class=banner><h1>Site</h1>{OTHER * 2}</div><article>{ARTICLE}</article>",
+    ]
+    assert extracted(spark, tree, pages) == ["\n".join(BLOCKS)] * len(pages)
+    assert extracted(spark, tree, [f"<div class=banner><h1>Site</h1>Hello</div>{sidebar}"]) == [""]
+
+
+def test_an_article_in_several_boxes_stays_whole(spark, tree):
+    opening, rest = ARTICLE.split("<h2>")
+    pages = [
+        f"{MENU}<{outer}><{inner}>{opening}</{inner}><{inner}><h2>{rest}</{inner}></{outer}>"
+        for outer, inner in itertools.product(("article", "main"), ("section", "div"))
+    ]
+    assert extracted(spark, tree, pages) == ["\n".join(BLOCKS)] * len(pages)
+    inset = f"<article>{opening}<div><div>Note</div><p>Mind this.</p></div><h2>{rest}</article>"
+    with_note = [*BLOCKS[:4], "Note", "Mind this.", *BLOCKS[4:]]
+    assert extracted(spark, tree, [inset]) == ["\n".join(with_note)]
+
+
 def test_odd_pages(spark, tree):
     pages = {
         None: "",
