@@ -88,7 +88,7 @@ class Setting(NamedTuple):
     # The innermost container, and the one around the innermost block element.
     inner: int = 0
     container: int = 0
-    # The number of open containers.
+    # The number of open containers but sections, which are parts of one text.
     depth: int = 0
     # The innermost element that makes this furniture, by its place among all such elements.
     mark: int = 0
@@ -101,7 +101,7 @@ class Block(NamedTuple):
     words: int
     link_density: float
     setting: Setting
-    # The number of containers that hold both this block and the one before it.
+    # The depth of the innermost container of both this block and the one before it.
     shared_depth: int = 0
 
     @property
@@ -112,8 +112,9 @@ class Block(NamedTuple):
     def is_paragraph(self) -> bool:
         return self.plain_words >= _MIN_PARAGRAPH_WORDS and not self.setting.furniture
 
-    def as_furniture(self) -> "Block":
-        return self._replace(setting=self.setting._replace(furniture=True, article=False))
+    @property
+    def is_link(self) -> bool:
+        return self.link_density > 0.5
 
 
 class _Flattener(HTMLParser):
@@ -212,7 +213,7 @@ class _Flattener(HTMLParser):
             article=article and not furniture,
             inner=next(self._numbers) if tag in _CONTAINERS else outer.inner,
             container=_ARTICLE if article else outer.inner if tag in _BLOCKS else outer.container,
-            depth=outer.depth + (tag in _CONTAINERS),
+            depth=outer.depth + (tag in _CONTAINERS and tag != "section"),
             mark=mark if furniture else 0,
         )
 
@@ -280,7 +281,7 @@ def _title_box(blocks: list[Block], remarks: set[int]) -> range:
     for place, title in enumerate(usable):
         if (rank := blocks[title].setting.block_tag) in _TITLES:
             for lead in usable[place + 1 : place + 1 + _BLOCKS_TO_LEAD]:
-                if blocks[lead].link_density > 0.5 or blocks[lead].setting.block_tag == "h1":
+                if blocks[lead].is_link or blocks[lead].setting.block_tag == "h1":
                     break
                 if blocks[lead].is_paragraph:
                     openings.append((rank, title, lead))
@@ -296,22 +297,40 @@ def _title_box(blocks: list[Block], remarks: set[int]) -> range:
     return range(start, last + 1)
 
 
+def _with_inferred_marks(blocks: list[Block], title_box: range, remarks: set[int]) -> list[Block]:
+    """Mark what the markup has left unsaid.
+
+    Remarks after the last paragraph of the title's box are furniture. On a page without an article,
+    that box is one, unless it is the whole page or holds menus.
+    """
+    own = [n for n in title_box if not (n in remarks or blocks[n].setting.furniture)]
+    end = max((n for n in own if blocks[n].is_paragraph), default=len(blocks))
+    is_article = not (
+        len(title_box) == len(blocks)
+        or any(block.setting.article for block in blocks)
+        or any(blocks[n].is_link for n in own)
+    )
+
+    def inferred(number: int, setting: Setting) -> Setting:
+        if number in remarks and number > end:
+            return setting._replace(furniture=True, article=False)
+        if is_article and number in title_box and not setting.furniture:
+            return setting._replace(article=True, container=_ARTICLE)
+        return setting
+
+    return [block._replace(setting=inferred(n, block.setting)) for n, block in enumerate(blocks)]
+
+
 def block_features(blocks: list[Block]) -> np.ndarray:
     """One row of `FEATURES` per block of a page.
 
-    On a page with a title and a lead, signed remarks after the last paragraph of the box around
-    both are furniture. Where no article is marked, what lies outside that box is `beside_article`.
-    Of the unlinked words in blocks that are neither, `container_share` lie in the same container
-    as the block.
+    Where there is no article, what lies outside the box of the title is `beside_article`. Such
+    blocks and furniture have no `container_share`. For any other, it is the share of their unlinked
+    words that lie in the same container.
     """
     remarks = _remarks(blocks)
     title_box = _title_box(blocks, remarks)
-    paragraphs = (n for n in title_box if n not in remarks and blocks[n].is_paragraph)
-    end = max(paragraphs, default=len(blocks))
-    blocks = [
-        block.as_furniture() if number in remarks and number > end else block
-        for number, block in enumerate(blocks)
-    ]
+    blocks = _with_inferred_marks(blocks, title_box, remarks)
     article = {number for number, block in enumerate(blocks) if block.setting.article} or title_box
     beside_article = [bool(article) and number not in article for number in range(len(blocks))]
 

@@ -115,10 +115,13 @@ def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(spark, tree):
 
 def test_an_article_in_several_boxes_stays_whole(spark, tree):
     opening, rest = ARTICLE.split("<h2>")
+    nestings = [*itertools.product(("article", "main"), ("section", "div")), ("div", "section")]
     pages = [
         f"{MENU}<{outer}><{inner}>{opening}</{inner}><{inner}><h2>{rest}</{inner}></{outer}>"
-        for outer, inner in itertools.product(("article", "main"), ("section", "div"))
+        for outer, inner in nestings
     ]
+    boxed = "".join(f"<div><p>{html.escape(block)}</p></div>" for block in BLOCKS[1:])
+    pages.append(f"{MENU}<div><h1>{BLOCKS[0]}</h1>{boxed}</div>")
     assert extracted(spark, tree, pages) == ["\n".join(BLOCKS)] * len(pages)
     inset = f"<article>{opening}<div><div>Note</div><p>Mind this.</p></div><h2>{rest}</article>"
     with_note = [*BLOCKS[:4], "Note", "Mind this.", *BLOCKS[4:]]
