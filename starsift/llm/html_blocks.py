@@ -73,7 +73,9 @@ _TITLES = ("h1", "h2")
 _BLOCKS_TO_LEAD = 4
 _MIN_PARAGRAPH_WORDS = 17
 _MAX_SIGNATURE_WORDS = 10
-_MIN_WRAPPED_WORDS = 50
+_MAX_REMARK_PARAGRAPHS = 2
+# With fewer words, a title and its text may be a banner or a summary rather than the article.
+_MIN_ARTICLE_WORDS = 50
 
 
 class Setting(NamedTuple):
@@ -247,7 +249,7 @@ def _wrappers(blocks: list[Block], outer_marks: list[int | None]) -> set[int]:
     for block in blocks:
         words[block.setting.mark] += block.plain_words
     mark, chain = max(titled, key=words.get), set()
-    if words[mark] < max(words[0], _MIN_WRAPPED_WORDS):
+    if words[mark] < max(words[0], _MIN_ARTICLE_WORDS):
         return set()
     while mark:
         chain.add(mark)
@@ -256,7 +258,7 @@ def _wrappers(blocks: list[Block], outer_marks: list[int | None]) -> set[int]:
 
 
 def _remarks(blocks: list[Block]) -> set[int]:
-    """The blocks of boxes that open with a bare signature and have no title, and their heading."""
+    """The blocks of short, untitled boxes that open with a bare signature, and their heading."""
     found, start = set(), 0
     while start + 1 < len(blocks):
         first, depth, stop = blocks[start], blocks[start + 1].shared_depth, start + 1
@@ -268,7 +270,8 @@ def _remarks(blocks: list[Block]) -> set[int]:
                 stop += 1
             else:
                 above = blocks[start - 1].setting.block_tag if start else ""
-                if above != "h1":
+                paragraphs = sum(block.is_paragraph for block in blocks[start:stop])
+                if above != "h1" and paragraphs <= _MAX_REMARK_PARAGRAPHS:
                     found.update(range(start - (above in _HEADINGS), stop))
         start = stop
     return found
@@ -294,7 +297,8 @@ def _title_box(blocks: list[Block], remarks: set[int]) -> range:
         start -= 1
     while last + 1 < len(blocks) and blocks[last + 1].shared_depth >= depth:
         last += 1
-    return range(start, last + 1)
+    words = sum(block.plain_words for block in blocks[start : last + 1])
+    return range(start, last + 1) if words >= _MIN_ARTICLE_WORDS else range(0)
 
 
 def _with_inferred_marks(blocks: list[Block], title_box: range, remarks: set[int]) -> list[Block]:

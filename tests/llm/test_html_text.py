@@ -128,6 +128,17 @@ def test_an_article_in_several_boxes_stays_whole(spark, tree):
     assert extracted(spark, tree, [inset]) == ["\n".join(with_note)]
 
 
+def test_a_summary_under_the_title_does_not_displace_the_body(spark, tree):
+    paragraphs = [prose(60, seed) for seed in range(10, 15)]
+    body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+    pages = [
+        f"{MENU}<div><h1>A title</h1><p>{prose(25, 9)}</p></div><div>{body}</div>",
+        f"<article><h1>A title</h1><p>{prose(70, 9)}</p><div><div>Monday</div>{body}</div>",
+    ]
+    for text in extracted(spark, tree, pages):
+        assert text.startswith("A title\n") and text.endswith("\n".join(paragraphs))
+
+
 def test_odd_pages(spark, tree):
     pages = {
         None: "",
