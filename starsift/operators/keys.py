@@ -32,6 +32,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
+def has_heavy_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the rows of keys that are worth splitting, or None if there is no such key.
+
+    Any other key has a small group, or at most a 4,096th of the rows. Takes a pass over the keys.
+    """
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("hash")).count()
+    heavy = sizes.where(F.col("count") > SMALL_GROUP_ROWS).orderBy(F.desc("count"))
+    hashes = [row["hash"] for row in heavy.take(_MAX_SALTED_KEYS)]
+    return key_hash.isin(hashes) if hashes else None
+
+
 def all_but_first_per_key(rows: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
     """The rows that `first_per_key` leaves out. Rows that tie in `order` must be identical.
 
@@ -39,17 +51,15 @@ def all_but_first_per_key(rows: DataFrame, key: str, order: Sequence[Column | st
     The winners of those salted groups then meet in a second, small contest. Any other key has at
     most a 4,096th of the rows and is settled in one step.
     """
-    sizes = rows.groupBy(F.xxhash64(key).alias("hash")).count()
-    heavy = sizes.where(F.col("count") > SMALL_GROUP_ROWS).orderBy(F.desc("count"))
-    hashes = [row["hash"] for row in heavy.take(_MAX_SALTED_KEYS)]
+    is_heavy = has_heavy_key(rows, [key])
 
     def contest(entrants: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return entrants.withColumn("_lost", place > 1)
 
-    if not hashes:
+    if is_heavy is None:
         return contest(rows, key).where("_lost").select(rows.columns)
-    salt = F.when(F.xxhash64(key).isin(hashes), F.spark_partition_id())
+    salt = F.when(is_heavy, F.spark_partition_id())
     heats = contest(rows.withColumn("_salt", salt), key, "_salt")
     final = contest(heats.where(~F.col("_lost") & F.isnotnull("_salt")), key)
     return heats.union(final).where("_lost").select(rows.columns)

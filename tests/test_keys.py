@@ -5,6 +5,12 @@ from starsift.operators import keys
 from tests.support import rows_of
 
 
+def test_only_large_groups_are_heavy_and_null_may_be_one(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 2 > 0, NULL, id % 100) AS key", "id")
+    assert rows_of(rows.where(keys.has_heavy_key(rows, ["key"])), "key") == [(None,)] * 15_000
+    assert keys.has_heavy_key(rows, ["key", "id"]) is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join_and_splits_the_hot_key(
     spark, configure, monkeypatch, how
