@@ -15,7 +15,7 @@ the work into merges that are independent of each other, without losing a match:
 
 import hashlib
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -36,7 +36,9 @@ from starsift.llm.arrays import (
 )
 from starsift.llm.bwt import TERMINATOR, merge, transform
 from starsift.llm.tables import KEY_BYTES, Store, document_key, keep, pack, scratch_tables, unpack
-from starsift.operators.keys import salted_join
+from starsift.operators.keys import has_heavy_key, salted_join
+
+Join = Callable[..., DataFrame]
 
 _SHARDS_PER_MERGE = 4
 _BYTES_PER_MERGE = 1 << 18
@@ -72,10 +74,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_group: int = 256)
         _bytes_of("text").alias("data"),
     )
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 12, min_bytes})
+    # Only wholly repeated rows share a key. One look for them serves both joins with the texts.
+    join = DataFrame.join if has_heavy_key(texts, ["text_key"]) is None else salted_join
     with scratch_tables(docs.sparkSession) as store:
-        by_text = keep(_repeated_spans(texts, min_bytes, anchor_sizes, max_group, store))
+        by_text = keep(_repeated_spans(texts, min_bytes, anchor_sizes, max_group, store, join))
 
-    joined = pack(docs, text_key=document_key()).join(by_text, "text_key", "left")
+    joined = join(pack(docs, text_key=document_key()), by_text, ["text_key"], "left")
     spans = F.coalesce("spans", F.array())
     kept = F.arrow_udf(_cut_out, "binary")(_bytes_of("row.text"), spans)
     return unpack(joined, removed_spans=spans, kept_bytes=kept)
@@ -86,7 +90,12 @@ def _bytes_of(column: str) -> Column:
 
 
 def _repeated_spans(
-    texts: DataFrame, window: int, anchor_sizes: Sequence[int], max_group: int, store: Store
+    texts: DataFrame,
+    window: int,
+    anchor_sizes: Sequence[int],
+    max_group: int,
+    store: Store,
+    join: Join,
 ) -> DataFrame:
     """(text_key, spans) for those rows of (text_key, copies, data) that have repeated windows."""
     anchor_size, *longer_anchors = anchor_sizes
@@ -98,14 +107,15 @@ def _repeated_spans(
         .select("anchor", ((F.col("n") > max_group) & bool(longer_anchors)).alias("crowded"))
     )
     places = store(salted_join(cuts, shared_anchors, ["anchor"]))
-    segments = store(_distinct_segments(texts, places, store))
+    sources = join(texts.drop("copies"), store(_wanted_segments(places)), ["text_key"])
+    segments = store(sources.mapInArrow(_fetch_segments, _SEGMENTS))
 
     member = F.struct("segment_key", "copies", "data")
     groups = segments.where("NOT crowded").groupBy("anchor").agg(F.collect_set(member).alias("all"))
     found = groups.select("all").mapInArrow(partial(_merge_groups, window), _RANGES)
     crowded = segments.where("crowded").selectExpr("segment_key AS text_key", "copies", "data")
     if not crowded.isEmpty():
-        finer = _repeated_spans(crowded, window, longer_anchors, max_group, store)
+        finer = _repeated_spans(crowded, window, longer_anchors, max_group, store, join)
         found = found.unionByName(finer.selectExpr("text_key AS segment_key", "inline(spans)"))
 
     bases = places.selectExpr("segment_key", "text_key", "start AS base")
@@ -131,14 +141,13 @@ def _united(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_segments(texts: DataFrame, places: DataFrame, store: Store) -> DataFrame:
-    """Each segment once, with its number of copies and its bytes from one of its places."""
+def _wanted_segments(places: DataFrame) -> DataFrame:
+    """Each segment once, with its number of copies, listed under one text that holds its bytes."""
     distinct = places.groupBy("anchor", "crowded", "segment_key").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("text_key", "start", "length")).alias("at")
     )
     order = F.struct("anchor", "crowded", "segment_key", "copies", "at.start", "at.length")
-    wanted = store(distinct.groupBy("at.text_key").agg(F.collect_list(order).alias("wanted")))
-    return texts.drop("copies").join(wanted, "text_key").mapInArrow(_fetch_segments, _SEGMENTS)
+    return distinct.groupBy("at.text_key").agg(F.collect_list(order).alias("wanted"))
 
 
 def _doubling_steps(size: int) -> Iterator[int]:

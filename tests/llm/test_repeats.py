@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starsift.llm import bwt, queries
 from starsift.llm.repeats import remove_repeats, segments_of
+from starsift.operators import keys
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of, sample_dir
@@ -107,6 +109,18 @@ def test_dense_repeats_with_and_without_crowded_groups(spark, window, max_group)
     assert_matches_brute_force(docs, window, max_group=max_group)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_shared_among_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(keys, "SMALL_GROUP_ROWS", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copied, blank = (-1, prose(20, 0), "en", "a"), (None, None, None, None)
+    quoting = (-2, f"{prose(9, -7_000)} {copied[1][:60]}", "en", "a")
+    rows = [row for n in range(1, 2_000) for row in (copied, blank, (n, prose(12, n), "en", "a"))]
+    result = assert_matches_brute_force(documents(spark, [*rows, quoting]).repartition(8), 40)
+    tasks = Counter(doc for doc, _ in set(rows_of(result.select("doc_id", F.spark_partition_id()))))
+    assert tasks[-1] > 1 and tasks[None] > 1
+
+
 def test_no_rows(spark):
     assert remove_repeats(documents(spark, [])).select("kept_bytes").collect() == []
 
