@@ -3,8 +3,8 @@
 Every document draws a hash. A source is taken whole as often as its target allows, and once more
 for the documents whose draw lies below the source's threshold. A histogram of words by source and
 leading hash bits shows in which bucket the threshold lies; only that bucket is looked at more
-finely. No document is ever sorted. All budgets share the draws, so the mix of a smaller budget is
-part of the mix of any larger one.
+finely. The documents are then filtered, not sorted. All budgets share the draws, so the mix of a
+smaller budget is part of the mix of any larger one.
 """
 
 from collections.abc import Mapping, Sequence
@@ -46,14 +46,16 @@ def plan_mix(
     max_repeats: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """Per source and budget: source_size, target, whole `passes` and the draw's `threshold`.
+    """Per source and budget: source_size, target, whole `passes`, a `threshold` and its `ties`.
 
     A budget is a share of all words. It is split by `weights`, which either name the sources
     (others weigh 0) or are dealt to them over and over in code point order, null last. No target
     exceeds `max_repeats` times its source; the excess is shared among the others by weight.
 
     The words taken from a source miss its target by at most half a document, give or take the
-    rounding to whole words. Rows that are equal in doc_id and text count as one document in this.
+    rounding to whole words. Rows that are equal in doc_id and text share a draw; where that is the
+    threshold itself, `ties` says how many of them are taken.
+
     Null is a source like any other, null and empty texts have no words, and long ones are counted
     whole. A source without words gets nothing, and no rows give no plan.
     """
@@ -93,6 +95,7 @@ def plan_mix(
                 "target",
                 "passes",
                 F.coalesce("threshold", F.lit(0)).alias("threshold"),
+                F.coalesce("ties", F.lit(0)).alias("ties"),
             )
         )
 
@@ -131,27 +134,29 @@ def _target(sources: DataFrame, words: float, max_repeats: int) -> Column:
 
 
 def _thresholds(sized: DataFrame, wanted: DataFrame, store: Store) -> DataFrame:
-    """For each (source_key, budget, rest), the draw below which the source has `rest` words."""
+    """For each (source_key, budget, rest), the threshold and the ties that make up `rest` words."""
     searching = wanted.withColumn("prefix", F.lit(0).cast("long"))
     running_words = F.sum("words").over(Window.partitionBy(*_PLAN_KEY).orderBy("bucket"))
     rest, words = F.col("rest"), F.col("words")
     draws = F.min("draw").alias("low"), F.max("draw").alias("high")
+    # Of the rows with one draw, as many are taken as come nearest to the target.
+    nearest = F.round(rest / words * F.col("rows")).cast("long")
+    threshold = F.col("low") + (nearest == F.col("rows")).cast("long")
+    cut = threshold.alias("threshold"), (nearest % F.col("rows")).alias("ties")
     found = []
     for shift in reversed(range(0, _DRAW_BITS, _BUCKET_BITS)):
         prefixed = sized.withColumn("prefix", F.shiftright("draw", shift + _BUCKET_BITS))
         histogram = (
             lookup(prefixed, searching, ["source_key", "prefix"])
             .groupBy(*_PLAN_KEY, "rest", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), *draws)
+            .agg(F.sum("size").alias("words"), F.count("*").alias("rows"), *draws)
         )
         boundary = store(
             histogram.withColumn("rest", rest - (running_words - words)).where(
                 (rest >= 0) & (rest < words)
             )
         )
-        # A bucket with a single draw is taken if that comes nearer to the target than leaving it.
-        threshold = F.col("low") + (2 * rest >= words).cast("long")
-        found.append(boundary.where("low = high").select(*_PLAN_KEY, threshold.alias("threshold")))
+        found.append(boundary.where("low = high").select(*_PLAN_KEY, *cut))
         searching = boundary.where("low < high").selectExpr(*_PLAN_KEY, "rest", "bucket AS prefix")
         if searching.isEmpty():
             break
@@ -168,14 +173,28 @@ def with_copies(
     """
     chosen = plan.where(F.col("budget") == budget).withColumn("source_key", _source_key())
     joined = lookup(pack(docs, source_key=_source_key(), draw=_draw(seed)), chosen, ["source_key"])
+    decided = joined.withColumn("once_more", F.col("draw") < F.col("threshold"))
+    if not chosen.where("ties > 0").isEmpty():
+        is_tied = F.col("draw") == F.col("threshold")
+        decided = decided.where(~is_tied).unionByName(_break_ties(joined.where(is_tied)))
     return unpack(
-        joined,
+        decided,
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.col("passes") + (F.col("draw") < F.col("threshold")).cast("long"),
+        copies=F.col("passes") + F.col("once_more").cast("long"),
     )
 
 
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Set `once_more` on the first `ties` rows of each source. Each input split counts its own."""
+    run = ["source_key", "split"]
+    stored = keep(tied.withColumn("split", F.spark_partition_id()))
+    ahead = F.sum("count").over(Window.partitionBy("source_key").orderBy("split")) - F.col("count")
+    runs = stored.groupBy(run).count().select(*run, ahead.alias("ahead"))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(run).orderBy("draw"))
+    return stored.join(runs, run).select(*tied.columns, (place <= F.col("ties")).alias("once_more"))
+
+
 def mix_sources(
     docs: DataFrame, weights: Weights, *, budget: float = 1.0, max_repeats: int = 3, seed: int = 0
 ) -> DataFrame:

@@ -77,6 +77,21 @@ def test_many_sources_without_broadcasts_and_in_any_partitioning(spark, configur
     assert counted_rows(docs, plan_mix(docs.repartition(5), (1, 2, 3))) == expected
 
 
+def test_a_threshold_may_fall_among_the_copies_of_one_row(spark):
+    rows = [(n, "w " * (n % 7), "en", "abc"[n % 3]) for n in range(300)]
+    rows += [(7, "w w w", "en", "a"), (None, "w w", "en", None)] * 2_000
+    docs = documents(spark, rows).repartition(5)
+    plan = plan_mix(docs, (1, 2, 3), budgets=(0.4, 1.0))
+    assert plan.where("ties > 0").count() == 4
+    for budget in (0.4, 1.0):
+        counted = counted_rows(docs, plan, budget)
+        assert len(counted) == len(rows)
+        assert_near_targets(counted, budget)
+    corpus.assert_clashing_columns_survive(
+        with_copies(corpus.with_clashing_columns(docs, "split", "ties"), plan), "copies"
+    )
+
+
 def test_named_weights_without_python(skewed):
     mixed = mix_sources(skewed, {"a": 1, None: 3}, budget=0.2)
     words = Counter()
