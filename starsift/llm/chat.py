@@ -28,37 +28,64 @@ from starsift.llm.arrays import (
     slices,
     struct_of,
 )
+from starsift.llm.tables import keep
+from starsift.operators.keys import has_heavy_key
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+LOSS_ROLE = "assistant"
 MAX_TURNS = 1_024
 
 _TURN = re.compile(
     rf"{re.escape(TURN_START)}((?:[^\\\n]|\\.)*+)\n(.*?){re.escape(TURN_END)}", re.DOTALL
 )
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
+_PARTS_PER_RANGE = 1 << 32
 _PART = "text string, loss_spans array<struct<start: long, end: long>>"
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string"
 
 
 def format_conversations(
-    turns: DataFrame, *, loss_role: str = "assistant", max_turns: int = MAX_TURNS
+    turns: DataFrame, *, loss_role: str = LOSS_ROLE, max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Format rows of (conv_id, turn, role, text) as (conv_id, section, part, text, loss_spans).
 
     `loss_spans` are the half-open byte ranges of the texts that `loss_role` wrote, without any
     marker. A conversation is one row, unless it is very long: each `max_turns` turn numbers are a
-    section, which a task of its own may format, and each `max_turns` rows of a section are a part.
-    Its rows joined in the order of (section, part) are then the whole conversation.
+    section, which a task of its own may format, and a part holds at most `max_turns` of its rows.
+    Its rows joined in the order of (section, part) are then the whole conversation. Several tasks
+    share a section in which very many rows tie, and its part numbers then have gaps.
 
     Null roles and texts are empty, and long texts stay whole. Rows without a conv_id form one
     conversation. Null turns come last, ties are ordered by role and text, and repeated rows all
     stay. Other columns are ignored, and no turns give no rows.
     """
-    section = _section(max_turns).alias("section")
+    return _format_pieces(_in_pieces(turns, max_turns), loss_role, max_turns)
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
+def _in_pieces(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add `section`, and `range`, which cuts the heaviest sections in order and is 0 elsewhere."""
+    section = F.expr(f"greatest(coalesce(bigint(turn), {2**63 - 1}) DIV {max_turns}, 0) AS section")
     rows = turns.select("conv_id", section, "turn", readable("role"), readable("text"))
-    in_order = [F.asc_nulls_last("turn"), "role", "text"]
-    order = Window.partitionBy("conv_id", "section").orderBy(*in_order)
+    uncut = rows.withColumn("range", F.lit(0))
+    is_heavy = has_heavy_key(rows, ["conv_id", "section"])
+    if is_heavy is None:
+        return uncut
+    # The last key lets a range end in the midst of the copies of one row.
+    heavy = rows.where(is_heavy).withColumn("origin", F.spark_partition_id())
+    cut = heavy.repartitionByRange("conv_id", *_turn_order(), "origin").drop("origin")
+    # The bounds come from a sample, so only a stored table gives every reader the same ones.
+    return uncut.where(~is_heavy).union(keep(cut.withColumn("range", F.spark_partition_id())))
+
+
+def _format_pieces(rows: DataFrame, loss_role: str, max_turns: int) -> DataFrame:
+    piece = ("conv_id", "section", "range")
+    order = Window.partitionBy(*piece).orderBy(*_turn_order())
+    part = F.expr(f"range * {_PARTS_PER_RANGE} + place DIV {max_turns}")
     turn = F.struct(
         "place",
         F.replace(_escaped("role"), F.lit("\n"), F.lit("\\\n")).alias("role"),
@@ -66,19 +93,15 @@ def format_conversations(
         (F.col("role") == loss_role).alias("in_loss"),
     )
     parts = (
-        rows.repartition("conv_id", "section")
+        rows.repartition(*piece)
         .withColumn("place", F.row_number().over(order) - 1)
-        .groupBy("conv_id", "section", F.expr(f"place DIV {max_turns}").alias("part"))
+        .groupBy(*piece, part.alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )
     formatted = parts.withColumn("formatted", F.arrow_udf(_format_parts, _PART)("turns"))
     return formatted.select("conv_id", "section", "part", "formatted.*")
 
 
-def _section(max_turns: int) -> Column:
-    return F.expr(f"greatest(coalesce(bigint(turn), {2**63 - 1}) DIV {max_turns}, 0)")
-
-
 def _escaped(column: str) -> Column:
     doubled = F.replace(column, F.lit("\\"), F.lit("\\\\"))
     return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
@@ -134,8 +157,9 @@ def audit_formatting(turns: DataFrame, *, max_turns: int = MAX_TURNS) -> DataFra
     `loss_sha256` cover the unescaped text under the loss mask. `formatted_chars` counts the output.
     A digest is sequential, so the parts of one conversation stream through one task here.
     """
-    parts = format_conversations(turns, max_turns=max_turns)
-    if not turns.where(_section(max_turns) > 0).isEmpty():
+    rows = _in_pieces(turns, max_turns)
+    parts = _format_pieces(rows, LOSS_ROLE, max_turns)
+    if not rows.where("section > 0 OR range > 0").isEmpty():
         parts = parts.repartition("conv_id")
     id_type = turns.select("conv_id").dtypes[0][1]
     return parts.sortWithinPartitions("conv_id", "section", "part").mapInArrow(

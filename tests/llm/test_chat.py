@@ -3,8 +3,10 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.llm.chat import TURN_END, TURN_START, audit_formatting, format_conversations
+from starsift.operators import keys
 from tests.llm import corpus
 from tests.support import frame
 
@@ -80,6 +82,19 @@ def test_a_very_long_conversation_is_cut_into_bounded_parts(spark):
     assert [part.text.count(TURN_START) for part in parts] == [50] * 8
 
 
+def test_very_many_rows_of_one_turn_are_shared_among_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(keys, "SMALL_GROUP_ROWS", 100)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up turns: different texts under one number, copies of one row, and short conversations.
+    rows = [(1, 0, ("user", "assistant")[n % 2], f"text {n}") for n in range(1_000)]
+    rows += [(None, 3, "assistant", "again")] * 1_000 + [(None, 2, "user", "first")]
+    rows += [(10 + n // 2, n % 2, "user", "hi") for n in range(1_000)]
+    turns = frame(spark, TURNS, rows).repartition(8)
+    assert audited(turns, max_turns=50) == brute_force(rows)
+    parts = format_conversations(turns).select("conv_id", F.spark_partition_id()).distinct()
+    assert parts.where("conv_id = 1").count() > 1 and parts.where("conv_id IS NULL").count() > 1
+
+
 def test_the_sample_and_an_empty_table(spark):
     rows = corpus.sample_rows("conversations")
     assert audited(frame(spark, TURNS, rows)) == brute_force(rows)
