@@ -29,7 +29,7 @@ from starsift.llm.arrays import (
     struct_of,
 )
 from starsift.llm.tables import keep
-from starsift.operators.keys import has_heavy_key
+from starsift.operators.keys import has_heavy_key, lookup
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -155,12 +155,16 @@ def audit_formatting(turns: DataFrame, *, max_turns: int = MAX_TURNS) -> DataFra
 
     `turns_sha256` covers role, line break, text and line break of every turn. `loss_chars` and
     `loss_sha256` cover the unescaped text under the loss mask. `formatted_chars` counts the output.
-    A digest is sequential, so the parts of one conversation stream through one task here.
+    A digest is sequential, so the parts of one conversation stream through one task here. Only
+    conversations that several tasks have formatted are shuffled a second time for that.
     """
-    rows = _in_pieces(turns, max_turns)
-    parts = _format_pieces(rows, LOSS_ROLE, max_turns)
-    if not rows.where("section > 0 OR range > 0").isEmpty():
-        parts = parts.repartition("conv_id")
+    # Inside a struct, a null id joins like any other.
+    rows = _in_pieces(turns, max_turns).withColumn("key", F.struct("conv_id"))
+    split = keep(rows.where("section > 0 OR range > 0").select("key").distinct())
+    marked = lookup(rows, split.withColumn("is_split", F.lit(True)), ["key"], "left")
+    whole = _format_pieces(marked.where(F.isnull("is_split")), LOSS_ROLE, max_turns)
+    scattered = _format_pieces(marked.where("is_split"), LOSS_ROLE, max_turns)
+    parts = whole.union(scattered.repartition("conv_id"))
     id_type = turns.select("conv_id").dtypes[0][1]
     return parts.sortWithinPartitions("conv_id", "section", "part").mapInArrow(
         _digest_conversations, f"conv_id {id_type}, {_DIGESTS}, formatted_chars long"
