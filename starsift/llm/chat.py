@@ -93,8 +93,7 @@ def _format_pieces(rows: DataFrame, loss_role: str, max_turns: int) -> DataFrame
         (F.col("role") == loss_role).alias("in_loss"),
     )
     parts = (
-        rows.repartition(*piece)
-        .withColumn("place", F.row_number().over(order) - 1)
+        rows.withColumn("place", F.row_number().over(order) - 1)
         .groupBy(*piece, part.alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )

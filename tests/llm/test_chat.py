@@ -57,6 +57,11 @@ def test_the_template_and_the_mask(spark):
     assert [row.text.encode()[start:end] for start, end in row.loss_spans] == [b"a\\\\b"]
 
 
+def test_turns_are_shuffled_once(spark):
+    formatted = format_conversations(frame(spark, TURNS, ODD))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 @pytest.mark.parametrize("max_turns", [2, 1_024])
 def test_odd_turns_come_back_from_the_output(spark, max_turns):
     turns = corpus.with_clashing_columns(frame(spark, TURNS, ODD), "section", "loss_spans")
