@@ -55,8 +55,8 @@ _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner"
     " breadcrumb breadcrumbs byline comment comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disclaimer discussion foot footer gdpr legal login masthead menu"
-    " modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
+    " cookies copyright dialog disclaimer discussion disqus foot footer gdpr legal login masthead"
+    " menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended"
     " related replies reply respond search share sharing side sidebar signup social sponsor"
     " sponsored subscribe toolbar topbar widget".split()
 )
@@ -94,6 +94,8 @@ class Setting(NamedTuple):
     depth: int = 0
     # The innermost element that makes this furniture, by its place among all such elements.
     mark: int = 0
+    # The outermost `<article>` element, by its number as a container.
+    story: int = 0
 
 
 class Block(NamedTuple):
@@ -186,12 +188,20 @@ class _Flattener(HTMLParser):
         self.blocks.append(Block(" ".join(words), len(words), density, setting, self._shared_depth))
         self._shared_depth = setting.depth
 
+    def _naming_words(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
+        """The words that say what an element is. Within code, names only colour the syntax."""
+        if tag in ("html", "body") or self._open_tags["pre"] or self._open_tags["code"]:
+            return set()
+        names = {key: attributes.get(key) or "" for key in _NAMING_ATTRIBUTES}
+        in_heading = tag in _HEADINGS or self._open[-1].block_tag in _HEADINGS
+        # The id of a heading, such as `social-media`, is usually made from its text.
+        if in_heading and not _words_in(names["id"]) <= _FURNITURE_WORDS:
+            del names["id"]
+        return _words_in(" ".join(names.values()))
+
     def _setting(self, tag: str, attributes: dict[str, str | None]) -> Setting:
         outer = self._open[-1]
-        words = set()
-        if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES)
-            words = set(map(str.lower, _NAME_WORD.findall(_INCIDENTAL.sub("", names))))
+        words = self._naming_words(tag, attributes) if attributes else set()
         # The header of an article holds its title; any other belongs to the site.
         site_header = (tag == "header" or "header" in words) and not outer.article
         marked = site_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
@@ -206,6 +216,7 @@ class _Flattener(HTMLParser):
         furniture = (outer.furniture or marked) and not wrapped
         article = outer.article or tag in _ARTICLE_TAGS or not words.isdisjoint(_ARTICLE_WORDS)
         hidden = "hidden" in attributes or _NOT_SHOWN.search(attributes.get("style") or "")
+        inner = next(self._numbers) if tag in _CONTAINERS else outer.inner
         return Setting(
             tag=tag,
             block_tag=tag if tag in _BLOCKS else outer.block_tag,
@@ -213,13 +224,18 @@ class _Flattener(HTMLParser):
             linked=outer.linked or tag == "a" and "href" in attributes,
             furniture=furniture,
             article=article and not furniture,
-            inner=next(self._numbers) if tag in _CONTAINERS else outer.inner,
+            inner=inner,
             container=_ARTICLE if article else outer.inner if tag in _BLOCKS else outer.container,
             depth=outer.depth + (tag in _CONTAINERS and tag != "section"),
             mark=mark if furniture else 0,
+            story=outer.story or (inner if tag == "article" else 0),
         )
 
 
+def _words_in(names: str) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(_INCIDENTAL.sub("", names))))
+
+
 def text_blocks(html: str) -> list[Block]:
     """The visible text of a page, however broken its markup, in blocks with single spaces."""
     page = _flatten(html)
@@ -301,12 +317,22 @@ def _title_box(blocks: list[Block], remarks: set[int]) -> range:
     return range(start, last + 1) if words >= _MIN_ARTICLE_WORDS else range(0)
 
 
+def _titled_stories(blocks: list[Block]) -> set[int]:
+    """The `<article>` elements with a title, if they have all titles and enough text."""
+    own = [block for block in blocks if block.setting.article]
+    titled = {block.setting.story for block in own if block.setting.block_tag == "h1"}
+    words = sum(block.plain_words for block in own if block.setting.story in titled)
+    return titled if 0 not in titled and words >= _MIN_ARTICLE_WORDS else set()
+
+
 def _with_inferred_marks(blocks: list[Block], title_box: range, remarks: set[int]) -> list[Block]:
     """Mark what the markup has left unsaid.
 
     Remarks after the last paragraph of the title's box are furniture. On a page without an article,
-    that box is one, unless it is the whole page or holds menus.
+    that box is one, unless it is the whole page or holds menus. Beside a titled `<article>`,
+    neither a teaser nor the rest of a wrapper such as `<main>` is part of the article.
     """
+    stories = _titled_stories(blocks)
     own = [n for n in title_box if not (n in remarks or blocks[n].setting.furniture)]
     end = max((n for n in own if blocks[n].is_paragraph), default=len(blocks))
     is_article = not (
@@ -320,6 +346,8 @@ def _with_inferred_marks(blocks: list[Block], title_box: range, remarks: set[int
             return setting._replace(furniture=True, article=False)
         if is_article and number in title_box and not setting.furniture:
             return setting._replace(article=True, container=_ARTICLE)
+        if stories and setting.article and setting.story not in stories:
+            return setting._replace(article=False)
         return setting
 
     return [block._replace(setting=inferred(n, block.setting)) for n, block in enumerate(blocks)]

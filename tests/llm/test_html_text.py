@@ -139,6 +139,28 @@ def test_a_summary_under_the_title_does_not_displace_the_body(spark, tree):
         assert text.startswith("A title\n") and text.endswith("\n".join(paragraphs))
 
 
+def test_what_shares_a_wrapper_with_a_titled_article_is_no_part_of_it(spark, tree):
+    teaser = f"<article><h3><a href=/x>Another story</a></h3>{OTHER}</article>"
+    story = f"<article>{ARTICLE}</article>"
+    pages = [
+        f"{MENU}<main><div>{OTHER}</div>{story}</main>",
+        f"{MENU}{story}<div>{teaser * 3}</div>",
+        f"<div id=content>{story}<div class=rail><h3>About us</h3>{OTHER}</div></div>",
+        f"<main>{ARTICLE}<div id=disqus_thread>{OTHER}</div></main>",
+    ]
+    assert extracted(spark, tree, pages) == ["\n".join(BLOCKS)] * len(pages)
+
+
+def test_heading_anchors_and_syntax_colours_do_not_name_furniture(spark, tree):
+    insets = {
+        "<h2 id=social-media>Social media</h2>": "Social media",
+        "<h2><span id=Search_methods>Search methods</span></h2>": "Search methods",
+        "<pre>x = 1 <span class=comment># one</span></pre>": "x = 1 # one",
+    }
+    pages = [f"<article>{ARTICLE}{inset}{OTHER}</article>" for inset in insets]
+    assert [text.split("\n")[-2] for text in extracted(spark, tree, pages)] == [*insets.values()]
+
+
 def test_odd_pages(spark, tree):
     pages = {
         None: "",
