@@ -28,7 +28,7 @@ from starsift.llm.arrays import (
     ranges,
     struct_of,
 )
-from starsift.llm.tables import keep, pack, unpack
+from starsift.llm.tables import Store, content_key, keep, pack, scratch_tables, unpack
 from starsift.llm.words import (
     WORD_SLICE_BYTES,
     WordEncoder,
@@ -95,6 +95,7 @@ _MEASURES = {
     "byte_fallback_share": "double",
     "token_entropy": "double",
 }
+_BANDED = ("chars_per_token", "byte_fallback_share", "token_entropy")
 
 
 def measure_quality(
@@ -112,6 +113,7 @@ def measure_quality(
     - `script`: the one with the most letters, the earlier in `SCRIPT_BANDS` on a tie.
     - `chars_per_token` and `token_entropy` (bits) under the byte-level vocabulary `rank_file`.
     - `byte_fallback_share`: the share of single bytes among the pieces of `piece_model`.
+    - `text_digest`: a key that only copies of the text share.
 
     Tokenizers see the words with one space ahead of each, so layout does not count. A null, empty
     or blank text measures 0 throughout, in the script `other`. Other columns pass through unless
@@ -124,8 +126,13 @@ def measure_quality(
     )
     layout = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
     kernel = partial(_measure, ranks, pieces)
-    measured = pack(docs, measures=map_texts(kernel, "text", layout, WORD_SLICE_BYTES))
-    return unpack(measured, **{name: F.col("measures")[name] for name in _MEASURES})
+    measured = pack(
+        docs,
+        measures=map_texts(kernel, "text", layout, WORD_SLICE_BYTES),
+        digest=content_key(F.coalesce(F.col("text").cast("string"), F.lit(""))),
+    )
+    measures = {name: F.col("measures")[name] for name in _MEASURES}
+    return unpack(measured, **measures, text_digest=F.col("digest"))
 
 
 def judge_quality(
@@ -141,15 +148,15 @@ def judge_quality(
     A text fails the base rules if it is too short or too repetitive, as null and empty ones are.
     It is kept if it passes them, lies in the band of its script, and lies in the band that
     `language_bands` finds for its language and script. A null language is one of its own, and one
-    with fewer than `min_language_docs` documents has only the script's band. Repeated rows get the
-    same verdict, and no rows give no rows. The rows are stored once, so pass only needed columns.
+    with fewer than `min_language_docs` distinct texts has only the script's band. Copies change no
+    verdict, and no rows give no rows. The rows are stored once, so pass only needed columns.
     """
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
     rows = keep(measured.withColumn("base_failed", (n_words < min_words) | too_repetitive))
     group = F.struct(F.col("lang").alias("lang"), "script")
     learned = language_bands(rows.where(~F.col("base_failed")), min_language_docs)
-    learned = keep(learned.select(group.alias("group"), "band"))
+    learned = learned.select(group.alias("group"), "band")
 
     fixed = F.create_map(
         *(
@@ -165,38 +172,53 @@ def judge_quality(
 
 
 def language_bands(measured: DataFrame, min_docs: int = 20) -> DataFrame:
-    """(lang, script, band) from the quartiles of all given rows.
+    """(lang, script, band) from the quartiles of all distinct texts, so copies count once.
 
     A band ends three interquartile ranges to the bad side of the median, but never nearer than
-    15% for characters per token, 10% for entropy and 0.05 for the byte share. It is open on the
-    good side, so a language that is mostly junk does not lose its prose.
+    15% for characters per token, 10% for entropy and 0.05 for the byte share. Junk stretches the
+    half of the range that it lies in, so the range is taken as twice its narrower half. Junk also
+    pulls at the median, so the band is learned a second time from the texts within the first. It is
+    open on the good side, so a language that is mostly junk does not lose its prose.
     """
+    group = F.struct("lang", "script").alias("group")
+    # Rounded values make the exact percentile a small histogram, summed ahead of the shuffle.
+    values = (F.round(name, 2).alias(name) for name in _BANDED)
+    with scratch_tables(measured.sparkSession) as store:
+        texts = store(measured.select(group, "text_digest", *values).distinct().drop("text_digest"))
+        bands = _learn_bands(pack(texts, group=F.col("group")), store)
+        return keep(bands.where(F.col("docs") >= min_docs).select("group.*", "band"))
+
+
+def drop_low_quality(docs: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of `docs`, unchanged, that `judge_quality` keeps with its default limits."""
+    wrapped = docs.select("text", "lang", F.struct("*").alias("document"))
+    measured = measure_quality(wrapped, tokenizer_dir=tokenizer_dir).drop("text")
+    return judge_quality(measured).where("kept").select("document.*")
+
 
+def _learn_bands(texts: DataFrame, store: Store) -> DataFrame:
+    """(group, docs, band) for packed rows beside their `group`."""
+    first = store(_quartile_bands(texts, F.lit(True)).drop("docs"))
+    return _quartile_bands(lookup(texts, first, ["group"]), _within(F.col("band")))
+
+
+def _quartile_bands(texts: DataFrame, counted: Column) -> DataFrame:
     def quartiles(name: str) -> Column:
-        # Rounded values make the exact percentile a small histogram, summed ahead of the shuffle.
-        return F.percentile(F.round(name, 2), [0.25, 0.5, 0.75]).alias(name)
+        return F.percentile(F.when(counted, F.col("row")[name]), [0.25, 0.5, 0.75]).alias(name)
 
     def margin(name: str, least: Column) -> Column:
-        return F.greatest(3 * (F.col(name)[2] - F.col(name)[0]), least)
+        lower, median, upper = (F.col(name)[n] for n in range(3))
+        return F.greatest(3 * 2 * F.least(median - lower, upper - median), least)
 
-    names = ("chars_per_token", "byte_fallback_share", "token_entropy")
-    chars, fallback, entropy = (F.col(name)[1] for name in names)
+    chars, fallback, entropy = (F.col(name)[1] for name in _BANDED)
     band = _band(
         chars - margin("chars_per_token", 0.15 * chars),
         F.lit(float("inf")),
         fallback + margin("byte_fallback_share", F.lit(0.05)),
         entropy - margin("token_entropy", 0.10 * entropy),
     )
-    docs = F.count("*").alias("docs")
-    groups = measured.groupBy("lang", "script").agg(docs, *map(quartiles, names))
-    return groups.where(F.col("docs") >= min_docs).select("lang", "script", band.alias("band"))
-
-
-def drop_low_quality(docs: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """The rows of `docs`, unchanged, that `judge_quality` keeps with its default limits."""
-    wrapped = docs.select("text", "lang", F.struct("*").alias("document"))
-    measured = measure_quality(wrapped, tokenizer_dir=tokenizer_dir).drop("text")
-    return judge_quality(measured).where("kept").select("document.*")
+    groups = texts.groupBy("group").agg(F.count("*").alias("docs"), *map(quartiles, _BANDED))
+    return groups.select("group", "docs", F.when(chars.isNotNull(), band).alias("band"))
 
 
 def _band(*limits: Column) -> Column:

@@ -110,6 +110,21 @@ def test_a_language_that_is_mostly_junk_keeps_its_prose(spark):
     assert kept.dtypes == docs.dtypes and (0, "mine") in rows_of(kept, "doc_id", "kept")
 
 
+def menu(seed: int) -> str:
+    """Junk, made up for the test, that passes the base rules and the fixed band of its script."""
+    return prose(100, seed).replace(" ", " | ")
+
+
+@pytest.mark.parametrize(
+    "flood",
+    [[menu(0)] * 20, [menu(0)] * 400, [f"{menu(0)} {n}" for n in range(20)]],
+    ids=["a third are copies", "most are copies", "a third are near copies"],
+)
+def test_a_large_group_of_junk_does_not_open_the_band(spark, flood):
+    texts = [*(prose(200, seed) for seed in range(40)), menu(1), *flood]
+    assert rows_of(drop_low_quality(documents(spark, texts)), "doc_id") == [(n,) for n in range(40)]
+
+
 def test_a_word_encoder_that_forgets_gives_the_same_ids():
     encode = WordEncoder(lambda words: end_to_end([word.encode() for word in words]), capacity=900)
     for seed in range(3):
