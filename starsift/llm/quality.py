@@ -148,8 +148,9 @@ def judge_quality(
     A text fails the base rules if it is too short or too repetitive, as null and empty ones are.
     It is kept if it passes them, lies in the band of its script, and lies in the band that
     `language_bands` finds for its language and script. A null language is one of its own, and one
-    with fewer than `min_language_docs` distinct texts has only the script's band. Copies change no
-    verdict, and no rows give no rows. The rows are stored once, so pass only needed columns.
+    with fewer than `min_language_docs` distinct texts is held to a band learned from all texts of
+    its script. Copies change no verdict, and no rows give no rows. The rows are stored once, so
+    pass only needed columns.
     """
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * n_words
@@ -179,14 +180,22 @@ def language_bands(measured: DataFrame, min_docs: int = 20) -> DataFrame:
     half of the range that it lies in, so the range is taken as twice its narrower half. Junk also
     pulls at the median, so the band is learned a second time from the texts within the first. It is
     open on the good side, so a language that is mostly junk does not lose its prose.
+
+    A language with fewer than `min_docs` texts in a script gets the band of the whole script.
     """
     group = F.struct("lang", "script").alias("group")
     # Rounded values make the exact percentile a small histogram, summed ahead of the shuffle.
     values = (F.round(name, 2).alias(name) for name in _BANDED)
     with scratch_tables(measured.sparkSession) as store:
         texts = store(measured.select(group, "text_digest", *values).distinct().drop("text_digest"))
-        bands = _learn_bands(pack(texts, group=F.col("group")), store)
-        return keep(bands.where(F.col("docs") >= min_docs).select("group.*", "band"))
+        own = _learn_bands(pack(texts, group=F.col("group")), store)
+        own = keep(own.select("group.*", "band", (F.col("docs") < min_docs).alias("small")))
+        small, large = own.where("small").drop("band"), own.where(~F.col("small")).drop("small")
+        if small.isEmpty():
+            return large
+        pooled = _learn_bands(pack(texts, group=F.col("group.script")), store)
+        pooled = pooled.withColumnRenamed("group", "script")
+        return keep(large.union(small.join(F.broadcast(pooled), "script").select(large.columns)))
 
 
 def drop_low_quality(docs: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:

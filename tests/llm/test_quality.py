@@ -125,6 +125,14 @@ def test_a_large_group_of_junk_does_not_open_the_band(spark, flood):
     assert rows_of(drop_low_quality(documents(spark, texts)), "doc_id") == [(n,) for n in range(40)]
 
 
+def test_a_small_language_is_held_to_the_band_learned_from_its_script(spark):
+    texts = [prose(200, seed) for seed in range(40)]
+    good = [(40, prose(200, 40), "fr", "a"), (41, ENGLISH, None, "a"), (42, RUSSIAN, "ru", "a")]
+    junk = [(43, menu(1), "fr", "a"), (44, menu(2), None, "a"), (45, menu(3), "es", "a")]
+    kept = drop_low_quality(documents(spark, texts + good + junk))
+    assert rows_of(kept, "doc_id") == [(n,) for n in range(43)]
+
+
 def test_a_word_encoder_that_forgets_gives_the_same_ids():
     encode = WordEncoder(lambda words: end_to_end([word.encode() for word in words]), capacity=900)
     for seed in range(3):
