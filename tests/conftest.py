@@ -42,6 +42,21 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def collected_bytes(spark, monkeypatch) -> list[int]:
+    """The size of each Arrow table that is collected during one test."""
+    frame_class, sizes = type(spark.range(0)), []
+    collect = frame_class.toArrow
+
+    def measured(rows: DataFrame):
+        table = collect(rows)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_class, "toArrow", measured)
+    return sizes
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> RunStore:
     return RunStore(spark, str(tmp_path / "runs"), "test")

@@ -1,4 +1,5 @@
 from contextlib import nullcontext
+from functools import partial
 
 import numpy as np
 import pytest
@@ -151,6 +152,21 @@ def test_a_fit_is_the_same_alone_on_many_tasks_and_with_its_cache_lost(
     np.testing.assert_allclose(alone.coefficients, together.coefficients, atol=1e-6)
 
 
+@pytest.mark.parametrize("fetched_bytes", [2**15, 2**30])
+def test_a_pass_collects_one_total_however_many_tasks_take_part(
+    dataset, monkeypatch, collected_bytes, fetched_bytes
+):
+    shape = len(dataset.labels), len(dataset.vectorizer)
+    summarize = partial(kernels.weights_by_label, label_count=shape[0])
+    monkeypatch.setattr(kernels, "_BLOCK_ROWS", 10)
+    monkeypatch.setattr(blocks, "_MAX_FETCHED_BYTES", fetched_bytes)
+    with blocks.training_blocks(dataset) as packed:
+        expected = packed.total(summarize, shape, np.float64)
+        shared = blocks.Blocks(packed.rows.repartition(8), 8, packed.idf)
+        np.testing.assert_allclose(shared.total(summarize, shape, np.float64), expected)
+    assert collected_bytes[-1] < 1.1 * expected.nbytes
+
+
 def test_a_fit_that_is_cut_short_says_so(dataset, models):
     cut_short = LinearSvm(50, max_iterations=2).fit(dataset).diagnostics
     assert (cut_short["iterations"], cut_short["converged"]) == (2, False)
