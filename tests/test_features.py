@@ -2,7 +2,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starsift.functions import term_batches
 from starsift.ml.dataset import Dataset
 from starsift.ml.features import Vectorizer
 from starsift.operators.terms import count_terms, occurrences
@@ -35,6 +37,22 @@ def test_terms_are_counted_as_a_brute_force_count_finds_them(spark):
     assert found == {**in_all, None: len(odd) + 1}
 
 
+@pytest.mark.parametrize("held_bytes", [1, 2**14, 2**30])
+def test_every_character_is_cut_as_the_token_pattern_cuts_it(
+    spark, configure, monkeypatch, held_bytes
+):
+    monkeypatch.setattr(term_batches, "_HELD_BYTES", held_bytes)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    points = [*range(0x400), 0x2003, 0x212A, 0x4E2D, 0xFFFD, 0x1D41A, 0x1F600]
+    written = texts(spark, *[f"Ab{c}cD {c} {c}{c} x{c} ab" for c in map(chr, points)])
+    # Bytes that are no UTF-8, made up for the test.
+    broken = spark.sql("SELECT -1 AS id, CAST(X'6162806364' AS string) AS text")
+    reviews = written.union(broken).coalesce(1)
+    by_pattern = occurrences(reviews, "text").dropna().groupBy("term")
+    expected = by_pattern.agg(F.count("*"), F.count_distinct("id"))
+    assert rows_of(count_terms(reviews, "text")) == rows_of(expected)
+
+
 def test_a_pair_never_reaches_across_reviews(spark):
     vectorizer = Vectorizer.fit(texts(spark, "not good"), "text")
     weights = vectorizer.term_weights(texts(spark, "not", "", "good").coalesce(1), "text")

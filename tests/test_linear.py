@@ -1,4 +1,5 @@
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -119,6 +120,25 @@ def test_the_scatter_matches_a_dense_computation(labelled, dataset, monkeypatch)
     np.testing.assert_allclose(scatter.products, expected[:20, :20], atol=1e-5)
 
 
+@pytest.mark.parametrize("most_entries", [0, 6, 30])
+def test_products_by_pairs_match_a_dense_computation(monkeypatch, most_entries):
+    monkeypatch.setattr(kernels, "_MAX_PAIRED_ENTRIES", most_entries)
+    rng, shape = np.random.default_rng(0), (kernels._MIN_PAIRED_ROWS, 30)
+    matrix = rng.random(shape) * (rng.random(shape) < rng.random((shape[0], 1)) ** 2)
+    products = kernels._column_products(*matrix.nonzero(), matrix[matrix > 0], *shape)
+    np.testing.assert_allclose(products, matrix.T @ matrix, rtol=1e-5)
+
+
+def test_tasks_get_even_shares_of_unevenly_stored_reviews(spark, dataset, monkeypatch):
+    monkeypatch.setattr(kernels, "_BLOCK_ROWS", 1)
+    monkeypatch.setattr(blocks, "_MIN_ROWS_PER_TASK", dataset.n_train // 4)
+    by_label = dataset.texts.repartition(spark.sparkContext.defaultParallelism, "sentiment_label")
+    with blocks.training_blocks(replace(dataset, texts=by_label)) as packed:
+        shares = packed.rows.rdd.glom().map(len).collect()
+    assert sum(shares) == dataset.n_train
+    assert max(shares) <= dataset.n_train / len(shares) + len(dataset.labels)
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 77])
 def test_inverting_by_halves(size):
     rows = np.random.default_rng(size).normal(size=(50, size))

@@ -76,6 +76,10 @@ def test_terms_are_counted_with_one_tokenising_and_one_shuffle(plan):
     assert (text.count("regexp_extract_all"), text.count("Exchange")) == (1, 1)
 
 
+def test_terms_are_counted_without_a_row_for_each_occurrence(plan, labelled):
+    assert "Generate" not in plan(count_terms(labelled, inputs.TEXT))
+
+
 def test_scoring_is_one_arrow_call_without_a_shuffle(plan, dataset):
     model = NaiveBayes().fit(dataset)
     text = plan(lambda *source: model.score(inputs.labelled(*source), inputs.TEXT))
