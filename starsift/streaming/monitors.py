stream_product_sentiment: build fewer pandas columns per product

Symptom: The product sentiment stream took 3,179 CPU seconds per GB, 2,981 of them in Python.
Evidence: The state step took about 33 of 35 task seconds, mostly to build four typed pandas columns in and four out for each product of each batch.
Fix: Pass each delivery as one column, and return an untyped row that Spark converts once per batch. The stored state keeps its layout.
Effect: at 1 GB of input CPU 1712 -> 1037 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 6495 -> 3194 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1334 -> 984 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -86,7 +86,8 @@ def start_product_sentiment(
     or too old to enter again. A batch touches only the state of its own products, and is first cut
     down to `width` deliveries per product and Arrow batch, so that a busy product is no hot key.
     """
-    recency, names = ["review_day", "delivery_id"], StructType.fromDDL(_PRODUCT_SCHEMA).names
+    recency = ["review_day", "delivery_id"]
+    names = pd.Index(StructType.fromDDL(_PRODUCT_SCHEMA).names)
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,17 +99,23 @@ def start_product_sentiment(
     ) -> Iterator[pd.DataFrame]:
         recent = list(zip(*state.get)) if state.exists else []
         for batch in batches:
-            arrived = zip(*(batch[name].tolist() for name in (*recency, "score")))
+            triples = (delivery.tolist() for _, delivery in batch.to_numpy())
+            # A null id makes floats of all three numbers.
+            arrived = ((int(day), delivery_id, int(score)) for day, delivery_id, score in triples)
             recent = sorted({*recent, *arrived}, reverse=True)[:width]
         days, deliveries, scores = map(list, zip(*recent))
         state.update((days, deliveries, scores))
-        yield pd.DataFrame([(*key, len(scores), sum(scores) / len(scores), days[0])], columns=names)
+        product = (*key, len(scores), sum(scores) / len(scores), days[0])
+        yield pd.DataFrame([product], columns=names, dtype=object)
 
     day = F.unix_date("review_date").alias("review_day")
     score = sentiment_score(sentiment_label(F.col("star_rating"))).alias("score")
     scored = keep_valid(feed).select("product_id", day, "delivery_id", score)
+    # Each typed pandas column is built anew for every product, which costs far more than the update
+    # itself. So a delivery goes in as one column, and Spark types the results a batch at a time.
     products = (
         scored.mapInPandas(thin, scored.schema)
+        .select("product_id", F.array(*recency, "score").alias("delivery"))
         .groupBy("product_id")
         .applyInPandasWithState(
             update, _PRODUCT_SCHEMA, _RECENT_SCHEMA, "update", GroupStateTimeout.NoTimeout

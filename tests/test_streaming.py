@@ -1,5 +1,6 @@
 import json
 import os
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -154,6 +155,37 @@ def test_a_small_batch_touches_only_the_state_of_its_products(spark, rig):
     assert (state.numRowsTotal, state.numRowsUpdated) == (50, 1)
 
 
+def test_a_delivery_reaches_the_state_of_its_product_as_one_column(spark, rig, capsys):
+    products = rig(monitors.start_product_sentiment)
+    feed_frame(spark, [delivery(1)]).write.parquet(products.inbox)
+    query = products.start()
+    query.awaitTermination()
+    query.explain()
+    assert re.search(r"WithState update\(product_id#\d+, delivery#\d+\)", capsys.readouterr().out)
+
+
+def test_odd_deliveries_keep_their_place_among_the_recent_ones(rig):
+    products = rig(partial(monitors.start_product_sentiment, width=2))
+    usual, early, late = date(2024, 3, 1), date(1901, 1, 1), date(9999, 12, 31)
+    # These ids are too large for a float to tell apart.
+    tied = [delivery(2**62 + n, star_rating=stars) for n, stars in enumerate((5, 3, 1))]
+    products.land(
+        *tied[:2],
+        *tied[:2],
+        delivery(1, product_id=None),
+        delivery(-2, product_id="", review_date=early, review_body=""),
+        delivery(None, product_id="unnumbered", star_rating=1),
+    )
+    products.land(delivery(3, review_body=None), delivery(4, review_date=None))
+    products.land()
+    products.land(*tied, delivery(5, product_id="unnumbered", review_date=late))
+    assert rows_of(products.table()) == [
+        ("", 1, 1.0, early),
+        ("P1", 2, -0.5, usual),
+        ("unnumbered", 2, 0.0, late),
+    ]
+
+
 def test_a_late_prediction_rescores_its_own_week(spark, rig):
     truth = frame(spark, "review_id string, sentiment_label string", [("A", "pos"), ("B", "neg")])
     weekly = rig(partial(monitors.start_model_metrics, truth=truth), PREDICTION_LOG_SCHEMA)
