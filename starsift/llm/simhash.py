op10 (simhash_groups): shuffle fingerprints, not their probes

Symptom: Grouping near duplicates shuffled 29 MB on 0.10 GB but 193 MB on 0.51 GB, a growth power of 1.16.
Evidence: Hamming-ball probes made 4.7 million shuffled rows (106 MB), chance matches were shuffled again, and naming the groups moved 35 MB, mostly of fingerprints that match nothing.
Fix: Shard each segment table by bits that its probes leave alone and probe inside the task, so that only linked or repeated fingerprints travel on. Large or crowded shards are cut into tiles.
Effect: at 0.6 GB of input CPU 533 -> 396 s, shuffle 0.26 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.64 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 422 -> 72 MB; at 6 GB of input CPU 2008 -> 1604 s, shuffle 3.08 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 6.51 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 277 -> 101 MB; with hot keys, at 0.6 GB of input CPU 384 -> 385 s, shuffle 0.07 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.22 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 101 -> 76 MB.

@@ -5,12 +5,17 @@ wanted distance must lie within a much smaller radius in some segment. So each k
 enumerates the Hamming ball of that radius, fetches the keys that are in the table, and the
 fingerprints under the two keys are compared in full. No link is missed.
 
-Equal fingerprints take part only once. A crowded key is cut into tiles that are compared in
-separate tasks, and a task passes on a spanning forest instead of all the pairs that it found.
+A table is sharded by key bits that its probes leave alone, so the probes and their chance matches
+never leave their task. A few copies of the table, sharded by different bits, cover the whole ball.
+
+Equal fingerprints take part only once. A shard that is too large or has a crowded key is cut into
+tiles that are compared in separate tasks, and a task passes on spanning forests instead of all the
+pairs that it found.
 """
 
 import itertools
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,13 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.llm.arrays import Batches, list_offsets, map_texts, owners, ranges, slices
+from starsift.llm.arrays import Batches, map_texts, ranges, slices
 from starsift.llm.components import EDGES, connected_components, stars
 from starsift.llm.tables import Store, document_key, keep, pack, scratch_tables, unpack
 from starsift.operators.keys import first_per_key, lookup
 
 BITS = 64
 TILE_SIZE = 256
+# A table gets enough shards for them to hold at most this many fingerprints on average.
+SHARD_SIZE = 4_096
 _SHINGLES_AT_ONCE = 1 << 16
 # Fetching and comparing a match costs about as much as this many probes.
 _MATCH_COST = 4
@@ -39,6 +46,14 @@ class Segment(NamedTuple):
     radius: int
 
 
+class Table(NamedTuple):
+    """One copy of a segment's table, and its part of the ball: flips that stay within a shard."""
+
+    key_mask: int
+    shard_mask: int
+    flips: list[int]
+
+
 def fingerprint(column: str, shingle_words: int = 4, seed: int = 42) -> Column:
     """The 64-bit SimHash of a whole text, as a signed long.
 
@@ -85,15 +100,20 @@ def near_duplicate_groups(
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document_key")
 
     with scratch_tables(docs.sparkSession) as store:
-        distinct = store(documents.groupBy("fingerprint").agg(F.min(rank).alias("first")))
+        first = F.min(rank).alias("first")
+        distinct = store(documents.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
         links = hamming_links(distinct.select("fingerprint"), max_distance, store)
         roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-        rooted = lookup(distinct, roots, ["fingerprint"], "left")
+        members = store(roots.union(roots.select("root").distinct().select("root", "root")))
+        rooted = lookup(distinct, members, ["fingerprint"], "left")
+        # A document without a link or a copy stands for itself, and needs no row in `groups`.
+        rooted = rooted.where("root IS NOT NULL OR copies > 1").drop("copies")
         rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
         firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first")))
         groups = keep(lookup(rooted.drop("first"), firsts, ["root"]).drop("root"))
 
-    return lookup(documents, groups, ["fingerprint"]).select(
+    grouped = lookup(documents, groups, ["fingerprint"], "left")
+    return grouped.withColumn("first", F.coalesce("first", rank)).select(
         "doc_id",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
@@ -134,72 +154,114 @@ def plan_segments(count: int, max_distance: int) -> list[Segment]:
     return min(map(cut, range(1, max_distance + 2)), key=cost)
 
 
-def _masks(bit_sets: list[tuple[int, ...] | range]) -> Column:
-    masks = [sum(1 << bit for bit in bits) for bits in bit_sets]
-    return F.lit(np.array(masks, np.uint64).view(np.int64))
+def _mask(bits: Iterable[int]) -> int:
+    return np.uint64(sum(1 << bit for bit in bits)).view(np.int64).item()
 
 
-def _ball(segment: Segment) -> Column:
+def _ball(segment: Segment) -> list[int]:
     sizes = range(segment.radius + 1)
-    return _masks([bits for size in sizes for bits in itertools.combinations(segment.bits, size)])
+    return [_mask(bits) for size in sizes for bits in itertools.combinations(segment.bits, size)]
+
+
+def plan_tables(segment: Segment, count: int) -> list[Table]:
+    """The copies of a segment's table for `count` fingerprints. Each flip belongs to just one.
+
+    The key is cut into pieces, of which a flip touches at most `radius`. For every choice of that
+    many, a copy is sharded by bits of the other pieces. More pieces leave more such bits.
+    """
+    bits, radius = segment
+    shard_bits = (count // SHARD_SIZE).bit_length()
+    pieces = radius + 1
+    while pieces < len(bits) and len(bits) - radius * math.ceil(len(bits) / pieces) < shard_bits:
+        pieces += 1
+
+    tables, waiting = [], _ball(segment)
+    for touched in itertools.combinations(range(pieces), radius):
+        untouched = [bit for bit in bits if bit % pieces not in touched]
+        shard_mask = _mask(untouched[:shard_bits])
+        if flips := [flip for flip in waiting if not flip & shard_mask]:
+            tables.append(Table(_mask(bits), shard_mask, flips))
+        waiting = [flip for flip in waiting if flip & shard_mask]
+    return tables
 
 
 def hamming_links(
     fingerprints: DataFrame, max_distance: int, store: Store, segments: list[Segment] | None = None
 ) -> DataFrame:
     """Edges that connect distinct, stored fingerprints just as all pairs within the distance do."""
-    segments = segments or plan_segments(fingerprints.count(), max_distance)
+    count = fingerprints.count()
+    segments = segments or plan_segments(count, max_distance)
+    tables = [table for segment in segments for table in plan_tables(segment, count)]
     value = F.col("fingerprint")
-    keys = F.transform(_masks([segment.bits for segment in segments]), value.bitwiseAND)
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias("segment", "key"))
-    table = store(
-        entries.groupBy("segment", "key").agg(
-            F.ceil(F.count("*") / TILE_SIZE).alias("tiles"),
-            F.when(F.count("*") == 1, F.min(value)).alias("only"),
-        )
-    )
-
-    crowded = table.where("tiles > 1").drop("only")
-    tile = F.pmod(F.xxhash64(value), F.coalesce("tiles", F.lit(1)))
-    tiles = (
-        lookup(entries, crowded, ["segment", "key"], "left")
-        .groupBy("segment", "key", tile.alias("tile"))
-        .agg(F.collect_list(value).alias("members"))
-    )
+    key_masks = F.lit(np.array([table.key_mask for table in tables], np.int64))
+    shard_masks = F.lit(np.array([table.shard_mask for table in tables], np.int64))
 
-    def other(rows: DataFrame) -> DataFrame:
-        return rows.toDF(*(name if name == "segment" else f"other_{name}" for name in rows.columns))
+    def shards_of(bits: Column) -> Column:
+        return F.posexplode(F.transform(shard_masks, bits.bitwiseAND)).alias("table", "shard")
 
-    # Nearness is mutual, so a key only probes those that are not greater.
-    flip = F.explode(F.get(F.array(*map(_ball, segments)), "segment"))
-    probes = (
-        table.withColumn("flip", flip)
-        .selectExpr(*table.columns, "key ^ flip AS other_key")
-        .where("other_key < key OR other_key = key AND `only` IS NULL")
+    key_sizes = (
+        fingerprints.withColumn("key_mask", F.explode(F.array_distinct(key_masks)))
+        .groupBy("key_mask", value.bitwiseAND(F.col("key_mask")).alias("key"))
+        .count()
     )
-    # Most matches are between keys with one fingerprint each, which are compared on the spot.
-    matches = probes.join(other(table), ["segment", "other_key"]).where(
-        f"coalesce(bit_count(`only` ^ other_only), 0) <= {max_distance}"
+    # However skewed the bits are, a tile holds a bounded part of each key and of its shard.
+    tiles = F.ceil(F.greatest(F.max("count") / TILE_SIZE, F.sum("count") / (2 * SHARD_SIZE)))
+    crowded = store(
+        key_sizes.select("key_mask", "count", shards_of(F.col("key")))
+        .where(F.get(key_masks, "table") == F.col("key_mask"))
+        .groupBy("table", "shard")
+        .agg(tiles.alias("tiles"))
+        .where("tiles > 1")
     )
+    entries = fingerprints.select(value, shards_of(value))
+    entries = lookup(entries, crowded, ["table", "shard"], "left")
+
+    def tiled(rows: DataFrame) -> DataFrame:
+        tile = F.pmod(F.xxhash64(value), F.coalesce("tiles", F.lit(1))).alias("tile")
+        return rows.groupBy("table", "shard", tile).agg(F.collect_list(value).alias("members"))
+
+    # Every tile probes itself, and those of a crowded shard also probe the ones before them.
+    cut = tiled(entries.where("tiles > 1"))
+    others = cut.withColumnsRenamed({"tile": "other_tile", "members": "other_members"})
     tile_pairs = (
-        matches.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-        .join(tiles, ["segment", "key", "tile"])
-        .withColumn("last_tile", F.expr("if(other_key = key, tile, other_tiles - 1)"))
-        .withColumn("other_tile", F.expr("explode(sequence(0, last_tile))"))
-        .join(other(tiles), ["segment", "other_key", "other_tile"])
-        .select("members", "other_members")
+        cut.where("tile > 0")
+        .withColumn("other_tile", F.expr("explode(sequence(0, tile - 1))"))
+        .join(others, ["table", "shard", "other_tile"])
+        .unionByName(tiled(entries), allowMissingColumns=True)
+        .select("table", "members", "other_members")
     )
-    return tile_pairs.mapInArrow(partial(_verify, max_distance), EDGES)
+    return tile_pairs.mapInArrow(partial(_verify, tables, max_distance), EDGES)
+
+
+def _matches(
+    table: Table, members: np.ndarray, others: np.ndarray | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs whose keys differ by one of the table's flips: with `others`, or among `members`."""
+
+    def by_key(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        prints = prints[np.argsort(prints & table.key_mask)]
+        return prints, prints & table.key_mask
+
+    own, own_keys = by_key(members)
+    held, held_keys = (own, own_keys) if others is None else by_key(others)
+    for flip in table.flips:
+        probing, probes = own, own_keys ^ flip
+        if others is None:
+            # Nearness is mutual, so a key only probes those that are not greater.
+            probing, probes = own[probes <= own_keys], probes[probes <= own_keys]
+        starts = np.searchsorted(held_keys, probes)
+        partners = np.searchsorted(held_keys, probes, "right") - starts
+        for some in slices(partners):
+            fetched = held[ranges(starts[some], partners[some])]
+            yield np.repeat(probing[some], partners[some]), fetched
 
 
-def _verify(max_distance: int, batches: Batches) -> Batches:
+def _verify(tables: list[Table], max_distance: int, batches: Batches) -> Batches:
     for batch in batches:
-        own_sizes, other_sizes = (np.diff(list_offsets(column)) for column in batch.columns)
-        for some in slices(own_sizes * other_sizes):
-            own, others = (column[some] for column in batch.columns)
-            pair = owners(list_offsets(own))
-            partners = other_sizes[some][pair]
-            left = np.repeat(own.flatten().to_numpy(), partners)
-            right = others.flatten().to_numpy()[ranges(list_offsets(others)[pair], partners)]
-            near = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-            yield stars(left[near], right[near])
+        for number, members, other_members in zip(*batch.columns):
+            others = other_members.values.to_numpy() if other_members.is_valid else None
+            for left, right in _matches(tables[number.as_py()], members.values.to_numpy(), others):
+                distance = np.bitwise_count((left ^ right).view(np.uint64))
+                near = (distance > 0) & (distance <= max_distance)
+                if near.any():
+                    yield stars(left[near], right[near])

@@ -1,3 +1,5 @@
+import itertools
+import math
 import random
 from collections import Counter
 
@@ -46,9 +48,33 @@ def test_no_plan_lets_a_near_pair_slip_through(count, distance):
     assert sum(segment.radius + 1 for segment in segments) > distance
 
 
+@pytest.mark.parametrize(
+    ("count", "distance"),
+    [*itertools.product([0, 10**4, 10**6, 10**11], [0, 1, 4, 7]), (0, 63), (10**4, 63)],
+)
+def test_every_probe_has_one_table_in_which_it_stays_in_its_shard(count, distance):
+    for segment in simhash.plan_segments(count, distance):
+        tables = simhash.plan_tables(segment, count)
+        flips = [flip for table in tables for flip in table.flips]
+        ball = sum(math.comb(len(segment.bits), size) for size in range(segment.radius + 1))
+        assert len(flips) == len(set(flips)) == ball
+        assert not any(flip & table.shard_mask for table in tables for flip in table.flips)
+        assert not any(table.shard_mask & ~table.key_mask for table in tables)
+
+
+@pytest.mark.parametrize("count", [10**4, 10**6, 10**8, 10**9])
+def test_more_fingerprints_get_more_shards_and_few_copies(count):
+    segments = simhash.plan_segments(count, 4)
+    tables = [table for segment in segments for table in simhash.plan_tables(segment, count)]
+    assert len(tables) <= 13
+    assert all(count / 2 ** table.shard_mask.bit_count() <= simhash.SHARD_SIZE for table in tables)
+
+
+@pytest.mark.parametrize("shard_size", [8, simhash.SHARD_SIZE])
 @pytest.mark.parametrize("planned_for", [100, 10**6, 10**11])
-def test_links_connect_what_all_pairs_do(spark, monkeypatch, planned_for):
+def test_links_connect_what_all_pairs_do(spark, monkeypatch, planned_for, shard_size):
     monkeypatch.setattr(simhash, "TILE_SIZE", 16)
+    monkeypatch.setattr(simhash, "SHARD_SIZE", shard_size)
     chance = random.Random(0)
 
     def flipped(value: int, count: int) -> int:
@@ -67,6 +93,51 @@ def test_links_connect_what_all_pairs_do(spark, monkeypatch, planned_for):
     assert found == [pair for pair in zip(signed.tolist(), roots.tolist()) if pair[0] != pair[1]]
 
 
+def test_probes_are_not_shuffled(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with scratch_tables(spark) as store:
+        prints = store(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"))
+        simhash.hamming_links(prints, 4, store).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and all("tile#" in line or "groupingexpression" in line for line in shuffles)
+
+
+def test_a_large_shard_is_cut_even_if_no_key_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 100)
+    alike_at_one_end = spark.range(2_000).selectExpr("shiftleft(id, 32) AS fingerprint")
+    stored = []
+
+    def store(rows):
+        stored.append(rows)
+        return rows
+
+    simhash.hamming_links(alike_at_one_end, 0, store)
+    assert rows_of(stored[0], "tiles") == [(10,)]
+
+
+def test_only_documents_with_a_link_or_a_copy_are_looked_up(spark, monkeypatch):
+    keep, kept = simhash.keep, []
+
+    def noted(rows):
+        kept.append(keep(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(simhash, "keep", noted)
+    monkeypatch.setattr(keys, "BROADCAST_ROWS", 0)
+    long = prose(300, 20)
+    assert 0 < (fingerprint(long) ^ fingerprint(f"{long} MORE")).bit_count() <= 4
+    alone = [(doc_id, prose(40, seed)) for seed, doc_id in enumerate((1, 2, 2, None))]
+    together = [(21, long), (20, f"{long} MORE"), (None, None), (7, ""), (8, "twice"), (8, "twice")]
+    rows = [(*row, "en", "a") for row in alone + together]
+    found = simhash.near_duplicate_groups(documents(spark, rows)).collect()
+
+    groups = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found)
+    assert groups == brute_force(rows)
+    assert {row.doc_id for row in found if not row.is_first} == {21, None}
+    assert sum(row.is_first for row in found) == 8
+    assert kept[-1].count() == 4
+
+
 def test_a_long_chain_and_a_star_without_broadcasts(spark, configure, monkeypatch):
     monkeypatch.setattr(keys, "BROADCAST_ROWS", 0)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
